@@ -51,7 +51,7 @@ def meta_tags(html: Column) -> Column:
     tags = F.regexp_extract_all(cleaned, F.lit(_META_TAG), F.lit(1))
     return F.transform(tags, lambda t: F.struct(
         F.lower(_attribute(t, "property")).alias("property"),
-        _attribute(t, "content").alias("content")))
+        F.coalesce(_attribute(t, "content"), F.lit("")).alias("content")))
 
 
 @F.pandas_udf(StringType())
