@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from larkspur.jobs.common import save_and_read, table_dir
 from larkspur.plans import links, pages
 from larkspur.sources.catalog import save_mart
-from larkspur.sources.tables import read_table
+from larkspur.sources.tables import path_exists, read_table
 
 
 def _enriched(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,11 +59,7 @@ def page_cache_upsert(spark: SparkSession, folder: str) -> DataFrame:
     previous version and writes the result as the new version."""
     fetched = read_table(spark, folder, "fetched_pages")
     path = table_dir(spark, "page_store")
-    try:
-        store = spark.read.parquet(path)
-        store.schema  # resolves the files; raises when the store does not exist yet
-    except Exception:
-        store = None
+    store = spark.read.parquet(path) if path_exists(spark, path) else None
     merged = pages.merge_page_store(store, fetched)
     if store is not None:
         # The new version replaces the files it is computed from: materialise it in the
