@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
 
-from larkspur.jobs.common import save_and_read
-from larkspur.plans import retail
+from pyspark.sql import DataFrame, Observation, SparkSession
+
+from larkspur.jobs.common import save_and_read, table_dir
+from larkspur.plans import invoice_csv, retail
+from larkspur.sources.catalog import save_mart
+from larkspur.sources.jdbc import append_jdbc
 from larkspur.sources.tables import read_table
 
+log = logging.getLogger("larkspur.jobs.retail")
+
 
 def _invoice(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "invoice_lines")
@@ -81,3 +87,23 @@ def customer_purchase_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_customers_by_country(spark: SparkSession, folder: str) -> DataFrame:
     return retail.approx_distinct_customers_by_country(_invoice(spark, folder))
+
+
+def invoice_csv_ingest(spark: SparkSession, folder: str, jdbc_url: str | None = None,
+                       jdbc_table: str | None = None) -> DataFrame:
+    """Parse the raw invoice CSV lines, drop malformed lines (their number is logged),
+    overwrite the warehouse ``invoice`` table with the typed rows and, when a database is
+    configured (arguments, or ``spark.larkspur.jdbc.url`` / ``spark.larkspur.jdbc.table``),
+    append the rows to its table.  Returns the warehouse table."""
+    parsed = invoice_csv.parse_invoice_lines(read_table(spark, folder, "invoice_csv"))
+    stats = Observation("invoice_csv_ingest")
+    rows = invoice_csv.valid_invoice_rows(parsed.observe(stats, invoice_csv.malformed_count(parsed)))
+    path = table_dir(spark, "invoice")
+    save_mart(rows, path)
+    log.info("invoice CSV ingest dropped %s malformed lines", stats.get.get("malformed_lines"))
+    loaded = spark.read.parquet(path)
+    url = jdbc_url or spark.conf.get("spark.larkspur.jdbc.url", None)
+    table = jdbc_table or spark.conf.get("spark.larkspur.jdbc.table", None)
+    if url and table:
+        append_jdbc(loaded, url, table)
+    return loaded
