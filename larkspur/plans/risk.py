@@ -63,8 +63,13 @@ def risk_pipeline() -> Pipeline:
 
 def fit_risk_model(loans: DataFrame, holdout_modulus: int = 5) -> PipelineModel:
     """Fit on the training loans only (those not held out)."""
-    train = labelled_loans(loans).where(~is_holdout(holdout_modulus))
-    return risk_pipeline().fit(train)
+    train = labelled_loans(loans).where(~is_holdout(holdout_modulus)).persist()
+    try:
+        # Several stages scan the training set (indexers, scaler, optimiser): keep it cached
+        # for the fit instead of re-reading and re-deduplicating the loan book each time.
+        return risk_pipeline().fit(train)
+    finally:
+        train.unpersist()
 
 
 def score_loans(model: PipelineModel, loans: DataFrame, holdout_modulus: int = 5) -> DataFrame:
