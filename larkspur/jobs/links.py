@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,10 +56,11 @@ def pending_page_fetches(spark: SparkSession, folder: str) -> DataFrame:
 def page_cache_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the crawl log into the page store (one current page per URL) and return it.
 
-    The store is a table in the shared work folder; each run merges the log into the
-    previous version and writes the result as the new version."""
+    The store is a table in the shared work folder, one per source folder; each run merges
+    the log into the previous version and writes the result as the new version."""
     fetched = read_table(spark, folder, "fetched_pages")
-    path = table_dir(spark, "page_store")
+    source = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
+    path = table_dir(spark, f"page_store/{source}")
     store = spark.read.parquet(path) if path_exists(spark, path) else None
     merged = pages.merge_page_store(store, fetched)
     if store is not None:
@@ -80,3 +82,8 @@ def page_fetcher(spark: SparkSession, folder: str, fetcher=None,
     run_dir = f"{log}/run={uuid.uuid4().hex[:12]}"
     fetched.write.mode("overwrite").parquet(run_dir)
     return spark.read.parquet(run_dir)
+
+
+def crawl_status_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day of fetch: crawl attempts by outcome and distinct URLs."""
+    return pages.crawl_status_daily(read_table(spark, folder, "fetched_pages"))

@@ -107,3 +107,8 @@ def invoice_csv_ingest(spark: SparkSession, folder: str, jdbc_url: str | None =
     if url and table:
         append_jdbc(loaded, url, table)
     return loaded
+
+
+def invoice_file_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per invoice CSV file: data lines, parsed rows, malformed and empty lines."""
+    return invoice_csv.file_quality(read_table(spark, folder, "invoice_csv"))

@@ -61,3 +61,19 @@ def valid_invoice_rows(parsed: DataFrame) -> DataFrame:
 def malformed_count(parsed: DataFrame) -> Column:
     """Aggregate expression counting malformed lines (for ``DataFrame.observe``)."""
     return F.count(F.when(~F.col("ok"), F.lit(1))).alias("malformed_lines")
+
+
+def file_quality(lines: DataFrame) -> DataFrame:
+    """Per CSV file: data lines (not header, not empty), rows parsed, malformed lines
+    dropped and empty lines skipped."""
+    parsed = parse_invoice_lines(lines).groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("n_data_lines"),
+        F.count(F.when(F.col("ok"), F.lit(1))).alias("n_rows"),
+        F.count(F.when(~F.col("ok"), F.lit(1))).alias("n_malformed"))
+    empty = (lines.where((F.col("line_no") != 1) & (F.col("line") == ""))
+             .groupBy("file_name").agg(F.count(F.lit(1)).alias("n_empty")))
+    files = lines.select("file_name").distinct()
+    return (files.join(parsed, "file_name", "left").join(empty, "file_name", "left")
+            .select("file_name",
+                    *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+                      for c in ("n_data_lines", "n_rows", "n_malformed", "n_empty")]))

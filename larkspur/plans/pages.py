@@ -142,3 +142,18 @@ def fetch_pages(urls: DataFrame, fetcher: Callable[[str], tuple[int | None, str
 
     return (urls.select("url").distinct().repartition(max_concurrency, "url")
             .mapInPandas(run, FETCH_SCHEMA))
+
+
+def crawl_status_daily(fetched: DataFrame) -> DataFrame:
+    """Per UTC day of fetch: attempts by outcome and distinct URLs fetched."""
+    status = F.col("http_status")
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("fetched_at")) / 86400).cast("int"))
+    return fetched.groupBy(day.alias("day")).agg(
+        F.count(F.lit(1)).alias("n_attempts"),
+        F.count(F.when(is_success(), F.lit(1))).alias("n_ok"),
+        F.count(F.when(status == 429, F.lit(1))).alias("n_rate_limited"),
+        F.count(F.when((status >= 400) & (status < 500) & (status != 429), F.lit(1)))
+        .alias("n_client_error"),
+        F.count(F.when(status >= 500, F.lit(1))).alias("n_server_error"),
+        F.count(F.when(status.isNull(), F.lit(1))).alias("n_timed_out"),
+        F.countDistinct("url").alias("n_urls"))

@@ -35,3 +35,15 @@ SELECT url,
        max(fetched_at) AS last_attempt_at
 FROM fetched_pages GROUP BY url
 """
+
+CRAWL_STATUS_DAILY_SQL = """
+SELECT CAST(fetched_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS n_attempts,
+       count(*) FILTER (WHERE http_status = 200 AND html IS NOT NULL) AS n_ok,
+       count(*) FILTER (WHERE http_status = 429) AS n_rate_limited,
+       count(*) FILTER (WHERE http_status >= 400 AND http_status < 500 AND http_status <> 429)
+         AS n_client_error,
+       count(*) FILTER (WHERE http_status >= 500) AS n_server_error,
+       count(*) FILTER (WHERE http_status IS NULL) AS n_timed_out,
+       count(DISTINCT url) AS n_urls
+FROM fetched_pages GROUP BY 1
+"""

@@ -55,6 +55,14 @@ def lines_by_country(invoice: DataFrame) -> DataFrame:
     return invoice.groupBy("Country").agg(F.count("StockCode").alias("coun"))
 
 
+def with_country_counts(invoice: DataFrame) -> DataFrame:
+    """Each line with its country's line count (``coun``); lines without a country drop out,
+    as in an inner join.  The per-country table has one row per country, so adaptive
+    execution broadcasts it when its measured size is small."""
+    counts = lines_by_country(invoice).where(F.col("Country").isNotNull())
+    return invoice.join(counts, on="Country", how="inner")
+
+
 def item_quantity_levels(invoice: DataFrame) -> DataFrame:
     """Distinct ``(StockCode, Description, Quantity)`` levels as ``maks``, largest first."""
     return (invoice.groupBy("StockCode", "Description", "Quantity")

@@ -100,3 +100,26 @@ def test_hand_written_lines(spark):
         10: ("8", "A", "", 1, "1/1/2022 1:00", 0.5, None, "UK"),
     }
     assert parsed.agg(invoice_csv.malformed_count(parsed)).collect()[0][0] == 5
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_file_quality_counts(spark, data_dir, scale):
+    folder = f"{data_dir}/{scale}"
+    lines = duckdb.sql(f"SELECT file_name, line_no, line FROM '{folder}/invoice_csv.parquet'").fetchall()
+    good = expected_rows(folder)
+    expected = {}
+    for name, no, line in lines:
+        entry = expected.setdefault(name, [0, 0, 0, 0])
+        if no == 1:
+            continue
+        if line == "":
+            entry[3] += 1
+            continue
+        entry[0] += 1
+        if (name, no) in good:
+            entry[1] += 1
+        else:
+            entry[2] += 1
+    got = {r["file_name"]: list(r)[1:] for r in
+           invoice_csv.file_quality(spark.read.parquet(f"{folder}/invoice_csv.parquet")).collect()}
+    assert got == expected

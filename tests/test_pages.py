@@ -99,7 +99,7 @@ def test_store_merge_is_split_independent_and_idempotent(spark, sf001):
 
 
 @pytest.mark.parametrize("name", ["pending_page_fetches", "failed_link_lookups",
-                                  "page_cache_upsert"])
+                                  "page_cache_upsert", "crawl_status_daily"])
 def test_matches_reference_sql(spark, sf001, name):
     assert_matches_sql(getattr(link_jobs, name)(spark, sf001), sf001,
                        getattr(pages_sql, f"{name.upper()}_SQL"))
