@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,12 +86,10 @@ def approx_loan_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def loan_default_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     """Fit the risk model on the training loans, save it, and score the held-out loans with
-    the saved model (as a separate scoring job would; a loaded model carries no training
-    summary, so nothing session-bound travels with the scoring tasks)."""
+    the saved model."""
     book = _loans(spark, folder)
-    path = new_work_dir(spark, "risk_model")
-    risk.fit_risk_model(book).write().overwrite().save(path)
-    return risk.score_loans(PipelineModel.load(path), book)
+    model = risk.train_risk_model(book, new_work_dir(spark, "risk_model"))
+    return risk.score_loans(model, book)
 
 
 # Every loan report, saved by :func:`loan_reports_refresh` under its own name.

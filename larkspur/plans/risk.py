@@ -61,6 +61,15 @@ def risk_pipeline() -> Pipeline:
     return Pipeline(stages=[*indexers, encoder, numeric, scaler, features, model])
 
 
+def train_risk_model(loans: DataFrame, path: str, holdout_modulus: int = 5) -> PipelineModel:
+    """Fit on the training loans, save the model at ``path`` and return the saved model.
+
+    The returned model is the one read back from ``path``: a freshly fitted model keeps a
+    training summary that refers to the session, which must not travel with scoring tasks."""
+    fit_risk_model(loans, holdout_modulus).write().overwrite().save(path)
+    return PipelineModel.load(path)
+
+
 def fit_risk_model(loans: DataFrame, holdout_modulus: int = 5) -> PipelineModel:
     """Fit on the training loans only (those not held out)."""
     train = labelled_loans(loans).where(~is_holdout(holdout_modulus)).persist()

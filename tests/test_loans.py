@@ -105,11 +105,11 @@ def test_approx_quantiles_within_rank_error(spark, sf001):
             assert sum(x <= v for x in values) >= (q - 0.01) * n
 
 
-def test_risk_model_auc(spark, data_dir):
+def test_risk_model_auc(spark, data_dir, scratch):
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
     from larkspur.plans import risk
     book = spark.read.parquet(f"{data_dir}/sf0.1/loan_accounts.parquet")
-    model = risk.fit_risk_model(book)
+    model = risk.train_risk_model(book, f"{scratch}/model")
     scored = risk.score_loans(model, book)
     labels = risk.labelled_loans(book).where(risk.is_holdout()).select("loan_id", "label")
     joined = scored.join(labels, "loan_id")
