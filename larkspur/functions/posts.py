@@ -91,26 +91,34 @@ def parse_messages(messages: DataFrame, value_col: str = "value") -> DataFrame:
     for an invalid payload.
     """
     value = F.col(value_col)
-    keys = F.json_object_keys(value)
-    staged = messages.withColumn("_keys", keys).withColumn(
-        "_post", F.when(F.col("_keys").isNotNull(), F.from_json(value, POST_SCHEMA)))
+    # Parse through a one-element generator: filters on the parsed fields cannot be pushed
+    # below it, so each payload is parsed exactly once however many filters follow.
+    parsed = F.struct(F.json_object_keys(value).alias("_keys"),
+                      F.from_json(value, POST_SCHEMA).alias("_post"))
+    staged = messages.select(*[F.col(c) for c in messages.columns],
+                             F.inline(F.array(parsed)))
+    valid = F.col("_keys").isNotNull()
     post = F.col("_post")
     url_structs = post["entities"]["urls"]
+
+    def field(col: Column) -> Column:
+        return F.when(valid, col)
+
     return staged.select(
         *[F.col(c) for c in messages.columns],
-        F.col("_keys").isNotNull().alias("is_valid"),
+        valid.alias("is_valid"),
         F.coalesce(F.array_contains("_keys", "text"), F.lit(False)).alias("has_text"),
         F.coalesce(F.array_contains("_keys", "limit") | F.array_contains("_keys", "delete"),
                    F.lit(False)).alias("is_notice"),
-        post["id"].alias("post_id"),
-        post["text"].alias("text"),
-        post["lang"].alias("lang"),
-        post["created_at"].alias("created_at"),
-        post["user"]["id"].alias("user_id"),
-        post["user"]["name"].alias("user_name"),
-        url_structs["expanded_url"].alias("urls"),
-        F.when(url_structs.isNotNull(), F.size(url_structs)).alias("n_urls"),
-        F.get(url_structs, 0)["expanded_url"].alias("first_url"),
+        field(post["id"]).alias("post_id"),
+        field(post["text"]).alias("text"),
+        field(post["lang"]).alias("lang"),
+        field(post["created_at"]).alias("created_at"),
+        field(post["user"]["id"]).alias("user_id"),
+        field(post["user"]["name"]).alias("user_name"),
+        field(url_structs["expanded_url"]).alias("urls"),
+        field(F.when(url_structs.isNotNull(), F.size(url_structs))).alias("n_urls"),
+        field(F.get(url_structs, 0)["expanded_url"]).alias("first_url"),
     )
 
 

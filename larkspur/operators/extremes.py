@@ -38,18 +38,25 @@ def extreme_keys(totals: DataFrame, key: str, value: str) -> DataFrame:
 
 def extreme_rows(rows: DataFrame, chosen: DataFrame, key: str, measure: str,
                  tie_break: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """For each ``(side, key)`` of ``chosen``, the row of that key with the largest
-    ``measure`` (side ``best``) or the smallest (any other side); ties go to the row first
-    by ``tie_break`` ascending, NULLs last.
+    """For the ``best`` key of ``chosen`` the row with the largest ``measure``, for the
+    ``worst`` key the row with the smallest; ties go to the row first by ``tie_break``
+    ascending, NULLs last.  A side whose key has no row gives no output row.
 
     ``chosen`` holds at most two rows (the output of :func:`extreme_keys`), so broadcasting
-    it is bounded by construction; the join is then a map-side filter of ``rows``.
+    it is bounded by construction; the join is then a map-side filter of ``rows``.  Both
+    picks are one global aggregation (``min_by`` ignores rows whose ordering is NULL, which
+    routes each row to its side), so no task sorts its rows.
     """
     joined = rows.join(F.broadcast(chosen.select("side", key)), on=key, how="inner")
     m = F.col(measure).cast("decimal(38,0)") if dict(rows.dtypes)[measure] in ("bigint", "int") \
         else F.col(measure)
-    signed = F.when(F.col("side") == "best", -m).otherwise(m)
-    order = F.struct(signed, *[c for name in tie_break for c in asc_nulls_last(F.col(name))])
+    ties = [c for name in tie_break for c in asc_nulls_last(F.col(name))]
+    is_best = F.col("side") == "best"
     payload = F.struct(*[F.col(c) for c in columns])
-    return (joined.groupBy("side").agg(F.min_by(payload, order).alias("row"))
+    picked = joined.agg(
+        F.min_by(payload, F.when(is_best, F.struct(-m, *ties))).alias("best"),
+        F.min_by(payload, F.when(~is_best, F.struct(m, *ties))).alias("worst"))
+    sides = F.array(F.struct(F.lit("best").alias("side"), F.col("best").alias("row")),
+                    F.struct(F.lit("worst").alias("side"), F.col("worst").alias("row")))
+    return (picked.select(F.inline(sides)).where(F.col("row").isNotNull())
             .select("side", *[F.col("row")[c].alias(c) for c in columns]))
