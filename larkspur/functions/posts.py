@@ -130,3 +130,9 @@ def valid_posts(parsed: DataFrame) -> DataFrame:
 def music_link_posts(parsed: DataFrame, host: str = MUSIC_HOST) -> DataFrame:
     """Valid posts whose first link is a music link (loose test)."""
     return valid_posts(parsed).where(is_music_link(F.col("first_url"), host))
+
+
+def json_shape(df: DataFrame, value_col: str = "value") -> DataFrame:
+    """One row with the merged schema (DDL text) of every JSON payload in ``value_col``,
+    computed as a distributed aggregation; payloads that do not parse are ignored."""
+    return df.select(F.schema_of_variant_agg(F.try_parse_json(F.col(value_col))).alias("schema"))

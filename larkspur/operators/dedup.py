@@ -28,3 +28,12 @@ def earliest_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[Co
     out = df.groupBy(*keys).agg(*aggs)
     extra = [count_name] if count_name else []
     return out.select(*keys, *[F.col("_first")[c].alias(c) for c in columns], *extra)
+
+
+def with_group_stats(df: DataFrame, key: str, value: str) -> DataFrame:
+    """Each row with its group's mean (``avg_<value>``) and sum (``sum_<value>``) of
+    ``value``.  The group table (one row per key) is joined back on the key, so no task
+    holds a whole group, unlike a window partitioned by the key."""
+    stats = df.groupBy(key).agg(F.avg(value).alias(f"avg_{value}"),
+                                F.sum(value).alias(f"sum_{value}"))
+    return df.join(stats, on=key, how="left")

@@ -84,3 +84,14 @@ def read_csv_sink(spark: SparkSession, path: str, schema: StructType | str,
             .option("escape", '"').option("nullValue", NULL_TOKEN).option("emptyValue", "")
             .option("multiLine", "true").option("ignoreLeadingWhiteSpace", "false")
             .option("ignoreTrailingWhiteSpace", "false").csv(path))
+
+
+def read_json_lines(spark: SparkSession, path: str, schema: StructType | str | None = None,
+                    corrupt_column: str = "_corrupt_record") -> DataFrame:
+    """JSON-lines files; with no schema it is inferred (an extra pass).  Lines that do not
+    parse are kept, with their text in ``corrupt_column``, instead of failing the read."""
+    reader = (spark.read.option("mode", "PERMISSIVE")
+              .option("columnNameOfCorruptRecord", corrupt_column))
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.json(path)
