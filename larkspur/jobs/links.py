@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larkspur.jobs.common import save_and_read, table_dir
 from larkspur.plans import links, pages
+from larkspur.session import new_work_dir
 from larkspur.sources.catalog import save_mart
 from larkspur.sources.tables import path_exists, read_table
 
@@ -53,16 +54,15 @@ def pending_page_fetches(spark: SparkSession, folder: str) -> DataFrame:
                                  read_table(spark, folder, "fetched_pages"))
 
 
-def page_cache_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the crawl log into the page store (one current page per URL) and return it.
-
-    The store is a table in the shared work folder, one per source folder; each run merges
-    the log into the previous version and writes the result as the new version."""
-    fetched = read_table(spark, folder, "fetched_pages")
+def _page_store_path(spark: SparkSession, folder: str) -> str:
     source = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
-    path = table_dir(spark, f"page_store/{source}")
+    return table_dir(spark, f"page_store/{source}")
+
+
+def upsert_page_store(spark: SparkSession, path: str, fetches: DataFrame) -> DataFrame:
+    """Merge crawl-log rows into the page store at ``path`` and return the new version."""
     store = spark.read.parquet(path) if path_exists(spark, path) else None
-    merged = pages.merge_page_store(store, fetched)
+    merged = pages.merge_page_store(store, fetches)
     if store is not None:
         # The new version replaces the files it is computed from: materialise it in the
         # checkpoint folder first so the overwrite does not read what it deletes.
@@ -71,17 +71,31 @@ def page_cache_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def page_cache_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the crawl log into a page store (one current page per URL) and return it.
+
+    Each run builds its own store version below the shared work folder from the crawl log
+    alone; :func:`upsert_page_store` is the same merge for a long-lived store."""
+    fetched = read_table(spark, folder, "fetched_pages")
+    return upsert_page_store(spark, f"{new_work_dir(spark, 'page_store')}/store", fetched)
+
+
 def page_fetcher(spark: SparkSession, folder: str, fetcher=None,
                  max_concurrency: int = 16) -> DataFrame:
-    """Fetch every pending music link once and append the outcomes to the crawl log kept in
-    the shared work folder; returns the appended rows."""
+    """Fetch every pending music link once, append the outcomes to the crawl log kept in the
+    shared work folder and merge the crawl log with them into the folder's long-lived page
+    store (the merge keeps the newest success, so repeating it changes nothing); returns the
+    appended rows."""
     pending = pages.pending_fetches(read_table(spark, folder, "post_messages"),
                                     read_table(spark, folder, "fetched_pages"))
     fetched = pages.fetch_pages(pending, fetcher, max_concurrency)
     log = table_dir(spark, "crawl_log")
     run_dir = f"{log}/run={uuid.uuid4().hex[:12]}"
     fetched.write.mode("overwrite").parquet(run_dir)
-    return spark.read.parquet(run_dir)
+    appended = spark.read.parquet(run_dir)
+    log = read_table(spark, folder, "fetched_pages").unionByName(appended)
+    upsert_page_store(spark, _page_store_path(spark, folder), log)
+    return appended
 
 
 def crawl_status_daily(spark: SparkSession, folder: str) -> DataFrame:
