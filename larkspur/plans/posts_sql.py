@@ -134,14 +134,15 @@ _TIMED_MUSIC_POSTS = PARSED_POSTS + f"""
 """
 
 HOURLY_MUSIC_LINK_COUNTS_SQL = _TIMED_MUSIC_POSTS + """
-SELECT date_trunc('hour', created_ts) AS window_start,
-       date_trunc('hour', created_ts) + INTERVAL 1 HOUR AS window_end,
+SELECT timezone('UTC', date_trunc('hour', created_ts)) AS window_start,
+       timezone('UTC', date_trunc('hour', created_ts) + INTERVAL 1 HOUR) AS window_end,
        count(*) AS n_posts, count(DISTINCT user_id) AS n_users
 FROM t WHERE created_ts IS NOT NULL GROUP BY 1, 2
 """
 
 TRENDING_ITEMS_HOURLY_SQL = _TIMED_MUSIC_POSTS + """
-, c AS (SELECT date_trunc('hour', created_ts) AS window_start, link, count(*) AS n_posts
+, c AS (SELECT timezone('UTC', date_trunc('hour', created_ts)) AS window_start, link,
+               count(*) AS n_posts
         FROM t WHERE created_ts IS NOT NULL GROUP BY 1, 2)
 SELECT window_start, CAST(rn AS INT) AS rank, link, n_posts FROM (
   SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY n_posts DESC, link) AS rn FROM c)
