@@ -8,6 +8,9 @@ processing-time trigger against a topic.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,11 +28,22 @@ def _messages(spark: SparkSession, folder: str) -> DataFrame:
     return stream_table(spark, folder, "post_messages")
 
 
-def _page_meta(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The page metadata table, extracted once and saved, for stream-static joins: each
-    micro-batch then scans the small saved table instead of re-parsing pages."""
-    meta = links.page_meta_table(read_table(spark, folder, "fetched_pages"))
-    return save_and_read(spark, meta, f"{name}/page_meta")
+@contextmanager
+def _page_meta(spark: SparkSession, folder: str, name: str) -> Iterator[DataFrame]:
+    """The page metadata snapshot for stream-static joins.
+
+    Pages are parsed once and the result saved; the saved table is hash-partitioned by URL
+    and cached for the life of the stream, so every micro-batch joins against executor
+    memory and shuffles only its own rows (a lost executor's share is re-read from the
+    saved table)."""
+    saved = save_and_read(spark, links.page_meta_table(read_table(spark, folder, "fetched_pages")),
+                          f"{name}/page_meta")
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    meta = saved.repartition(partitions, "url").persist()
+    try:
+        yield meta
+    finally:
+        meta.unpersist()
 
 
 def raw_post_archive(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,9 +81,9 @@ def corrupt_message_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 def link_enrichment(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_dir(spark, "link_enrichment")
-    meta = _page_meta(spark, folder, "link_enrichment")
-    drain(stream_jobs.enrich_links(_messages(spark, folder), meta, f"{work}/links",
-                                   f"{work}/checkpoint"))
+    with _page_meta(spark, folder, "link_enrichment") as meta:
+        drain(stream_jobs.enrich_links(_messages(spark, folder), meta, f"{work}/links",
+                                       f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/links")
 
 
@@ -80,9 +94,9 @@ UNCLASSIFIED_SCHEMA = "msg_id BIGINT, url STRING, user STRING, type STRING, reas
 
 def _route(spark: SparkSession, folder: str) -> str:
     work = new_work_dir(spark, "link_routing")
-    meta = _page_meta(spark, folder, "link_routing")
-    drain(stream_jobs.route_links(_messages(spark, folder), meta, f"{work}/classified",
-                                  f"{work}/unclassified", f"{work}/checkpoint"))
+    with _page_meta(spark, folder, "link_routing") as meta:
+        drain(stream_jobs.route_links(_messages(spark, folder), meta, f"{work}/classified",
+                                      f"{work}/unclassified", f"{work}/checkpoint"))
     return work
 
 
@@ -102,9 +116,9 @@ def unclassified_links(spark: SparkSession, folder: str) -> DataFrame:
 
 def link_category_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_dir(spark, "link_category_counts")
-    meta = _page_meta(spark, folder, "link_category_counts")
-    drain(stream_jobs.count_categories(_messages(spark, folder), meta, f"{work}/counts",
-                                       f"{work}/checkpoint"))
+    with _page_meta(spark, folder, "link_category_counts") as meta:
+        drain(stream_jobs.count_categories(_messages(spark, folder), meta, f"{work}/counts",
+                                           f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/counts")
 
 
