@@ -60,7 +60,9 @@ def archive_posts_by_language(spark: SparkSession, folder: str) -> DataFrame:
     archive = raw_post_archive(spark, folder)
     doc = F.col("doc")
     posts_only = archive.where(F.variant_get(doc, "$.text", "variant").isNotNull())
-    return (posts_only.groupBy(F.try_variant_get(doc, "$.lang", "string").alias("lang"))
+    lang = F.variant_get(doc, "$.lang", "variant")
+    is_text = F.schema_of_variant(lang) == F.lit("STRING")
+    return (posts_only.groupBy(F.when(is_text, F.variant_get(lang, "$", "string")).alias("lang"))
             .agg(F.count(F.lit(1)).alias("n_messages"),
                  F.countDistinct(F.try_variant_get(doc, "$.user.id", "bigint")).alias("n_users")))
 

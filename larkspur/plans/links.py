@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from larkspur.functions.posts import MUSIC_HOST, item_link
 from larkspur.plans.pages import current_pages, is_success, music_link_messages, page_metadata
 from larkspur.plans.posts import ranked
+from larkspur.plans.retail import OUTER_SPACE
 
 # Page types that have a category, and the category each one gets.
 CATEGORIES = {
@@ -114,7 +115,7 @@ def top_artists(enriched: DataFrame, k: int = 20) -> DataFrame:
     distinct item links."""
     staged = enriched.where(F.col("post_id").isNotNull()).select(
         "post_id", "msg_ts", "msg_id", "url",
-        F.regexp_replace(F.col("artist"), r"^\s+|\s+$", "").alias("artist"))
+        F.regexp_replace(F.col("artist"), OUTER_SPACE, "").alias("artist"))
     first = (staged.groupBy("post_id")
              .agg(F.min_by(F.struct("artist", "url"), F.struct("msg_ts", "msg_id")).alias("p"))
              .select(F.col("p.artist").alias("artist"), F.col("p.url").alias("url")))

@@ -23,6 +23,8 @@ LINE_COLUMNS = ["StockCode", "Description", "Quantity", "InvoiceDate", "Country"
 PRODUCT_CODE = r"^[0-9]"
 # Punctuation removed from descriptions by the cleaning step.
 STRAY_PUNCTUATION = '.",'
+# Leading or trailing white space, Unicode spaces included.
+OUTER_SPACE = r"(?U)^\s+|\s+$"
 
 
 def is_cancellation(invoice_no: Column) -> Column:
@@ -110,7 +112,7 @@ def worst_seller_trough_line(invoice: DataFrame) -> DataFrame:
 def clean_description(description: Column) -> Column:
     """Remove stray ``.``, ``"`` and ``,`` characters, then trim outer white space."""
     stripped = F.translate(description, STRAY_PUNCTUATION, "")
-    return F.regexp_replace(stripped, r"^\s+|\s+$", "")
+    return F.regexp_replace(stripped, OUTER_SPACE, "")
 
 
 def invoice_clean(invoice: DataFrame) -> DataFrame:

@@ -62,7 +62,7 @@ GROUP BY StockCode, Description, Quantity ORDER BY maks DESC
 INVOICE_CLEAN_SQL = r"""
 SELECT InvoiceNo, StockCode,
        regexp_replace(replace(replace(replace(Description, '.', ''), '"', ''), ',', ''),
-                      '^\s+|\s+$', '', 'g') AS Description,
+                      '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS Description,
        Quantity, InvoiceDate, UnitPrice, CustomerID, Country,
        coalesce(regexp_matches(StockCode, '^[0-9]'), false) AS is_product
 FROM invoice_lines
