@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from larkspur.jobs.common import save_and_read
 from larkspur.operators import sketches
 from larkspur.plans import links, posts
-from larkspur.session import new_work_dir
+from larkspur.session import new_work_dir, sized_session
 from larkspur.sources.files import read_csv_sink
-from larkspur.sources.tables import read_table, stream_table
+from larkspur.sources.tables import read_table, stream_table, table_bytes
 from larkspur.streaming import jobs as stream_jobs
 from larkspur.streaming.runner import drain, operator_state
 
@@ -28,6 +28,11 @@ def _messages(spark: SparkSession, folder: str) -> DataFrame:
     return stream_table(spark, folder, "post_messages")
 
 
+def _stream_session(spark: SparkSession, folder: str) -> SparkSession:
+    """Session for a stream over the message log, partitioned for the log's size."""
+    return sized_session(spark, table_bytes(spark, folder, "post_messages"))
+
+
 @contextmanager
 def _page_meta(spark: SparkSession, folder: str, name: str) -> Iterator[DataFrame]:
     """The page metadata snapshot for stream-static joins.
@@ -48,8 +53,9 @@ def _page_meta(spark: SparkSession, folder: str, name: str) -> Iterator[DataFram
 
 def raw_post_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Archive every message with its position and the payload as a VARIANT document."""
+    session = _stream_session(spark, folder)
     work = new_work_dir(spark, "raw_post_archive")
-    drain(stream_jobs.archive_messages(_messages(spark, folder), f"{work}/archive",
+    drain(stream_jobs.archive_messages(_messages(session, folder), f"{work}/archive",
                                        f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/archive")
 
@@ -68,23 +74,26 @@ def archive_posts_by_language(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def post_ingest_filter(spark: SparkSession, folder: str) -> DataFrame:
+    session = _stream_session(spark, folder)
     work = new_work_dir(spark, "post_ingest_filter")
-    drain(stream_jobs.forward_tracked_posts(_messages(spark, folder), f"{work}/forwarded",
+    drain(stream_jobs.forward_tracked_posts(_messages(session, folder), f"{work}/forwarded",
                                             f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/forwarded")
 
 
 def corrupt_message_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    session = _stream_session(spark, folder)
     work = new_work_dir(spark, "corrupt_message_quarantine")
-    drain(stream_jobs.quarantine_messages(_messages(spark, folder), f"{work}/quarantine",
+    drain(stream_jobs.quarantine_messages(_messages(session, folder), f"{work}/quarantine",
                                           f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/quarantine")
 
 
 def link_enrichment(spark: SparkSession, folder: str) -> DataFrame:
+    session = _stream_session(spark, folder)
     work = new_work_dir(spark, "link_enrichment")
-    with _page_meta(spark, folder, "link_enrichment") as meta:
-        drain(stream_jobs.enrich_links(_messages(spark, folder), meta, f"{work}/links",
+    with _page_meta(session, folder, "link_enrichment") as meta:
+        drain(stream_jobs.enrich_links(_messages(session, folder), meta, f"{work}/links",
                                        f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/links")
 
@@ -95,9 +104,10 @@ UNCLASSIFIED_SCHEMA = "msg_id BIGINT, url STRING, user STRING, type STRING, reas
 
 
 def _route(spark: SparkSession, folder: str) -> str:
+    session = _stream_session(spark, folder)
     work = new_work_dir(spark, "link_routing")
-    with _page_meta(spark, folder, "link_routing") as meta:
-        drain(stream_jobs.route_links(_messages(spark, folder), meta, f"{work}/classified",
+    with _page_meta(session, folder, "link_routing") as meta:
+        drain(stream_jobs.route_links(_messages(session, folder), meta, f"{work}/classified",
                                       f"{work}/unclassified", f"{work}/checkpoint"))
     return work
 
@@ -117,9 +127,10 @@ def unclassified_links(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def link_category_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
+    session = _stream_session(spark, folder)
     work = new_work_dir(spark, "link_category_counts")
-    with _page_meta(spark, folder, "link_category_counts") as meta:
-        drain(stream_jobs.count_categories(_messages(spark, folder), meta, f"{work}/counts",
+    with _page_meta(session, folder, "link_category_counts") as meta:
+        drain(stream_jobs.count_categories(_messages(session, folder), meta, f"{work}/counts",
                                            f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/counts")
 
@@ -156,8 +167,9 @@ def _open_hours(spark: SparkSession, checkpoint: str) -> DataFrame | None:
 def hourly_music_link_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Posts and distinct users per posting hour: the hours the stream emitted as final,
     plus, once the whole log is read, the hours still open in its state."""
+    session = _stream_session(spark, folder)
     work = new_work_dir(spark, "hourly_music_link_counts")
-    drain(stream_jobs.hourly_link_counts(_messages(spark, folder), f"{work}/hours",
+    drain(stream_jobs.hourly_link_counts(_messages(session, folder), f"{work}/hours",
                                          f"{work}/checkpoint"))
     emitted = spark.read.parquet(f"{work}/hours")
     pending = _open_hours(spark, f"{work}/checkpoint")
@@ -166,8 +178,9 @@ def hourly_music_link_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def trending_items_hourly(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """For every posting hour, the ``k`` item links with the most posts."""
+    session = _stream_session(spark, folder)
     work = new_work_dir(spark, "trending_items_hourly")
-    drain(stream_jobs.hourly_item_counts(_messages(spark, folder), f"{work}/counts",
+    drain(stream_jobs.hourly_item_counts(_messages(session, folder), f"{work}/counts",
                                          f"{work}/checkpoint"))
     counts = spark.read.parquet(f"{work}/counts")
     state = operator_state(spark, f"{work}/checkpoint", {"window", "link"})
@@ -180,8 +193,9 @@ def trending_items_hourly(spark: SparkSession, folder: str, k: int = 5) -> DataF
 
 
 def redelivered_message_removal(spark: SparkSession, folder: str) -> DataFrame:
+    session = _stream_session(spark, folder)
     work = new_work_dir(spark, "redelivered_message_removal")
-    drain(stream_jobs.first_deliveries(_messages(spark, folder), f"{work}/posts",
+    drain(stream_jobs.first_deliveries(_messages(session, folder), f"{work}/posts",
                                        f"{work}/checkpoint"))
     return stream_jobs.latest_rows(spark.read.parquet(f"{work}/posts"), "post_id")
 
@@ -192,8 +206,9 @@ HEAVY_SHARE_IN, HEAVY_SHARE_OUT = 0.01, 0.005
 
 
 def approx_heavy_hitter_links(spark: SparkSession, folder: str) -> DataFrame:
+    session = _stream_session(spark, folder)
     work = new_work_dir(spark, "approx_heavy_hitter_links")
-    drain(stream_jobs.heavy_hitter_links(_messages(spark, folder), f"{work}/summary",
+    drain(stream_jobs.heavy_hitter_links(_messages(session, folder), f"{work}/summary",
                                          f"{work}/checkpoint"))
     versions = spark.read.parquet(f"{work}/summary")
     newest = versions.agg(F.max("batch")).scalar()

@@ -51,3 +51,26 @@ def work_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path below :func:`work_root` for one run of a job."""
     return f"{work_root(spark)}/larkspur/{name}-{uuid.uuid4().hex[:12]}"
+
+
+# Input bytes per shuffle partition when a job sizes its own partitions.
+BYTES_PER_PARTITION = 64 * 1024 * 1024
+
+
+def sized_session(spark: SparkSession, input_bytes: int) -> SparkSession:
+    """A child session (same context and cache, the caller's SQL settings) whose shuffle
+    partition count fits ``input_bytes``: about 64 MB of input per partition, at least the
+    default parallelism and at most the caller's ``spark.sql.shuffle.partitions``.
+
+    Streaming queries get no adaptive coalescing, and a stateful query keeps its partition
+    count for the life of its checkpoint, so streams are started in such a session; the
+    caller's session is left untouched."""
+    child = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if child.conf.isModifiable(key):
+            child.conf.set(key, value)
+    ceiling = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    floor = min(ceiling, spark.sparkContext.defaultParallelism)
+    wanted = -(-input_bytes // BYTES_PER_PARTITION)
+    child.conf.set("spark.sql.shuffle.partitions", str(max(floor, min(ceiling, wanted))))
+    return child

@@ -25,6 +25,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def table_bytes(spark: SparkSession, folder: str, name: str) -> int:
+    """Total size of a table's files."""
+    hpath, fs = _file_system(spark, table_path(folder, name))
+    return int(fs.getContentSummary(hpath).getLength())
+
+
 def _is_directory(spark: SparkSession, path: str) -> bool:
     hpath, fs = _file_system(spark, path)
     return fs.getFileStatus(hpath).isDirectory()

@@ -45,3 +45,15 @@ def test_json_shape_and_permissive_reader(spark, scratch):
         fh.write('{"a":1}\n{broken\n')
     back = read_json_lines(spark, path, "a INT, _corrupt_record STRING").collect()
     assert [(r["a"], r["_corrupt_record"]) for r in back] == [(1, None), (None, "{broken")]
+
+
+def test_sized_session_leaves_the_caller_alone(spark):
+    from larkspur.session import BYTES_PER_PARTITION, sized_session
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    small = sized_session(spark, 1000)
+    large = sized_session(spark, 10**6 * BYTES_PER_PARTITION)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    floor = min(int(before), spark.sparkContext.defaultParallelism)
+    assert int(small.conf.get("spark.sql.shuffle.partitions")) == floor
+    assert large.conf.get("spark.sql.shuffle.partitions") == before
+    assert small.conf.get("spark.sql.session.timeZone") == spark.conf.get("spark.sql.session.timeZone")
