@@ -43,11 +43,21 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        raise ValueError(
-            "spark.checkpoint.dir is not set; point it at a folder on shared storage")
+        root = spark.sparkContext.getCheckpointDir()
+    if not root:
+        raise ValueError("no checkpoint folder: set spark.checkpoint.dir (or call "
+                         "SparkContext.setCheckpointDir) to a folder on shared storage")
     return root.rstrip("/")
 
 
+def has_work_root(spark: SparkSession) -> bool:
+    try:
+        work_root(spark)
+    except ValueError:
+        return False
+    return True
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path below :func:`work_root` for one run of a job."""
     return f"{work_root(spark)}/larkspur/{name}-{uuid.uuid4().hex[:12]}"

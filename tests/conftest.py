@@ -9,7 +9,7 @@ import tempfile
 
 import pytest
 
-from larkspur.session import build_session
+from larkspur.session import build_session, has_work_root
 
 
 @pytest.fixture(scope="session")
@@ -35,9 +35,8 @@ def spark():
         "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="larkspur-warehouse-"),
     })
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None) and \
-            not session.sparkContext.getConf().get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="larkspur-tests-"))
+    if not has_work_root(session):
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="larkspur-tests-"))
     yield session
 
 
