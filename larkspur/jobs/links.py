@@ -6,11 +6,11 @@ import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from larkspur.jobs.common import save_and_read, table_dir
 from larkspur.plans import links, pages
 from larkspur.session import new_work_dir
-from larkspur.sources.catalog import save_mart
 from larkspur.sources.tables import path_exists, read_table
 
 
@@ -56,19 +56,31 @@ def pending_page_fetches(spark: SparkSession, folder: str) -> DataFrame:
 
 def _page_store_path(spark: SparkSession, folder: str) -> str:
     source = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
-    return table_dir(spark, f"page_store/{source}")
-
-
-def upsert_page_store(spark: SparkSession, path: str, fetches: DataFrame) -> DataFrame:
-    """Merge crawl-log rows into the page store at ``path`` and return the new version."""
-    store = spark.read.parquet(path) if path_exists(spark, path) else None
-    merged = pages.merge_page_store(store, fetches)
+    return table_dir(spark, f"page_store_bucketed/{source}")
+
+
+def upsert_page_store(spark: SparkSession, path: str, fetches: DataFrame,
+                      buckets: int = pages.STORE_BUCKETS) -> DataFrame:
+    """Merge crawl-log rows into the page store at ``path`` and return the store.
+
+    The store is partitioned by a hash bucket of the URL.  A merge reads only the buckets
+    that its fetches touch (at most ``buckets`` values, so listing them is bounded), merges
+    them, and overwrites just those bucket folders; the rest of the store is not rewritten."""
+    rows = fetches.withColumn("bucket", pages.store_bucket(F.col("url"), buckets))
+    store = None
+    if path_exists(spark, path):
+        touched = [r["bucket"] for r in rows.select("bucket").distinct().collect()]
+        store = (spark.read.parquet(path).where(F.col("bucket").isin(touched))
+                 .drop("bucket"))
+    merged = pages.merge_page_store(store, rows.drop("bucket"))
+    merged = merged.withColumn("bucket", pages.store_bucket(F.col("url"), buckets))
     if store is not None:
-        # The new version replaces the files it is computed from: materialise it in the
+        # The new buckets replace the files they are computed from: materialise them in the
         # checkpoint folder first so the overwrite does not read what it deletes.
         merged = merged.checkpoint(eager=True)
-    save_mart(merged, path)
-    return spark.read.parquet(path)
+    (merged.write.mode("overwrite").partitionBy("bucket")
+     .option("partitionOverwriteMode", "dynamic").parquet(path))
+    return spark.read.parquet(path).drop("bucket")
 
 
 def page_cache_upsert(spark: SparkSession, folder: str) -> DataFrame:

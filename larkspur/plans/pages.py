@@ -83,6 +83,14 @@ def merge_page_store(store: DataFrame | None, fetches: DataFrame) -> DataFrame:
                          F.col("last.last_attempt_at").alias("last_attempt_at"))
 
 
+# Hash buckets of the page store: a merge rewrites only the buckets its fetches touch.
+STORE_BUCKETS = 64
+
+
+def store_bucket(url, buckets: int = STORE_BUCKETS):
+    return F.pmod(F.xxhash64(url), F.lit(buckets)).cast("int")
+
+
 # --- pending fetches -------------------------------------------------------------------------
 
 def music_link_messages(messages: DataFrame, host: str = MUSIC_HOST) -> DataFrame:

@@ -116,3 +116,14 @@ def test_fetcher_fetches_each_pending_url_once(spark, sf001):
     pending = link_jobs.pending_page_fetches(spark, sf001)
     assert out.count() == pending.count() == calls.value
     assert {norm(r["url"]) for r in out.collect()} == {r["url"] for r in pending.collect()}
+
+
+def test_bucketed_store_upsert_is_incremental_and_idempotent(spark, sf001, scratch):
+    log = spark.read.parquet(f"{sf001}/fetched_pages.parquet")
+    whole = sorted(map(tuple, pages.merge_page_store(None, log).collect()), key=str)
+    cut = dt.datetime(2022, 3, 15)
+    path = f"{scratch}/store"
+    link_jobs.upsert_page_store(spark, path, log.where(log.fetched_at < cut), buckets=8)
+    link_jobs.upsert_page_store(spark, path, log.where(log.fetched_at >= cut), buckets=8)
+    again = link_jobs.upsert_page_store(spark, path, log.where(log.fetched_at >= cut), buckets=8)
+    assert sorted(map(tuple, again.select(*pages.STORE_COLUMNS).collect()), key=str) == whole
