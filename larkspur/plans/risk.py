@@ -48,8 +48,9 @@ def is_holdout(modulus: int = 5):
 
 
 def risk_pipeline() -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep")
-                for c in CATEGORICAL]
+    # One indexer for all categorical columns: their labels are counted in a single pass.
+    indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_idx" for c in CATEGORICAL],
+                            handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL],
                             outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep")
     numeric = VectorAssembler(inputCols=NUMERIC, outputCol="numeric_raw", handleInvalid="keep")
@@ -58,7 +59,7 @@ def risk_pipeline() -> Pipeline:
                                outputCol="features")
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50,
                                regParam=0.01, elasticNetParam=0.0)
-    return Pipeline(stages=[*indexers, encoder, numeric, scaler, features, model])
+    return Pipeline(stages=[indexer, encoder, numeric, scaler, features, model])
 
 
 def train_risk_model(loans: DataFrame, path: str, holdout_modulus: int = 5) -> PipelineModel:
