@@ -38,8 +38,8 @@ def is_success(status: str = "http_status", html: str = "html"):
 def current_pages(fetched: DataFrame) -> DataFrame:
     """``url, html, fetched_at``: the latest successful fetch of each URL."""
     ok = fetched.where(is_success())
-    latest = ok.groupBy("url").agg(F.max_by(F.struct("html", "fetched_at"), "fetched_at")
-                                   .alias("p"))
+    latest = ok.groupBy("url").agg(F.max_by(F.struct("html", "fetched_at"),
+                                            F.struct("fetched_at", "html")).alias("p"))
     return latest.select("url", F.col("p.html").alias("html"),
                          F.col("p.fetched_at").alias("fetched_at"))
 
@@ -70,13 +70,18 @@ def merge_page_store(store: DataFrame | None, fetches: DataFrame) -> DataFrame:
     The newest success wins the page; the newest attempt of any kind sets ``last_status``
     and ``last_attempt_at``; a later failure never removes an earlier success.  Both parts
     are maxima over fetch time, so the result is the same however the log is split into
-    batches, and applying a batch twice changes nothing."""
+    batches, and applying a batch twice changes nothing.  Fetches at the same instant are
+    ordered by their values (larger HTML, then a known status over a time-out), so ties are
+    settled the same way in every run."""
     rows = as_store_rows(fetches)
     if store is not None:
         rows = store.select(*STORE_COLUMNS).unionByName(rows)
+    page_order = F.when(F.col("fetched_at").isNotNull(), F.struct("fetched_at", "html"))
+    attempt_order = F.when(F.col("last_attempt_at").isNotNull(),
+                           F.struct("last_attempt_at", "last_status"))
     merged = rows.groupBy("url").agg(
-        F.max_by(F.struct("html", "fetched_at"), "fetched_at").alias("page"),
-        F.max_by(F.struct("last_status", "last_attempt_at"), "last_attempt_at").alias("last"))
+        F.max_by(F.struct("html", "fetched_at"), page_order).alias("page"),
+        F.max_by(F.struct("last_status", "last_attempt_at"), attempt_order).alias("last"))
     return merged.select("url", F.col("page.html").alias("html"),
                          F.col("page.fetched_at").alias("fetched_at"),
                          F.col("last.last_status").alias("last_status"),

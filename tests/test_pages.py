@@ -87,6 +87,18 @@ def test_later_failure_never_replaces_success(spark):
     assert out == {"a": ("<p>1</p>", t[0], None, t[2]), "b": (None, None, 404, t[0])}
 
 
+def test_same_instant_fetches_settle_the_same_in_any_batch_order(spark):
+    t = dt.datetime(2022, 3, 1)
+    rows = [("a", t, 200, "<p>old</p>"), ("a", t, 200, "<p>new</p>"),
+            ("b", t, None, None), ("b", t, 503, None)]
+    whole = sorted(map(tuple, pages.merge_page_store(None, fetches(spark, rows)).collect()))
+    for first, second in [(rows[::2], rows[1::2]), (rows[1::2], rows[::2])]:
+        store = pages.merge_page_store(None, fetches(spark, first))
+        out = pages.merge_page_store(store, fetches(spark, second))
+        assert sorted(map(tuple, out.collect())) == whole
+    assert whole == [("a", "<p>old</p>", t, 200, t), ("b", None, None, 503, t)]
+
+
 def test_store_merge_is_split_independent_and_idempotent(spark, sf001):
     log = spark.read.parquet(f"{sf001}/fetched_pages.parquet")
     whole = sorted(map(tuple, pages.merge_page_store(None, log).collect()), key=str)
