@@ -86,10 +86,12 @@ def link_field_values(enriched: DataFrame, field: str = "full_title") -> DataFra
 
 
 def failed_lookups(enriched: DataFrame, fetched: DataFrame) -> DataFrame:
-    """Link records without a page, with the URL's fetch attempts and latest status."""
+    """Link records without a page, with the URL's fetch attempts and latest status (at the
+    same instant a known status wins over a time-out, as in the page store)."""
+    latest = F.when(F.col("fetched_at").isNotNull(), F.struct("fetched_at", "http_status"))
     attempts = fetched.groupBy("url").agg(
         F.count(F.lit(1)).alias("n_attempts"),
-        F.max_by("http_status", "fetched_at").alias("last_status"))
+        F.max_by("http_status", latest).alias("last_status"))
     missing = enriched.where(~F.col("has_page")).select("msg_id", "url", "user")
     return (missing.join(attempts, on="url", how="left")
             .select("msg_id", "url", "user",
