@@ -69,8 +69,12 @@ def append_records(df: DataFrame, path: str, fmt: str = "csv",
 
 
 def append_single_csv(df: DataFrame, path: str) -> bool:
-    """Append one comma CSV file: the rows are shuffled into one partition at the end only,
-    so the work upstream keeps its parallelism."""
+    """Append one comma CSV file, for one micro-batch of a stream whose trigger limits
+    (``maxFilesPerTrigger``, ``maxOffsetsPerTrigger``) bound the batch size.
+
+    The rows are shuffled into one partition at the end only, so the work upstream keeps its
+    parallelism, but one task writes them all: for output that grows with a table, use
+    :func:`append_csv`, which writes one file per partition."""
     if df.isEmpty():
         return False
     _csv_writer(df.repartition(1), ",").csv(path)
