@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from larkspur.jobs.common import save_and_read
 from larkspur.operators import sketches
 from larkspur.plans import links, posts
-from larkspur.session import new_work_dir, sized_session
+from larkspur.session import new_work_dir, sized_session, trigger_bytes
 from larkspur.sources.files import read_csv_sink
 from larkspur.sources.tables import read_table, stream_table, table_bytes
 from larkspur.streaming import jobs as stream_jobs
@@ -25,12 +25,16 @@ from larkspur.streaming.runner import drain, operator_state
 
 
 def _messages(spark: SparkSession, folder: str) -> DataFrame:
-    return stream_table(spark, folder, "post_messages")
+    """The message log as a file stream whose micro-batches take at most
+    :func:`trigger_bytes` of files each."""
+    return stream_table(spark, folder, "post_messages", max_bytes_per_trigger=trigger_bytes(spark))
 
 
 def _stream_session(spark: SparkSession, folder: str) -> SparkSession:
-    """Session for a stream over the message log, partitioned for the log's size."""
-    return sized_session(spark, table_bytes(spark, folder, "post_messages"))
+    """Session for a stream over the message log, partitioned for one micro-batch: the
+    whole log when it fits in one, else the per-batch byte limit."""
+    batch = min(table_bytes(spark, folder, "post_messages"), trigger_bytes(spark))
+    return sized_session(spark, batch)
 
 
 @contextmanager

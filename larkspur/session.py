@@ -67,6 +67,18 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 BYTES_PER_PARTITION = 64 * 1024 * 1024
 
 
+# Input bytes per task that one micro-batch of a file stream may take.
+BYTES_PER_TASK_PER_TRIGGER = 256 * 1024 * 1024
+
+
+def trigger_bytes(spark: SparkSession) -> int:
+    """Input bytes for one micro-batch: one wave of tasks over the cluster's cores, each
+    reading about 256 MB.  A backlog much larger than that is worked off in several
+    batches, so no batch outgrows the cluster and stateful operators keep their state
+    current batch by batch."""
+    return spark.sparkContext.defaultParallelism * BYTES_PER_TASK_PER_TRIGGER
+
+
 def sized_session(spark: SparkSession, input_bytes: int) -> SparkSession:
     """A child session (same context and cache, the caller's SQL settings) whose shuffle
     partition count fits ``input_bytes``: about 64 MB of input per partition, at least the

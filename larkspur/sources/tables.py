@@ -37,17 +37,24 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
 
 
 def stream_table(spark: SparkSession, folder: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = None,
+                 max_bytes_per_trigger: int | None = None) -> DataFrame:
     """Read a table as a file stream: new Parquet files become new micro-batches.
 
     A table stored as a directory is watched as it is; a table stored as a single file is
-    watched through its parent folder with a file-name filter.
+    watched through its parent folder with a file-name filter.  At most one of the limits
+    may be given; a micro-batch then takes files up to that count or size (at least one
+    file), so a large backlog is worked off in several bounded batches.
     """
+    if max_files_per_trigger and max_bytes_per_trigger:
+        raise ValueError("give max_files_per_trigger or max_bytes_per_trigger, not both")
     path = table_path(folder, name)
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     if _is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder.rstrip("/"))

@@ -12,7 +12,7 @@ from larkspur.jobs import streams
 from larkspur.operators import sketches
 from larkspur.plans import links, posts, posts_sql
 from larkspur.sources.files import read_csv_sink
-from larkspur.sources.tables import read_table
+from larkspur.sources.tables import read_table, stream_table
 from larkspur.streaming import jobs as stream_jobs
 from larkspur.streaming.runner import drain
 from tests.helpers import assert_matches_sql, rows
@@ -70,6 +70,21 @@ def test_archive_restart_neither_loses_nor_repeats(spark, sf001, scratch):
     assert joined.where(F.col("value") != F.col("v")).count() == 0
 
 
+def test_byte_limit_splits_a_backlog_into_batches(spark, sf001, scratch):
+    parts = split_log(spark, sf001, scratch)
+    table = f"{scratch}/tables/post_messages.parquet"
+    for part in parts:
+        copy_into(spark, part, table)
+    source = stream_table(spark, f"{scratch}/tables", "post_messages", max_bytes_per_trigger=1)
+    query = drain(stream_jobs.archive_messages(source, f"{scratch}/archive", f"{scratch}/ck"))
+    batches = {p["batchId"] for p in query.recentProgress if p["numInputRows"] > 0}
+    assert len(batches) == 3  # one file per batch: each file exceeds the limit on its own
+    archived = spark.read.parquet(f"{scratch}/archive")
+    assert archived.count() == read_table(spark, sf001, "post_messages").count()
+    with pytest.raises(ValueError):
+        stream_table(spark, f"{scratch}/tables", "post_messages", 1, 1)
+
+
 def test_category_counts_survive_batches_and_restarts(spark, sf001, scratch):
     parts = split_log(spark, sf001, scratch)
     inbox, out, ck = f"{scratch}/inbox", f"{scratch}/counts", f"{scratch}/ck"
