@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larkspur.functions.posts import MUSIC_HOST, item_link
+from larkspur.operators.skew import split_hot_join
 from larkspur.plans.pages import current_pages, is_success, music_link_messages, page_metadata
 from larkspur.plans.posts import ranked
 from larkspur.plans.retail import OUTER_SPACE
@@ -39,10 +40,25 @@ def page_meta_table(fetched: DataFrame) -> DataFrame:
 def enrich(messages: DataFrame, meta: DataFrame, host: str = MUSIC_HOST) -> DataFrame:
     """Music-link messages with the page metadata of their first link and the author's
     plain name.  Extra columns ``msg_ts``, ``post_id`` and ``has_page`` support the reports."""
-    posts = music_link_messages(messages, host).select(
+    return with_pages(link_posts(messages, host), meta)
+
+
+def link_posts(messages: DataFrame, host: str = MUSIC_HOST) -> DataFrame:
+    """``msg_id, msg_ts, post_id, url, user`` of every music-link message (no join, so it
+    can run inside a stream before a per-batch join)."""
+    return music_link_messages(messages, host).select(
         "msg_id", "msg_ts", "post_id", F.col("first_url").alias("url"),
         F.col("user_name").alias("user"))
-    joined = posts.join(meta, on="url", how="left")
+
+
+def with_pages(posts: DataFrame, meta: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Link posts left-joined to page metadata.  With ``partitions``, URLs holding at least
+    ``1/partitions`` of the posts are joined against a broadcast of just their metadata
+    rows (see :func:`larkspur.operators.skew.split_hot_join`); pass persisted posts."""
+    if partitions:
+        joined = split_hot_join(posts, meta, "url", "left", partitions)
+    else:
+        joined = posts.join(meta, on="url", how="left")
     return joined.select("msg_id", "url", "user", *META_FIELDS, "msg_ts", "post_id",
                          F.coalesce(F.col("has_page"), F.lit(False)).alias("has_page"))
 

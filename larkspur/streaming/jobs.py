@@ -80,16 +80,21 @@ def route_links(messages: DataFrame, meta: DataFrame, classified_root: str,
 
     Empty batches write nothing and write errors fail the query.  Each batch writes below
     ``batch=<id>``, overwriting only that batch's folders, so a replayed batch never
-    duplicates rows."""
+    duplicates rows.  The metadata join runs per batch, where URLs holding a large share of
+    the batch are joined against a broadcast of just their metadata rows instead of being
+    shuffled into one task."""
     if fmt not in ("csv", "json"):
         raise ValueError(f"unsupported record format: {fmt!r}")
-    enriched = links.classify(links.enrich(messages, meta, host))
+    posts_stream = links.link_posts(messages, host)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+    def write(posts: DataFrame, batch_id: int) -> None:
+        posts = posts.persist()
+        batch = None
         try:
-            if batch.isEmpty():
+            if posts.isEmpty():
                 return
+            partitions = int(posts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            batch = links.classify(links.with_pages(posts, meta, partitions)).persist()
             tagged = batch.withColumn("batch", F.lit(batch_id))
             outputs = [
                 (tagged.where(F.col("category").isNotNull())
@@ -105,9 +110,11 @@ def route_links(messages: DataFrame, meta: DataFrame, classified_root: str,
                     writer = writer.options(**CSV_OPTIONS)
                 writer.save(root)
         finally:
-            batch.unpersist()
+            if batch is not None:
+                batch.unpersist()
+            posts.unpersist()
 
-    writer = enriched.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = posts_stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return with_trigger(writer, interval).start()
 
 

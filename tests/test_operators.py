@@ -5,6 +5,7 @@ from __future__ import annotations
 from larkspur.functions.posts import json_shape
 from larkspur.operators.dedup import count_copies, earliest_per_key, with_group_stats
 from larkspur.operators.extremes import extreme_keys
+from larkspur.operators.skew import hot_keys, split_hot_join
 from larkspur.plans.retail import with_country_counts
 from larkspur.sources.files import read_json_lines
 from pyspark.sql import functions as F
@@ -57,3 +58,23 @@ def test_sized_session_leaves_the_caller_alone(spark):
     assert int(small.conf.get("spark.sql.shuffle.partitions")) == floor
     assert large.conf.get("spark.sql.shuffle.partitions") == before
     assert small.conf.get("spark.sql.session.timeZone") == spark.conf.get("spark.sql.session.timeZone")
+
+
+def test_split_hot_join_equals_the_plain_join(spark):
+    # One hot key with a third of the rows, a NULL key, keys without a right row.
+    left_rows = ([(i, "hot") for i in range(300)] + [(1000 + i, f"k{i % 50}") for i in range(590)]
+                 + [(2000 + i, None) for i in range(10)] + [(3000, "absent")])
+    left = spark.createDataFrame(left_rows, "id INT, k STRING").persist()
+    right = spark.createDataFrame([("hot", 1), ("k1", 2), ("k7", None), ("unused", 4)],
+                                  "k STRING, v INT")
+    assert hot_keys(left, "k", 8) == ["hot"]
+    assert len(hot_keys(left, "k", 200)) <= 200
+    for how in ("left", "inner"):
+        for parts in (1, 8, 200):
+            got = sorted(map(tuple, split_hot_join(left, right, "k", how, parts).collect()),
+                         key=str)
+            want = sorted(map(tuple, left.join(right, "k", how).collect()), key=str)
+            assert got == want
+    empty = left.where(F.lit(False))
+    assert split_hot_join(empty, right, "k", "left", 8).count() == 0
+    assert split_hot_join(left, right.where(F.lit(False)), "k", "left", 8).count() == left.count()
