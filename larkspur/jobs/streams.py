@@ -19,7 +19,7 @@ from larkspur.operators import sketches
 from larkspur.plans import links, posts
 from larkspur.session import new_work_dir, sized_session, trigger_bytes
 from larkspur.sources.files import read_csv_sink
-from larkspur.sources.tables import read_table, stream_table, table_bytes
+from larkspur.sources.tables import path_exists, read_table, stream_table, table_bytes
 from larkspur.streaming import jobs as stream_jobs
 from larkspur.streaming.runner import drain, operator_state
 
@@ -99,7 +99,14 @@ def link_enrichment(spark: SparkSession, folder: str) -> DataFrame:
     with _page_meta(session, folder, "link_enrichment") as meta:
         drain(stream_jobs.enrich_links(_messages(session, folder), meta, f"{work}/links",
                                        f"{work}/checkpoint"))
-    return spark.read.parquet(f"{work}/links")
+    if not path_exists(spark, f"{work}/links"):
+        return spark.createDataFrame([], LINK_RECORD_SCHEMA)
+    return spark.read.schema(f"{LINK_RECORD_SCHEMA}, batch INT").parquet(f"{work}/links") \
+        .select(*links.LINK_RECORD)
+
+
+LINK_RECORD_SCHEMA = ("msg_id BIGINT, url STRING, user STRING, artist STRING, description STRING, "
+                      "full_title STRING, title STRING, type STRING")
 
 
 CLASSIFIED_SCHEMA = ("msg_id BIGINT, url STRING, user STRING, artist STRING, description STRING, "

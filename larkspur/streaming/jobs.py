@@ -61,10 +61,27 @@ def quarantine_messages(messages: DataFrame, path: str, checkpoint: str,
 
 def enrich_links(messages: DataFrame, meta: DataFrame, path: str, checkpoint: str,
                  interval: str | None = None, host: str = MUSIC_HOST) -> StreamingQuery:
-    """Stream-static join of music-link posts to the page metadata table; every batch has
-    the same link-record schema."""
-    records = links.link_enrichment(links.enrich(messages, meta, host))
-    return _file_sink(records, path, checkpoint, interval)
+    """Join music-link posts to the page metadata table and append the link records as
+    Parquet below ``batch=<id>`` (dynamic overwrite, so a replayed batch replaces its own
+    output).  The join runs per batch, where URLs holding a large share of the batch are
+    joined against a broadcast of just their metadata rows instead of being shuffled into
+    one task."""
+    posts_stream = links.link_posts(messages, host)
+
+    def write(posts: DataFrame, batch_id: int) -> None:
+        posts = posts.persist()
+        try:
+            if posts.isEmpty():
+                return
+            partitions = int(posts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            records = links.link_enrichment(links.with_pages(posts, meta, partitions))
+            (records.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
+             .partitionBy("batch").option("partitionOverwriteMode", "dynamic").parquet(path))
+        finally:
+            posts.unpersist()
+
+    writer = posts_stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return with_trigger(writer, interval).start()
 
 
 CSV_OPTIONS = {"header": "true", "sep": ";", "escape": '"', "nullValue": NULL_TOKEN,
