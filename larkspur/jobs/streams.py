@@ -143,7 +143,9 @@ def link_category_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
     with _page_meta(session, folder, "link_category_counts") as meta:
         drain(stream_jobs.count_categories(_messages(session, folder), meta, f"{work}/counts",
                                            f"{work}/checkpoint"))
-    return spark.read.parquet(f"{work}/counts")
+    if not path_exists(spark, f"{work}/counts"):
+        return spark.createDataFrame([], stream_jobs.CATEGORY_COUNTS_SCHEMA)
+    return spark.read.schema(stream_jobs.CATEGORY_COUNTS_SCHEMA).parquet(f"{work}/counts")
 
 
 def _value_fields(state: DataFrame) -> list[str]:

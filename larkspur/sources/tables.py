@@ -25,6 +25,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly inside a folder (empty when it does not exist)."""
+    hpath, fs = _file_system(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(hpath)]
+
+
 def table_bytes(spark: SparkSession, folder: str, name: str) -> int:
     """Total size of a table's files."""
     hpath, fs = _file_system(spark, table_path(folder, name))

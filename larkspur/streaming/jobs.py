@@ -19,7 +19,7 @@ from larkspur.functions.posts import (MUSIC_HOST, TRACKED_TERMS, item_link, musi
 from larkspur.operators import sketches
 from larkspur.plans import links, posts
 from larkspur.sources.files import NULL_TOKEN
-from larkspur.sources.tables import path_exists
+from larkspur.sources.tables import child_names, path_exists
 from larkspur.streaming.runner import with_trigger
 
 # Event-time lateness accepted by the hourly jobs.
@@ -135,22 +135,58 @@ def route_links(messages: DataFrame, meta: DataFrame, classified_root: str,
     return with_trigger(writer, interval).start()
 
 
+CATEGORY_COUNTS_SCHEMA = "category STRING, n_posts BIGINT"
+
+
 def count_categories(messages: DataFrame, meta: DataFrame, path: str, checkpoint: str,
                      interval: str | None = None, host: str = MUSIC_HOST) -> StreamingQuery:
-    """Running count of classified links per category.  The count lives in the query's
-    state (checkpointed), and after every batch the full, small result table (one row per
-    category) replaces the published one."""
-    classified = links.classified_links(links.enrich(messages, meta, host))
-    counts = classified.groupBy("category").agg(F.count(F.lit(1)).alias("n_posts"))
+    """Running count of classified links per category; after every batch the full, small
+    result table (one row per category) replaces the published one at ``path``.
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+    Each batch counts its posts per URL first, so a URL holding a large share of the batch
+    becomes one row per task before any shuffle; those counts join the metadata one row per
+    URL on both sides, and are added to the totals after the previous batch.  Totals are
+    kept per batch id below the checkpoint folder, so a replayed batch recomputes its own
+    totals from the previous ones and nothing is counted twice."""
+    urls = links.link_posts(messages, host).select("url")
+    totals_root = f"{checkpoint.rstrip('/')}/category_totals"
 
-    writer = (counts.writeStream.outputMode("complete").foreachBatch(publish)
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        per_url = batch.groupBy("url").agg(F.count(F.lit(1)).alias("n_posts"))
+        per_category = (per_url.join(meta.select("url", "type"), on="url", how="inner")
+                        .select(links.category_of(F.col("type")).alias("category"), "n_posts")
+                        .where(F.col("category").isNotNull()))
+        previous = _previous_totals(spark, totals_root, batch_id)
+        if previous is not None:
+            per_category = per_category.unionByName(previous)
+        totals = per_category.groupBy("category").agg(
+            F.sum("n_posts").cast("bigint").alias("n_posts"))
+        version = f"{totals_root}/batch={batch_id}"
+        totals.write.mode("overwrite").parquet(version)
+        spark.read.schema(CATEGORY_COUNTS_SCHEMA).parquet(version) \
+            .write.mode("overwrite").parquet(path)
+
+    writer = (urls.writeStream.foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
     return with_trigger(writer, interval).start()
 
 
+def _previous_totals(spark, totals_root: str, batch_id: int) -> DataFrame | None:
+    """Totals after the latest batch before ``batch_id`` (usually ``batch_id - 1``)."""
+    if batch_id == 0:
+        return None
+    version = f"{totals_root}/batch={batch_id - 1}"
+    if not path_exists(spark, version):
+        ids = [int(name.split("=", 1)[1]) for name in child_names(spark, totals_root)
+               if name.startswith("batch=")]
+        earlier = [i for i in ids if i < batch_id]
+        if not earlier:
+            return None
+        version = f"{totals_root}/batch={max(earlier)}"
+    return spark.read.schema(CATEGORY_COUNTS_SCHEMA).parquet(version)
+
+
 def hourly_link_counts(messages: DataFrame, path: str, checkpoint: str,
                        interval: str | None = None, host: str = MUSIC_HOST) -> StreamingQuery:
     """Music-link posts and distinct users per posting hour.

@@ -67,3 +67,11 @@ def test_approx_customers_within_error(spark, data_dir):
     assert set(approx) == set(exact)
     for country, n in exact.items():
         assert abs(approx[country] - n) <= (1 if n < 20 else 0.05 * n)
+
+
+def test_category_count_stream_equals_batch(spark, sf001):
+    streamed = streams.link_category_counts_stream(spark, sf001)
+    batch = (links.classified_links(batch_enriched(spark, sf001)).groupBy("category")
+             .agg(F.count(F.lit(1)).alias("n_posts")))
+    assert streamed.columns == ["category", "n_posts"]
+    assert sorted(rows(streamed)) == sorted(rows(batch))

@@ -90,10 +90,19 @@ def test_category_counts_survive_batches_and_restarts(spark, sf001, scratch):
     inbox, out, ck = f"{scratch}/inbox", f"{scratch}/counts", f"{scratch}/ck"
     schema = spark.read.parquet(parts[0]).schema
     meta = links.page_meta_table(read_table(spark, sf001, "fetched_pages")).cache()
-    for part in parts:
-        copy_into(spark, part, inbox)
+    def run():
         source = spark.readStream.schema(schema).parquet(inbox)
         drain(stream_jobs.count_categories(source, meta, out, ck))
+
+    for part in parts:
+        copy_into(spark, part, inbox)
+        run()
+    # Forget that the last batch committed (this test's own checkpoint): the restart replays it.
+    last = max(int(n) for n in os.listdir(f"{ck}/commits") if n.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(f"{ck}/commits/{name}"):
+            os.remove(f"{ck}/commits/{name}")
+    run()
     got = {r["category"]: r["n_posts"] for r in spark.read.parquet(out).collect()}
     batch = links.classified_links(links.enrich(read_table(spark, sf001, "post_messages"), meta))
     expected = {r["category"]: r["n"] for r in batch.groupBy("category")
