@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larkspur.llm import chunked_bpe, outliers, secrets, sharding, token_files, url_rules
+from larkspur.llm import chunked_bpe, decontaminate, jaccard, lattice_lm, outliers, secret_scan, sharding, token_files, url_rules
 from larkspur.session import new_work_dir
 from larkspur.sources.tables import read_table
 
@@ -16,9 +16,9 @@ URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"),
              ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 
 
-def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document."""
-    return secrets.find_secrets(read_table(spark, folder, "documents"))
+    return secret_scan.find_secrets(read_table(spark, folder, "documents"))
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,3 +62,20 @@ def document_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return chunked_bpe.decode_documents(encoded, ranks).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Test items found in documents."""
+    return decontaminate.find_leaks(read_table(spark, folder, "documents"),
+                                    read_table(spark, folder, "benchmark"))
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model scores of every document."""
+    return lattice_lm.score_documents(read_table(spark, folder, "documents"),
+                                      tokenizer_path("piece_bpe_32k.model"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near duplicates."""
+    return jaccard.near_duplicates(read_table(spark, folder, "documents"))
