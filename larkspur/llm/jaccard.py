@@ -6,12 +6,14 @@ Two documents link when their sets of five-word shingles have a Jaccard similari
 * Documents with equal sets are one set from the start.
 * The shingles of a set are taken in hash order up to a length at which two similar sets must
   share a known number of them.  Most sets share too few with any other and drop out.
+* Of the rest, those go that have too many shingles of their own when whole sets are counted.
 * What is left joins size-aware.  Small sets enumerate pairs of their rarest shingles and meet in
   equal pairs; large sets, for which that costs too much, meet in the lists of sets per shingle.
   The boundary is where the estimated cost of both together is least.
-* In each list, every set is compared with one hub.  Only sets that aren't similar to their hub are
-  compared with other members, and only with those that are about as far from the hub: the Jaccard
-  distance obeys the triangle inequality.
+* In each list, every set is compared with one hub, the set with the smallest share of shingles of
+  its own: where many texts are edited copies of one, that is the original.  Only sets that aren't similar to their hub are
+  compared with other members, and only with those that no links connect them to yet and that are
+  about as far from the hub: the Jaccard distance obeys the triangle inequality.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -29,10 +31,15 @@ from larkspur.llm.components import connected_components
 from larkspur.llm.expressions import materialise
 
 SHINGLE_WORDS = 5
-# Below 10 shingles, two similar sets may have just one in common among those looked at.
-_SMALLEST_WITH_PAIRS = 10
+# Below 3 shingles, two similar sets may have just one in common.
+_SMALLEST_WITH_PAIRS = 3
+# What it costs to scan one shingle's list for a set, in enumerated pairs.  A scan compares the set
+# with the list's hub alone, but more of these comparisons are in vain than with pairs.
+SCAN_COST = 4
 # Up to this many chosen documents (24 bytes each) are sent to every task; more are joined.
 _BROADCAST_ROWS = 500_000
+# Sets to compare go to every task up to this size, and are joined beyond it.
+_BROADCAST_BYTES = 48 << 20
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -77,14 +84,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     rows = materialise(spark, _profiles(texts), "shingle-profiles")
     sets = materialise(spark, rows.where("n > 0").groupBy("set_id").agg(
         F.first("n").alias("n"), F.min(F.struct("doc_id", "text_key")).alias("sample")), "shingle-sets")
-    lists = materialise(spark, _candidate_lists(_rare_shingles(texts, sets)), "shingle-lists")
-    members = lists.select("set_id").distinct().join(sets, "set_id").select("set_id", "n", "sample.*")
-    shingles = materialise(spark, _read_sets(texts, materialise(spark, members, "shingle-members")), "shingles")
+    members = materialise(spark, _sharing_sets(texts, sets).select("set_id", "sample.*"), "sharing-sets")
+    shingles = materialise(spark, _read_sets(texts, members), "shingles")
+    lists = materialise(spark, _candidate_lists(_rare_shingles(shingles)), "shingle-lists")
+    if (shingles.agg(F.sum(F.size("shingles"))).first()[0] or 0) * 8 <= _BROADCAST_BYTES:
+        shingles = F.broadcast(shingles)
 
     stars = materialise(spark, _compare(lists.where("set_id != hub").select(
         F.col("hub").alias("a"), F.col("set_id").alias("b")).distinct(), shingles), "hub-distances")
-    rest = materialise(spark, _compare(_open_pairs(lists, stars), shingles), "other-distances")
-    parts = connected_components(stars.union(rest).where("linked").select("a", "b"))
+    links = stars.where("linked").select("a", "b")
+    open_pairs = _open_pairs(lists, stars, connected_components(links))
+    rest = materialise(spark, _compare(open_pairs, shingles), "other-distances")
+    parts = connected_components(links.union(rest.where("linked").select("a", "b")))
 
     labelled = (rows.join(parts.withColumnRenamed("node", "set_id"), "set_id", "left")
                 .withColumn("component", F.coalesce("component", "set_id")))
@@ -113,9 +124,8 @@ def _profiles(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(profile, f"doc_id {id_type}, text_key bigint, n bigint, set_id bigint")
 
 
-def _rare_shingles(texts: DataFrame, sets: DataFrame) -> DataFrame:
-    """Per set that can be similar to another: ``n`` and ``rare``, those of its first shingles that
-    other sets have too, rarest first, and ``spare``, how many of them may be missing elsewhere."""
+def _sharing_sets(texts: DataFrame, sets: DataFrame) -> DataFrame:
+    """The rows of ``sets`` that share enough of their first shingles with other sets."""
     def heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in w.slices(batch):
@@ -127,51 +137,60 @@ def _rare_shingles(texts: DataFrame, sets: DataFrame) -> DataFrame:
                 yield pa.record_batch([pa.array(grams[at].view(np.int64)), pa.array(np.repeat(ids, size))],
                                       ["shingle", "set_id"])
 
+    shared = (_held_by_several(texts.select("text").mapInArrow(heads, "shingle bigint, set_id bigint"))
+              .groupBy("shingle", "set_id").agg(F.first("holders"))  # copies of a set count once
+              .groupBy("set_id").agg(F.count("*").alias("shared")))
+    return (shared.join(sets, "set_id")
+            .where(F.col("shared") >= F.floor(F.ceil(F.col("n") * 3 / 4) / 8) + 1))
+
+
+def _held_by_several(postings: DataFrame) -> DataFrame:
+    """Rows ``shingle``, ``set_id`` whose shingle is in different sets, with the number of
+    ``holders``."""
     same = Window.partitionBy("shingle")
-    known = (texts.select("text").mapInArrow(heads, "shingle bigint, set_id bigint")
-             .select("shingle", "set_id", F.count("*").over(same).alias("holders"),
-                     F.min("set_id").over(same).alias("low"), F.max("set_id").over(same).alias("high"))
-             .where("low != high").groupBy("shingle", "set_id").agg(F.first("holders").alias("holders"))
-             .groupBy("set_id").agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("rare")))
-    n = F.col("n")
-    must_share = _floor(F.ceil(n * 3 / 4) / 8) + 1
-    return (known.join(sets.select("set_id", "n"), "set_id")
-            .withColumn("spare", (F.size("rare") - must_share).cast("int")).where("spare >= 0"))
+    return (postings.select("shingle", "set_id", F.count("*").over(same).alias("holders"),
+                            F.min("set_id").over(same).alias("low"), F.max("set_id").over(same).alias("high"))
+            .where("low != high").drop("low", "high"))
 
 
-def _floor(x: Column) -> Column:
-    return F.floor(x).cast("long")
+def _rare_shingles(shingles: DataFrame) -> DataFrame:
+    """Per set that can be similar to another: its size ``n``, the shingles ``rare`` that other sets
+    have too, rarest first, and ``spare``, how many of them a similar set may lack."""
+    shared = (_held_by_several(shingles.select("set_id", F.explode("shingles").alias("shingle")))
+              .groupBy("set_id").agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("rare")))
+    return (shared.join(shingles.select("set_id", F.size("shingles").alias("n")), "set_id")
+            .withColumn("spare", (F.size("rare") - F.ceil(F.col("n") * 3 / 4)).cast("int")).where("spare >= 0"))
 
 
 def _candidate_lists(sets: DataFrame) -> DataFrame:
     """Lists of sets that may be similar, as rows ``key``, ``set_id``, ``n`` and the list's ``hub``."""
-    sets = materialise(sets.sparkSession, sets, "rare-shingles")
+    own = 1 - F.size("rare") / F.col("n")
+    sets = materialise(sets.sparkSession, sets.withColumn("own", own), "rare-shingles")
     large = _large_from(sets)
     singles = (sets.where((F.col("n") < _SMALLEST_WITH_PAIRS * 4 / 3) | (F.col("n") >= large * 3 / 4))
-               .select("set_id", "n", F.explode(F.slice("rare", F.lit(1), F.col("spare") + 1)["shingle"]).alias("key")))
+               .select("set_id", "n", "own", F.explode(F.slice("rare", F.lit(1), F.col("spare") + 1)["shingle"]).alias("key")))
     rare = F.slice("rare", F.lit(1), F.col("spare") + 2)["shingle"]
     pairs = (sets.where((F.col("n") >= _SMALLEST_WITH_PAIRS) & (F.col("n") < large))
-             .select("set_id", "n", F.explode(F.flatten(F.transform(rare, lambda x, i: F.transform(
+             .select("set_id", "n", "own", F.explode(F.flatten(F.transform(rare, lambda x, i: F.transform(
                  F.slice(rare, i + 2, F.size(rare)), lambda y: F.xxhash64(x, y))))).alias("key")))
     same = Window.partitionBy("key")
     return (singles.union(pairs)
-            .select("key", "set_id", "n", F.min("set_id").over(same).alias("hub"), F.max("set_id").over(same).alias("last"))
-            .where("hub != last").drop("last"))
+            .select("key", "set_id", "n", F.min(F.struct("own", "set_id")).over(same)["set_id"].alias("hub"),
+                    F.count("*").over(same).alias("size")).where("size > 1").drop("size"))
 
 
 def _large_from(sets: DataFrame) -> int:
     """The size from which sets count as large: where the pairs that smaller sets enumerate and the
-    list entries that larger ones scan are fewest together."""
+    lists that larger ones scan cost least together."""
     k = F.col("spare") + 2.0
-    scanned = F.aggregate(F.slice("rare", F.lit(1), F.col("spare") + 1)["holders"], F.lit(0).cast("long"),
-                          lambda a, b: a + b)
     classes = (sets.groupBy(F.floor(F.log2("n") * 4).alias("size"))  # four classes per doubling
-               .agg(F.sum(k * (k - 1) / 2).alias("pairs"), F.sum(scanned).alias("scanned")).orderBy("size").collect())
+               .agg(F.sum(k * (k - 1) / 2).alias("pairs"), F.sum((k - 1) * SCAN_COST).alias("scans"))
+               .orderBy("size").collect())
     bounds = [_SMALLEST_WITH_PAIRS] + [int(np.ceil(2 ** ((c["size"] + 1) / 4))) for c in classes]
 
     def cost(bound: int) -> float:
         return sum((c["pairs"] if 2 ** (c["size"] / 4) < bound else 0)
-                   + (c["scanned"] if 2 ** ((c["size"] + 1) / 4) > bound * 3 / 4 else 0) for c in classes)
+                   + (c["scans"] if 2 ** ((c["size"] + 1) / 4) > bound * 3 / 4 else 0) for c in classes)
 
     return min((b for b in bounds if b >= _SMALLEST_WITH_PAIRS), key=cost)
 
@@ -205,13 +224,16 @@ def _compare(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
                     (100 * F.col("both") >= 75 * (F.col("sizes") - F.col("both"))).alias("linked")))
 
 
-def _open_pairs(lists: DataFrame, stars: DataFrame) -> DataFrame:
-    """Pairs within a list that may be similar although one of them isn't similar to the hub."""
-    placed = lists.join(stars.select(F.col("a").alias("hub"), F.col("b").alias("set_id"), "distance", "linked"),
-                        ["hub", "set_id"])
+def _open_pairs(lists: DataFrame, stars: DataFrame, parts: DataFrame) -> DataFrame:
+    """Pairs within a list that may be similar although one of them isn't similar to the hub, and
+    that lie in different ``parts`` so far."""
+    placed = (lists.join(stars.select(F.col("a").alias("hub"), F.col("b").alias("set_id"), "distance", "linked"),
+                         ["hub", "set_id"])
+              .join(parts.withColumnRenamed("node", "set_id"), "set_id", "left")
+              .withColumn("component", F.coalesce("component", "set_id")))
     far, near = placed.where(~F.col("linked")).alias("x"), placed.alias("y")
     return (far.join(near, [
-        F.col("x.key") == F.col("y.key"), F.col("x.set_id") != F.col("y.set_id"),
+        F.col("x.key") == F.col("y.key"), F.col("x.component") != F.col("y.component"),
         F.col("y.linked") | (F.col("x.set_id") < F.col("y.set_id")),
         F.abs(F.col("x.distance") - F.col("y.distance")) <= 0.2500001,
         F.least("x.n", "y.n") * 4 >= F.greatest("x.n", "y.n") * 3])

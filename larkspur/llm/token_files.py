@@ -28,7 +28,7 @@ _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _WORD = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 _INNER = re.compile(f"[{_SPACE}]+[^{_SPACE}]").match
 # Words remembered per Python worker: bounds its memory to a few hundred MB.
-_REMEMBERED = 500_000
+_REMEMBERED = 1_000_000
 _JOINED = 256
 
 
@@ -50,16 +50,14 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        split = [_WORD.findall(text) for text in texts]
-        fresh = [w for w in set().union(*split) if w not in self.known]
-        if len(self.known) + len(fresh) > _REMEMBERED:
+        if len(self.known) > _REMEMBERED:
             self.known.clear()
-            fresh = list(set().union(*split))
-        self._learn(fresh)
+        split = [_WORD.findall(text) for text in texts]
+        self._learn(set().union(*split).difference(self.known))
         ids = self.known.__getitem__
         return [b"".join(map(ids, words)) for words in split]
 
-    def _learn(self, words: list[str]) -> None:
+    def _learn(self, words: set[str]) -> None:
         """Words that begin with white space are encoded many at once; token lengths in bytes tell
         where each one's ids end."""
         inner, outer = [], []
@@ -68,7 +66,7 @@ class WordEncoder:
         groups = [inner[i:i + _JOINED] for i in range(0, len(inner), _JOINED)]
         for group, found in zip(groups, self._batch(["".join(g) for g in groups])):
             ids = np.array(found.ids, "<u4")
-            ends = np.cumsum([len(w.encode()) for w in group])
+            ends = np.cumsum([len(w) if w.isascii() else len(w.encode()) for w in group])
             cuts = np.searchsorted(np.cumsum(self.token_bytes[ids]), ends) + 1
             packed = ids.tobytes()
             begin = 0

@@ -22,7 +22,9 @@ class WaveletMatrix(NamedTuple):
     @classmethod
     def build(cls, values: np.ndarray) -> WaveletMatrix:
         """From unsigned values; as many planes as the largest needs."""
-        width = max(1, int(values.max(initial=0)).bit_length())
+        largest = values.max(initial=0)
+        width = max(1, int(largest).bit_length())
+        values = values.astype(np.min_scalar_type(largest))
         zeros, planes, ranks = [], [], []
         for shift in reversed(range(width)):
             ones = (values >> shift) & 1 == 1
@@ -97,11 +99,11 @@ class WaveletMatrix(NamedTuple):
 
     def values(self) -> np.ndarray:
         """The whole sequence, by undoing the sorts from the last plane up."""
-        out = np.zeros(self.length, "<u4")
+        out = np.zeros(self.length, np.min_scalar_type((1 << len(self.zeros)) - 1))
         for shift, (zeros, packed) in enumerate(zip(reversed(self.zeros), reversed(self.planes))):
             ones = np.unpackbits(packed, count=self.length).view(bool)
             above = np.empty_like(out)
             above[~ones] = out[:zeros]
-            above[ones] = out[zeros:] | np.uint32(1 << shift)
+            above[ones] = out[zeros:] | out.dtype.type(1 << shift)
             out = above
-        return out
+        return out.astype("<u4")
