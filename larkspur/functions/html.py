@@ -28,7 +28,8 @@ _NON_ELEMENT_TEXT = (
 )
 
 # One <meta ...> start tag; group 1 holds its attribute text.  Quoted values may hold '>'.
-_META_TAG = r"""(?i)<meta(?=[\s/>])((?:[^>"']|"[^"]*"|'[^']*')*)>"""
+# Possessive repeats keep the matcher's stack flat on tags of any length.
+_META_TAG = r"""(?i)<meta(?=[\s/>])((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>"""
 
 # One attribute: group 1 the name, group 2 the raw (possibly quoted) value.
 _ATTRIBUTE = r"""([^\s"'>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]*))?"""

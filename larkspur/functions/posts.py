@@ -54,7 +54,8 @@ def is_music_link(url: Column, host: str = MUSIC_HOST) -> Column:
 
 def url_host(url: Column) -> Column:
     """Lower-cased host of an absolute URL, NULL when the text does not parse as one."""
-    return F.lower(F.try_parse_url(url, F.lit("HOST")))
+    absolute = url.rlike(r"^[A-Za-z][A-Za-z0-9+.\-]*:")
+    return F.when(absolute, F.lower(F.try_parse_url(url, F.lit("HOST"))))
 
 
 def item_link(url: Column) -> Column:

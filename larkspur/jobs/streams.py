@@ -21,7 +21,7 @@ from larkspur.session import new_work_dir, sized_session, trigger_bytes
 from larkspur.sources.files import read_csv_sink
 from larkspur.sources.tables import path_exists, read_table, stream_table, table_bytes
 from larkspur.streaming import jobs as stream_jobs
-from larkspur.streaming.runner import drain, operator_state
+from larkspur.streaming.runner import drain
 
 
 def _messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,17 +123,24 @@ def _route(spark: SparkSession, folder: str) -> str:
     return work
 
 
+def _read_route(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What the router wrote to one folder; nothing when no link went there."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return read_csv_sink(spark, path, schema)
+
+
 def link_classification_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Classify links into per-category CSV folders and return what was written."""
     work = _route(spark, folder)
-    written = read_csv_sink(spark, f"{work}/classified", CLASSIFIED_SCHEMA)
+    written = _read_route(spark, f"{work}/classified", CLASSIFIED_SCHEMA)
     return written.select("msg_id", "category", *links.LINK_RECORD[1:])
 
 
 def unclassified_links(spark: SparkSession, folder: str) -> DataFrame:
     """The dump of links without a category, with the reason, as written by the router."""
     work = _route(spark, folder)
-    written = read_csv_sink(spark, f"{work}/unclassified", UNCLASSIFIED_SCHEMA)
+    written = _read_route(spark, f"{work}/unclassified", UNCLASSIFIED_SCHEMA)
     return written.select("msg_id", "url", "user", "type", "reason")
 
 
@@ -148,60 +155,28 @@ def link_category_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(stream_jobs.CATEGORY_COUNTS_SCHEMA).parquet(f"{work}/counts")
 
 
-def _value_fields(state: DataFrame) -> list[str]:
-    return state.schema["value"].dataType.fieldNames()
-
-
-def _open_hours(spark: SparkSession, checkpoint: str) -> DataFrame | None:
-    """Hours not yet emitted when the log ends, finalised from the operators' state."""
-    parts = []
-    per_user = operator_state(spark, checkpoint, {"window", "user_id"})
-    if per_user is not None:
-        cnt = _value_fields(per_user)[0]
-        parts.append(per_user.groupBy(F.col("key.window").alias("window")).agg(
-            F.sum(F.col("value")[cnt]).alias("n_posts"),
-            F.count(F.col("key.user_id")).alias("n_users")))
-    per_hour = operator_state(spark, checkpoint, {"window"})
-    if per_hour is not None:
-        total, users = _value_fields(per_hour)[:2]
-        parts.append(per_hour.select(F.col("key.window").alias("window"),
-                                     F.col("value")[total].alias("n_posts"),
-                                     F.col("value")[users].alias("n_users")))
-    if not parts:
-        return None
-    merged = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    return (merged.groupBy("window").agg(F.sum("n_posts").alias("n_posts"),
-                                          F.sum("n_users").alias("n_users"))
-            .select(F.col("window.start").alias("window_start"),
-                    F.col("window.end").alias("window_end"),
-                    F.col("n_posts").cast("bigint"), F.col("n_users").cast("bigint")))
-
-
 def hourly_music_link_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Posts and distinct users per posting hour: the hours the stream emitted as final,
-    plus, once the whole log is read, the hours still open in its state."""
+    """Posts and distinct users per posting hour, for the whole log."""
     session = _stream_session(spark, folder)
     work = new_work_dir(spark, "hourly_music_link_counts")
-    drain(stream_jobs.hourly_link_counts(_messages(session, folder), f"{work}/hours",
-                                         f"{work}/checkpoint"))
-    emitted = spark.read.parquet(f"{work}/hours")
-    pending = _open_hours(spark, f"{work}/checkpoint")
-    return emitted if pending is None else emitted.unionByName(pending)
+    drain(stream_jobs.count_by_hour(_messages(session, folder), "user_id", work, f"{work}/checkpoint"))
+    if not path_exists(spark, f"{work}/hours"):
+        return spark.createDataFrame([], "window_start TIMESTAMP, window_end TIMESTAMP, n_posts BIGINT, n_users BIGINT")
+    return (stream_jobs.hour_counts(spark, work, "user_id").groupBy("window_start")
+            .agg(F.sum("n_posts").alias("n_posts"), F.count("user_id").alias("n_users"))
+            .select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
+                    "n_posts", "n_users"))
 
 
 def trending_items_hourly(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """For every posting hour, the ``k`` item links with the most posts."""
     session = _stream_session(spark, folder)
     work = new_work_dir(spark, "trending_items_hourly")
-    drain(stream_jobs.hourly_item_counts(_messages(session, folder), f"{work}/counts",
-                                         f"{work}/checkpoint"))
-    counts = spark.read.parquet(f"{work}/counts")
-    state = operator_state(spark, f"{work}/checkpoint", {"window", "link"})
-    if state is not None:
-        cnt = _value_fields(state)[0]
-        counts = counts.unionByName(state.select(
-            F.col("key.window.start").alias("window_start"), F.col("key.link").alias("link"),
-            F.col("value")[cnt].alias("n_posts")))
+    drain(stream_jobs.count_by_hour(_messages(session, folder), "link", work, f"{work}/checkpoint"))
+    if not path_exists(spark, f"{work}/hours"):
+        counts = spark.createDataFrame([], "window_start TIMESTAMP, link STRING, n_posts BIGINT")
+    else:
+        counts = stream_jobs.hour_counts(spark, work, "link")
     return posts.top_links_per_hour(counts, k)
 
 

@@ -23,10 +23,9 @@ from larkspur.plans.retail import INVOICE_COLUMNS
 INVOICE_SCHEMA = ("InvoiceNo STRING, StockCode STRING, Description STRING, Quantity INT, "
                   "InvoiceDate STRING, UnitPrice DOUBLE, CustomerID STRING, Country STRING")
 
-_FIELD = r'"(?:[^"]|"")*"|[^,"]*'
-_WELL_FORMED = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*$"
-# A comma outside quotes: an even number of quotes follows it up to the end of the line.
-_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Possessive repeats keep the matcher's stack flat on fields and lines of any length.
+_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^,"]*+'
+_WELL_FORMED = rf"^(?:,(?:{_FIELD}))++$"
 _INTEGER = r"^[+-]?[0-9]+$"
 _DECIMAL = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)$"
 
@@ -41,8 +40,9 @@ def _field_value(raw: Column) -> Column:
 def parse_invoice_lines(lines: DataFrame) -> DataFrame:
     """Every data line (not a header, not empty) with ``ok`` and its typed fields."""
     data = lines.where((F.col("line_no") != 1) & (F.col("line") != ""))
-    raw = F.split(F.col("line"), _SEPARATOR, -1)
-    staged = data.select("file_name", "line_no", F.col("line").rlike(_WELL_FORMED).alias("_shape"),
+    line = F.concat(F.lit(","), F.col("line"))  # so that every field follows a comma
+    raw = F.regexp_extract_all(line, F.lit(f",({_FIELD})"), F.lit(1))
+    staged = data.select("file_name", "line_no", line.rlike(_WELL_FORMED).alias("_shape"),
                          F.transform(raw, _field_value).alias("_f"))
     f = [F.get(F.col("_f"), i) for i in range(len(INVOICE_COLUMNS))]
     qty_ok = f[3].rlike(_INTEGER) & f[3].try_cast("int").isNotNull()

@@ -10,7 +10,7 @@ stop a stream.  ``interval=None`` processes what is available and stops.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -187,32 +187,46 @@ def _previous_totals(spark, totals_root: str, batch_id: int) -> DataFrame | None
     return spark.read.schema(CATEGORY_COUNTS_SCHEMA).parquet(version)
 
 
-def hourly_link_counts(messages: DataFrame, path: str, checkpoint: str,
-                       interval: str | None = None, host: str = MUSIC_HOST) -> StreamingQuery:
-    """Music-link posts and distinct users per posting hour.
-
-    Two chained stateful aggregations in append mode under a 12-hour event-time watermark:
-    per (hour, user), then per hour.  Each hour is emitted once, when the watermark passes
-    its end; state for older hours is dropped."""
-    timed = posts.music_posts_by_time(messages, host).withWatermark("created_ts", LATENESS)
-    per_user = (timed.groupBy(F.window("created_ts", "1 hour"), "user_id")
-                .agg(F.count(F.lit(1)).alias("cnt")))
-    per_hour = (per_user.groupBy("window")
-                .agg(F.sum("cnt").alias("n_posts"), F.count("user_id").alias("n_users"))
-                .select(F.col("window.start").alias("window_start"),
-                        F.col("window.end").alias("window_end"), "n_posts", "n_users"))
-    return _file_sink(per_hour, path, checkpoint, interval)
-
-
-def hourly_item_counts(messages: DataFrame, path: str, checkpoint: str,
-                       interval: str | None = None, host: str = MUSIC_HOST) -> StreamingQuery:
-    """Posts per (posting hour, item link) under a 12-hour watermark, emitted once per hour
-    when final; the per-hour ranking is applied when the table is read."""
-    timed = posts.music_posts_by_time(messages, host).withWatermark("created_ts", LATENESS)
-    counts = (timed.groupBy(F.window("created_ts", "1 hour"), "link")
-              .agg(F.count(F.lit(1)).alias("n_posts"))
-              .select(F.col("window.start").alias("window_start"), "link", "n_posts"))
-    return _file_sink(counts, path, checkpoint, interval)
+def count_by_hour(messages: DataFrame, key: str, path: str, checkpoint: str,
+                  interval: str | None = None, host: str = MUSIC_HOST) -> StreamingQuery:
+    """Music-link posts per posting hour and ``key`` (``user_id`` or ``link``), however late.
+
+    Every batch stores its own counts below ``counts/batch=<id>``.  An hour is emitted below
+    ``hours/batch=<id>`` once posts from 12 hours after its end have been seen, and again,
+    corrected, by each later batch that brings a post for it.  A replayed batch overwrites its
+    own folders.  :func:`hour_counts` reads the result."""
+    timed = posts.music_posts_by_time(messages, host).select(key, "created_ts")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        (batch.groupBy(F.window("created_ts", "1 hour")["start"].alias("window_start"), key)
+         .agg(F.count(F.lit(1)).alias("n_posts"), F.max("created_ts").alias("newest"))
+         .write.mode("overwrite").parquet(f"{path}/counts/batch={batch_id}"))
+        counts = spark.read.parquet(f"{path}/counts").where(F.col("batch") <= batch_id)
+        due = F.expr(f"INTERVAL 1 HOUR + INTERVAL {LATENESS}")
+        seen = counts.agg((F.max("newest") - due).alias("now"),
+                          (F.max(F.when(F.col("batch") < batch_id, F.col("newest"))) - due).alias("before"))
+        changed = (counts.groupBy("window_start").agg(F.max("batch").alias("last"))
+                   .join(F.broadcast(seen), F.col("window_start") <= F.col("now"))
+                   .where((F.col("last") == batch_id) | F.col("before").isNull()
+                          | (F.col("window_start") > F.col("before"))))
+        (counts.join(changed, "window_start", "left_semi").groupBy("window_start", key)
+         .agg(F.sum("n_posts").alias("n_posts"))
+         .write.mode("overwrite").parquet(f"{path}/hours/batch={batch_id}"))
+
+    writer = timed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return with_trigger(writer, interval).start()
+
+
+def hour_counts(spark: SparkSession, path: str, key: str) -> DataFrame:
+    """Posts per hour and ``key`` from :func:`count_by_hour`: each emitted hour as last corrected,
+    and, for a log that has ended, the hours that were still open."""
+    emitted = spark.read.parquet(f"{path}/hours")
+    last = emitted.groupBy("window_start").agg(F.max("batch").alias("batch"))
+    final = emitted.join(last, ["window_start", "batch"]).select("window_start", key, "n_posts")
+    open_hours = (spark.read.parquet(f"{path}/counts").join(last, "window_start", "left_anti")
+                  .groupBy("window_start", key).agg(F.sum("n_posts").alias("n_posts")))
+    return final.unionByName(open_hours)
 
 
 def first_deliveries(messages: DataFrame, path: str, checkpoint: str,

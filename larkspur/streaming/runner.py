@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 log = logging.getLogger("larkspur.streaming")
@@ -29,19 +28,3 @@ def drain(query: StreamingQuery) -> StreamingQuery:
         if metrics:
             log.info("batch %s metrics %s", progress.get("batchId"), metrics)
     return query
-
-
-def operator_state(spark: SparkSession, checkpoint: str, key_fields: set[str],
-                   max_operators: int = 8) -> DataFrame | None:
-    """State rows (``key``, ``value``) of the stateful operator whose key has exactly
-    ``key_fields``, read with Spark's state data source from the last committed batch."""
-    for operator in range(max_operators):
-        try:
-            state = (spark.read.format("statestore").option("operatorId", operator)
-                     .load(checkpoint))
-            names = set(state.schema["key"].dataType.fieldNames())
-        except Exception:
-            break
-        if names == key_fields:
-            return state
-    return None

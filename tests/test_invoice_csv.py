@@ -7,6 +7,7 @@ import re
 import duckdb
 import pytest
 
+from larkspur.plans.invoice_csv import parse_invoice_lines
 from larkspur.jobs.retail import invoice_csv_ingest
 from larkspur.plans import invoice_csv
 
@@ -123,3 +124,15 @@ def test_file_quality_counts(spark, data_dir, scale):
     got = {r["file_name"]: list(r)[1:] for r in
            invoice_csv.file_quality(spark.read.parquet(f"{folder}/invoice_csv.parquet")).collect()}
     assert got == expected
+
+
+def test_long_fields_and_lines_parse(spark):
+    long = "x" * 100_000
+    lines = [f'1,a,"{long}",2,d,1.5,c,UK', '1,a,"' + '""' * 50_000 + '",2,d,1.5,c,UK', "," * 100_000,
+             ',a,b,2,d,1.5,c,']
+    df = spark.createDataFrame([("f", i + 2, line) for i, line in enumerate(lines)],
+                               "file_name string, line_no bigint, line string")
+    got = {r["line_no"]: r for r in parse_invoice_lines(df).collect()}
+    assert [got[i]["ok"] for i in (2, 3, 4, 5)] == [True, True, False, True]
+    assert got[2]["Description"] == long and got[3]["Description"] == '"' * 50_000
+    assert got[5]["InvoiceNo"] is None and got[5]["Country"] is None

@@ -7,7 +7,9 @@ from html.parser import HTMLParser
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
+from larkspur.functions.html import meta_property, meta_tags
 from larkspur.jobs import links as link_jobs
 from larkspur.plans import pages, pages_sql
 from tests.helpers import assert_matches_sql, norm
@@ -139,3 +141,9 @@ def test_bucketed_store_upsert_is_incremental_and_idempotent(spark, sf001, scrat
     link_jobs.upsert_page_store(spark, path, log.where(log.fetched_at >= cut), buckets=8)
     again = link_jobs.upsert_page_store(spark, path, log.where(log.fetched_at >= cut), buckets=8)
     assert sorted(map(tuple, again.select(*pages.STORE_COLUMNS).collect()), key=str) == whole
+
+
+def test_long_meta_tag_is_read(spark):
+    page = f'<meta data-x={"y" * 100_000} property="og:title" content="T">'
+    df = spark.createDataFrame([(page,)], "html string")
+    assert df.select(meta_property(meta_tags(F.col("html")), "og:title")).first()[0] == "T"

@@ -4,6 +4,7 @@ jobs equal their reference SQL once the log is drained."""
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -168,3 +169,16 @@ def test_misra_gries_bound_on_skewed_items(spark):
     for item, true in exact.items():
         est = counters.get(item, 0)
         assert true - len(items) / (capacity + 1) <= est <= true
+
+
+@pytest.mark.parametrize("reverse", [False, True])
+def test_hourly_counts_keep_late_posts_of_any_batch(spark, sf001, scratch, reverse):
+    parts = split_log(spark, sf001, scratch)
+    schema = spark.read.parquet(parts[0]).schema
+    for part in reversed(parts) if reverse else parts:
+        copy_into(spark, part, f"{scratch}/inbox")
+        source = spark.readStream.schema(schema).parquet(f"{scratch}/inbox")
+        drain(stream_jobs.count_by_hour(source, "user_id", f"{scratch}/out", f"{scratch}/ck"))
+    whole = (posts.music_posts_by_time(read_table(spark, sf001, "post_messages"))
+             .groupBy(F.date_trunc("hour", "created_ts").alias("window_start"), "user_id").agg(F.count("*")))
+    assert Counter(rows(stream_jobs.hour_counts(spark, f"{scratch}/out", "user_id"))) == Counter(rows(whole))
