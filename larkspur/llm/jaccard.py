@@ -11,9 +11,10 @@ Two documents link when their sets of five-word shingles have a Jaccard similari
   equal pairs; large sets, for which that costs too much, meet in the lists of sets per shingle.
   The boundary is where the estimated cost of both together is least.
 * In each list, every set is compared with one hub, the set with the smallest share of shingles of
-  its own: where many texts are edited copies of one, that is the original.  Only sets that aren't similar to their hub are
-  compared with other members, and only with those that no links connect them to yet and that are
-  about as far from the hub: the Jaccard distance obeys the triangle inequality.
+  its own: where many texts are edited copies of one, that is the original.  A set that isn't
+  similar to its hub shares too little of the hub to be similar to another member for that alone.
+  So it meets only members that have some of the same shingles besides the hub's, and those few
+  that are enough smaller than the hub.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -91,10 +92,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         shingles = F.broadcast(shingles)
 
     stars = materialise(spark, _compare(lists.where("set_id != hub").select(
-        F.col("hub").alias("a"), F.col("set_id").alias("b")).distinct(), shingles), "hub-distances")
+        F.col("hub").alias("a"), F.col("set_id").alias("b")).distinct(), shingles, extra=True), "hub-overlaps")
     links = stars.where("linked").select("a", "b")
-    open_pairs = _open_pairs(lists, stars, connected_components(links))
-    rest = materialise(spark, _compare(open_pairs, shingles), "other-distances")
+    open_pairs = _open_pairs(stars, connected_components(links))
+    rest = materialise(spark, _compare(open_pairs, shingles), "other-overlaps")
     parts = connected_components(links.union(rest.where("linked").select("a", "b")))
 
     labelled = (rows.join(parts.withColumnRenamed("node", "set_id"), "set_id", "left")
@@ -213,28 +214,44 @@ def _read_sets(texts: DataFrame, members: DataFrame) -> DataFrame:
     return found.mapInArrow(read, "set_id bigint, shingles array<bigint>").dropDuplicates(["set_id"])
 
 
-def _compare(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
-    """``a``, ``b``, their Jaccard ``distance``, and ``linked`` by the exact rule on whole numbers."""
+def _compare(pairs: DataFrame, shingles: DataFrame, extra: bool = False) -> DataFrame:
+    """``a``, ``b``, their sizes, how many shingles are in ``both``, and ``linked`` by the exact rule on
+    whole numbers.  With ``extra``, also the first shingles of ``b`` that ``a`` lacks: two sets that are
+    similar, but not by their shares of ``a`` alone, have one of these in common."""
     left = shingles.select(F.col("set_id").alias("a"), F.col("shingles").alias("of_a"))
     right = shingles.select(F.col("set_id").alias("b"), F.col("shingles").alias("of_b"))
-    both = F.size(F.array_intersect("of_a", "of_b"))
+    first = F.slice(F.sort_array(F.array_except("of_b", "of_a")), F.lit(1), F.floor(F.size("of_b") / 4).cast("int") + 1)
     return (pairs.join(right, "b").join(left, "a")
-            .select("a", "b", both.alias("both"), (F.size("of_a") + F.size("of_b")).alias("sizes"))
-            .select("a", "b", (1 - F.col("both") / (F.col("sizes") - F.col("both"))).alias("distance"),
-                    (100 * F.col("both") >= 75 * (F.col("sizes") - F.col("both"))).alias("linked")))
+            .select("a", "b", F.size("of_a").alias("n_a"), F.size("of_b").alias("n_b"),
+                    F.size(F.array_intersect("of_a", "of_b")).alias("both"),
+                    *([first.alias("extra")] if extra else []))
+            .withColumn("linked", 7 * F.col("both") >= 3 * (F.col("n_a") + F.col("n_b"))))
 
 
-def _open_pairs(lists: DataFrame, stars: DataFrame, parts: DataFrame) -> DataFrame:
-    """Pairs within a list that may be similar although one of them isn't similar to the hub, and
-    that lie in different ``parts`` so far."""
-    placed = (lists.join(stars.select(F.col("a").alias("hub"), F.col("b").alias("set_id"), "distance", "linked"),
-                         ["hub", "set_id"])
+def _open_pairs(stars: DataFrame, parts: DataFrame) -> DataFrame:
+    """Pairs with the same hub that may be similar although one of them isn't similar to the hub, and
+    that lie in different ``parts`` so far.
+
+    Sets x and y are similar if 7 * |x & y| >= 3 * (|x| + |y|).  Where x and y share nothing besides
+    the hub's shingles, |x & y| is at most the smaller of their overlaps with the hub.  As x isn't
+    similar to the hub, that suffices only for a y smaller than the hub."""
+    placed = (stars.select(F.col("a").alias("hub"), F.col("b").alias("set_id"), F.col("n_b").alias("n"),
+                           "both", "extra", "linked")
               .join(parts.withColumnRenamed("node", "set_id"), "set_id", "left")
               .withColumn("component", F.coalesce("component", "set_id")))
-    far, near = placed.where(~F.col("linked")).alias("x"), placed.alias("y")
-    return (far.join(near, [
-        F.col("x.key") == F.col("y.key"), F.col("x.component") != F.col("y.component"),
-        F.col("y.linked") | (F.col("x.set_id") < F.col("y.set_id")),
-        F.abs(F.col("x.distance") - F.col("y.distance")) <= 0.2500001,
-        F.least("x.n", "y.n") * 4 >= F.greatest("x.n", "y.n") * 3])
-        .select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct())
+    least, most = F.ceil(F.col("n") * 3 / 4), F.floor((7 * F.col("both") - 3 * F.col("n")) / 3)
+    by_size = (placed.where(~F.col("linked") & (least <= most)).drop("extra")
+               .withColumn("key", F.explode(F.sequence(least, most))))
+    by_extra = placed.withColumn("key", F.explode("extra")).drop("extra")
+
+    def meet(far: DataFrame, others: DataFrame, *rules: Column) -> DataFrame:
+        return far.alias("x").join(others.alias("y"), [
+            F.col("x.hub") == F.col("y.hub"), F.col("x.key") == F.col("y.key"),
+            F.col("x.component") != F.col("y.component"),
+            F.col("y.linked") | (F.col("x.set_id") < F.col("y.set_id")),
+            F.least("x.n", "y.n") * 4 >= F.greatest("x.n", "y.n") * 3, *rules]
+        ).select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b"))
+
+    enough = 7 * F.col("y.both") >= 3 * (F.col("x.n") + F.col("y.n"))
+    sized = placed.drop("extra").withColumn("key", F.col("n").cast("bigint"))
+    return meet(by_size, sized, enough).union(meet(by_extra.where(~F.col("linked")), by_extra)).distinct()
