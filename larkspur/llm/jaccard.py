@@ -87,8 +87,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         F.first("n").alias("n"), F.min(F.struct("doc_id", "text_key")).alias("sample")), "shingle-sets")
     members = materialise(spark, _sharing_sets(texts, sets).select("set_id", "sample.*"), "sharing-sets")
     shingles = materialise(spark, _read_sets(texts, members), "shingles")
-    lists = materialise(spark, _candidate_lists(_rare_shingles(shingles)), "shingle-lists")
-    if (shingles.agg(F.sum(F.size("shingles"))).first()[0] or 0) * 8 <= _BROADCAST_BYTES:
+    sets = materialise(spark, _rare_shingles(shingles), "rare-shingles")
+    lists = materialise(spark, _candidate_lists(sets), "shingle-lists")
+    # A shingle that no other set has is in no intersection, so comparisons do without it.
+    shingles = sets.select("set_id", "n", F.col("rare")["shingle"].alias("shingles"))
+    if (sets.agg(F.sum(F.size("rare"))).first()[0] or 0) * 8 <= _BROADCAST_BYTES:
         shingles = F.broadcast(shingles)
 
     stars = materialise(spark, _compare(lists.where("set_id != hub").select(
@@ -156,17 +159,17 @@ def _held_by_several(postings: DataFrame) -> DataFrame:
 
 def _rare_shingles(shingles: DataFrame) -> DataFrame:
     """Per set that can be similar to another: its size ``n``, the shingles ``rare`` that other sets
-    have too, rarest first, and ``spare``, how many of them a similar set may lack."""
+    have too, rarest first, ``spare``, how many of them a similar set may lack, and its ``own`` share
+    of shingles that no other set has."""
     shared = (_held_by_several(shingles.select("set_id", F.explode("shingles").alias("shingle")))
               .groupBy("set_id").agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("rare")))
     return (shared.join(shingles.select("set_id", F.size("shingles").alias("n")), "set_id")
-            .withColumn("spare", (F.size("rare") - F.ceil(F.col("n") * 3 / 4)).cast("int")).where("spare >= 0"))
+            .withColumn("spare", (F.size("rare") - F.ceil(F.col("n") * 3 / 4)).cast("int")).where("spare >= 0")
+            .withColumn("own", 1 - F.size("rare") / F.col("n")))
 
 
 def _candidate_lists(sets: DataFrame) -> DataFrame:
     """Lists of sets that may be similar, as rows ``key``, ``set_id``, ``n`` and the list's ``hub``."""
-    own = 1 - F.size("rare") / F.col("n")
-    sets = materialise(sets.sparkSession, sets.withColumn("own", own), "rare-shingles")
     large = _large_from(sets)
     singles = (sets.where((F.col("n") < _SMALLEST_WITH_PAIRS * 4 / 3) | (F.col("n") >= large * 3 / 4))
                .select("set_id", "n", "own", F.explode(F.slice("rare", F.lit(1), F.col("spare") + 1)["shingle"]).alias("key")))
@@ -218,12 +221,12 @@ def _compare(pairs: DataFrame, shingles: DataFrame, extra: bool = False) -> Data
     """``a``, ``b``, their sizes, how many shingles are in ``both``, and ``linked`` by the exact rule on
     whole numbers.  With ``extra``, also the first shingles of ``b`` that ``a`` lacks: two sets that are
     similar, but not by their shares of ``a`` alone, have one of these in common."""
-    left = shingles.select(F.col("set_id").alias("a"), F.col("shingles").alias("of_a"))
-    right = shingles.select(F.col("set_id").alias("b"), F.col("shingles").alias("of_b"))
-    first = F.slice(F.sort_array(F.array_except("of_b", "of_a")), F.lit(1), F.floor(F.size("of_b") / 4).cast("int") + 1)
+    left = shingles.select(F.col("set_id").alias("a"), F.col("n").alias("n_a"), F.col("shingles").alias("of_a"))
+    right = shingles.select(F.col("set_id").alias("b"), F.col("n").alias("n_b"), F.col("shingles").alias("of_b"))
+    spare = (F.size("of_b") - F.ceil(F.col("n_b") * 3 / 4)).cast("int")
+    first = F.slice(F.sort_array(F.array_except("of_b", "of_a")), F.lit(1), spare + 1)
     return (pairs.join(right, "b").join(left, "a")
-            .select("a", "b", F.size("of_a").alias("n_a"), F.size("of_b").alias("n_b"),
-                    F.size(F.array_intersect("of_a", "of_b")).alias("both"),
+            .select("a", "b", "n_a", "n_b", F.size(F.array_intersect("of_a", "of_b")).alias("both"),
                     *([first.alias("extra")] if extra else []))
             .withColumn("linked", 7 * F.col("both") >= 3 * (F.col("n_a") + F.col("n_b"))))
 

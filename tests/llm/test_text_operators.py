@@ -123,22 +123,48 @@ def test_chat_turns_read_back(spark):
     assert row["formatted"].count(chat.ROLE) == 3 and row["t"] == "b<|end|>b<|end|><\\|role|> [INST]"
 
 
-def test_near_duplicates_equal_all_pairs(docs, texts, empty):
+def all_pairs(texts: list[str | None]) -> tuple[list[int], list[int]]:
+    """Set sizes and components of near duplicates, found by comparing every text with every other."""
     sets = []
     for text in texts:
         words = WORD.findall((text or "").lower())
         sets.append({tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set())
     part = list(range(len(texts)))
     for a, b in combinations(range(len(texts)), 2):
-        if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+        if part[a] != part[b] and sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
             low, high = sorted((part[a], part[b]))
             part = [low if p == high else p for p in part]
+    return [len(s) for s in sets], part
+
+
+def check_near_duplicates(docs, texts):
     rows = {r["doc_id"]: r for r in jaccard.near_duplicates(docs).collect()}
+    sizes, part = all_pairs(texts)
     assert [rows[i]["component_id"] for i in range(len(texts))] == part
-    assert [rows[i]["n_shingles"] for i in range(len(texts))] == [len(s) for s in sets]
+    assert [rows[i]["n_shingles"] for i in range(len(texts))] == sizes
+
+
+def test_near_duplicates_equal_all_pairs(docs, texts, empty):
+    check_near_duplicates(docs, texts)
     assert jaccard.near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_in_a_family_of_edited_copies(spark):
+    """Copies of one text around the threshold, copies of copies, and shortened ones: some link only
+    with each other, some with nothing."""
+    rng = np.random.default_rng(5)
+    family = [prose(9, 70).split()]
+    for i in range(260):
+        words = list(family[0] if i < 120 else family[rng.integers(len(family))])
+        for _ in range(rng.integers(1, 5)):
+            words[rng.integers(len(words))] = f"edit{rng.integers(3)}"
+        family.append(words[rng.integers(6):len(words) - rng.integers(6)] if i % 3 == 0 else words)
+    texts = [" ".join(words) for words in family]
+    _, part = all_pairs(texts)
+    assert 10 < len(set(part)) < 250 and any(part.count(p) > 1 for p in set(part) - {0})
+    check_near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), texts)
+
+
 def test_quality_rules(spark, texts):
     rows = [(i, prose(100 + i, 80 + i), "en", None) for i in range(60)] + [
         (900, " ".join(w + "###" for w in prose(7, 90).split()), "en", None), (901, prose(8, 12) + " " + prose(8, 12), "en", None),
