@@ -7,6 +7,7 @@ a URL's *page* is its latest successful fetch (status 200 with HTML).  URLs matc
 from __future__ import annotations
 
 import datetime as _dt
+import http.client
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
@@ -120,15 +121,18 @@ def pending_fetches(messages: DataFrame, fetched: DataFrame, host: str = MUSIC_H
 
 def http_fetcher(timeout: float = 10.0) -> Callable[[str], tuple[int | None, str | None]]:
     """Fetch a URL with a time-out; returns ``(status, html)``, ``(None, None)`` when the
-    request times out or cannot connect, and HTML only for status 200."""
+    request times out or cannot connect or the URL isn't a valid web address, and HTML only
+    for status 200."""
     def fetch(url: str) -> tuple[int | None, str | None]:
+        if not url.lower().startswith(("http://", "https://")):
+            return None, None
         try:
             with urllib.request.urlopen(url, timeout=timeout) as resp:
                 body = resp.read().decode("utf-8", errors="replace")
                 return resp.status, body if resp.status == 200 else None
         except urllib.error.HTTPError as err:
             return err.code, None
-        except (urllib.error.URLError, TimeoutError, OSError, ValueError):
+        except (http.client.HTTPException, OSError, ValueError):
             return None, None
     return fetch
 

@@ -81,6 +81,11 @@ def fetches(spark, rows):
     return spark.createDataFrame(rows, FETCH)
 
 
+@pytest.mark.parametrize("url", ["http://localhost/a b", "file:///etc/hostname", "no address", ""])
+def test_addresses_that_cannot_be_fetched_count_as_failed(url):
+    assert pages.http_fetcher(timeout=1)(url) == (None, None)
+
+
 def test_later_failure_never_replaces_success(spark):
     t = [dt.datetime(2022, 3, d) for d in range(1, 5)]
     log = fetches(spark, [("a", t[0], 200, "<p>1</p>"), ("a", t[1], 503, None),
