@@ -12,27 +12,32 @@ pandas UDF, which only sees the short extracted strings, never the page.
 from __future__ import annotations
 
 import html as _html
+import re
+from html.entities import html5
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-# Text that the HTML tokenizer never turns into elements: comments (also unterminated),
-# other markup declarations and processing instructions, and the contents of raw-text and
-# escapable raw-text elements.
-_NON_ELEMENT_TEXT = (
-    r"(?is)<!--.*?(?:-->|$)"
-    r"|<![^>]*>|<\?[^>]*>"
-    r"|<(script|style|title|textarea|xmp|iframe|noembed|noframes)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|$)"
-)
+# The attributes of a tag, up to its '>': quoted values may hold '>', and a quote starts a value
+# only after '='.  Possessive repeats keep the matcher's stack flat on tags of any length.
+_VALUE = r"""(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+)"""
+_ATTRIBUTES = rf"(?:[\s/]++|[^\s/>][^\s/>=]*+(?:\s*+=\s*+{_VALUE}?+)?+)*+"
 
-# One <meta ...> start tag; group 1 holds its attribute text.  Quoted values may hold '>'.
-# Possessive repeats keep the matcher's stack flat on tags of any length.
-_META_TAG = r"""(?i)<meta(?=[\s/>])((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>"""
+# One step of the tokenizer: a comment, another declaration, a raw-text element with its content,
+# a <meta> tag (group 2 holds its attributes) or any other tag.  Whole tags are consumed, so text
+# inside an attribute, a comment or a script is never taken for a tag.
+_TOKEN = (
+    r"(?is)<!--(?:-?>|.*?(?:--!?>|\z))"
+    r"|<[!?][^>]*+>|</[^a-z>][^>]*+>"
+    rf"|<(script|style|title|textarea|xmp|iframe|noembed|noframes)(?=[\s/>]){_ATTRIBUTES}>"
+    r".*?(?:</\1(?=[\s/>])|\z)"
+    rf"|<meta(?=[\s/>])({_ATTRIBUTES})>"
+    rf"|</?[a-z][^\s/>]*+{_ATTRIBUTES}(?:>|\z)")
 
 # One attribute: group 1 the name, group 2 the raw (possibly quoted) value.
-_ATTRIBUTE = r"""([^\s"'>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]*))?"""
+_ATTRIBUTE = rf"([^\s/>][^\s/>=]*+)(?:\s*+=\s*+({_VALUE})?+)?+"
 
 
 def _attribute(tag: Column, name: str) -> Column:
@@ -48,17 +53,33 @@ def _attribute(tag: Column, name: str) -> Column:
 
 def meta_tags(html: Column) -> Column:
     """Array of ``struct(property, content)`` for every meta element, in document order."""
-    cleaned = F.regexp_replace(html, _NON_ELEMENT_TEXT, " ")
-    tags = F.regexp_extract_all(cleaned, F.lit(_META_TAG), F.lit(1))
+    tokens = F.regexp_extract_all(html, F.lit(_TOKEN), F.lit(2))
+    tags = F.filter(tokens, lambda attributes: attributes != "")
     return F.transform(tags, lambda t: F.struct(
         F.lower(_attribute(t, "property")).alias("property"),
         F.coalesce(_attribute(t, "content"), F.lit("")).alias("content")))
 
 
+_REFERENCE = re.compile(r"&(?:#[0-9]+;?|#[xX][0-9A-Fa-f]+;?|[A-Za-z][A-Za-z0-9]*;?)")
+
+
+def decode_attribute(value: str) -> str:
+    """Decode character references as in an attribute value, where a name without its ``;`` is
+    ordinary text when a letter, a digit or ``=`` follows (``?a=1&copy=2``)."""
+    def decoded(match: re.Match) -> str:
+        text = match.group()
+        if text[1] != "#":
+            open_ended = not text.endswith(";") and value[match.end():match.end() + 1] == "="
+            if text[1:] not in html5 or open_ended:
+                return text
+        return _html.unescape(text)
+    return _REFERENCE.sub(decoded, value)
+
+
 @F.pandas_udf(StringType())
 def decode_references(values: pd.Series) -> pd.Series:
-    """Decode HTML character references (``&amp;``, ``&#39;``, ...) in short strings."""
-    return values.map(lambda v: _html.unescape(v) if isinstance(v, str) and "&" in v else v)
+    """:func:`decode_attribute` for every value that holds a ``&``."""
+    return values.map(lambda v: decode_attribute(v) if isinstance(v, str) and "&" in v else v)
 
 
 def meta_property(tags: Column, prop: str) -> Column:

@@ -27,6 +27,9 @@ TRACKED_TERMS = ("streamapi", "melodia")
 # A "word character" for mention tests: any Unicode letter or digit, or the underscore.
 WORD_CHAR = r"[\p{L}\p{N}_]"
 
+# Turn off what Spark's JSON reader accepts beyond the JSON standard.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def _quote(literal: str) -> str:
     """Quote text for a Java regular expression."""
@@ -77,11 +80,20 @@ def matched_terms(text: Column, urls: Column, terms: Iterable[str] = TRACKED_TER
 
 def created_at_ts(created_at: Column) -> Column:
     """Post time from ``EEE MMM dd HH:mm:ss +0000 yyyy`` as a UTC instant; NULL otherwise."""
-    shaped = created_at.rlike(r"^[A-Za-z]{3} [A-Za-z]{3} \d{2} \d{2}:\d{2}:\d{2} \+0000 \d{4}$")
+    shaped = created_at.rlike(r"^(?:Mon|Tue|Wed|Thu|Fri|Sat|Sun) [A-Za-z]{3} \d{2} \d{2}:\d{2}:\d{2} \+0000 \d{4}$")
     parsed = F.try_to_timestamp(F.substring(created_at, 5, 64), F.lit("MMM dd HH:mm:ss xx yyyy"))
     return F.when(shaped, parsed)
 
 
+def json_document(value: Column) -> Column:
+    """The payload as semi-structured data; NULL when it isn't exactly one JSON value or an
+    object in it repeats a key."""
+    element = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "ARRAY<STRING>", STRICT_JSON)
+    member = F.from_json(F.concat(F.lit('{"value":'), value, F.lit(',"closed":true}')),
+                         "closed BOOLEAN", STRICT_JSON)
+    return F.when((F.size(element) == 1) & member["closed"], F.try_parse_json(value))
+
+
 def parse_messages(messages: DataFrame, value_col: str = "value") -> DataFrame:
     """Append the parsed post fields to each message row.
 
@@ -92,25 +104,35 @@ def parse_messages(messages: DataFrame, value_col: str = "value") -> DataFrame:
     for an invalid payload.
     """
     value = F.col(value_col)
+    # Spark's parser stops at the end of the first JSON value and ignores what follows it.  As
+    # the only element of an array and as a member that another one follows, a payload parses
+    # only when nothing does.
+    members = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "ARRAY<MAP<STRING, STRING>>",
+                          STRICT_JSON)
+    post = F.from_json(F.concat(F.lit('{"post":'), value, F.lit(',"closed":true}')),
+                       f"post STRUCT<{POST_SCHEMA}>, closed BOOLEAN", STRICT_JSON)
     # Parse through a one-element generator: filters on the parsed fields cannot be pushed
     # below it, so each payload is parsed exactly once however many filters follow.
-    parsed = F.struct(F.json_object_keys(value).alias("_keys"),
-                      F.from_json(value, POST_SCHEMA).alias("_post"))
+    parsed = F.struct(members.alias("_members"), post.alias("_parsed"))
     staged = messages.select(*[F.col(c) for c in messages.columns],
                              F.inline(F.array(parsed)))
-    valid = F.col("_keys").isNotNull()
-    post = F.col("_post")
+    only = F.get("_members", 0)
+    valid = F.coalesce((F.size("_members") == 1) & only.isNotNull() & F.col("_parsed.closed"),
+                       F.lit(False))
+    post = F.col("_parsed.post")
     url_structs = post["entities"]["urls"]
 
+    def has_member(name: str) -> Column:
+        return F.coalesce(F.array_contains(F.map_keys(only), name), F.lit(False))
+
     def field(col: Column) -> Column:
         return F.when(valid, col)
 
     return staged.select(
         *[F.col(c) for c in messages.columns],
         valid.alias("is_valid"),
-        F.coalesce(F.array_contains("_keys", "text"), F.lit(False)).alias("has_text"),
-        F.coalesce(F.array_contains("_keys", "limit") | F.array_contains("_keys", "delete"),
-                   F.lit(False)).alias("is_notice"),
+        (valid & has_member("text")).alias("has_text"),
+        (valid & (has_member("limit") | has_member("delete"))).alias("is_notice"),
         field(post["id"]).alias("post_id"),
         field(post["text"]).alias("text"),
         field(post["lang"]).alias("lang"),

@@ -2,20 +2,29 @@
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larkspur.jobs.common import save_and_read, table_dir
+from larkspur.jobs.common import save_and_read, source_key, table_dir
 from larkspur.plans import links, pages
 from larkspur.session import new_work_dir
 from larkspur.sources.tables import path_exists, read_table
 
 
+def crawl_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``fetched_pages`` table and what :func:`page_fetcher` has fetched since."""
+    log = read_table(spark, folder, "fetched_pages")
+    path = _source_dir(spark, folder, "crawl_log")
+    if not path_exists(spark, path):
+        return log
+    return log.unionByName(spark.read.schema(f"{pages.FETCH_SCHEMA}, run STRING").parquet(path)
+                           .drop("run"))
+
+
 def _enriched(spark: SparkSession, folder: str) -> DataFrame:
-    fetched = read_table(spark, folder, "fetched_pages")
+    fetched = crawl_log(spark, folder)
     return links.enrich(read_table(spark, folder, "post_messages"), links.page_meta_table(fetched))
 
 
@@ -29,10 +38,8 @@ def link_field_values(spark: SparkSession, folder: str, field: str = "full_title
 
 
 def failed_link_lookups(spark: SparkSession, folder: str) -> DataFrame:
-    fetched = read_table(spark, folder, "fetched_pages")
-    enriched = links.enrich(read_table(spark, folder, "post_messages"),
-                            links.page_meta_table(fetched))
-    return links.failed_lookups(enriched, fetched)
+    return links.failed_lookups(read_table(spark, folder, "post_messages"),
+                                read_table(spark, folder, "fetched_pages"))
 
 
 def link_category_mart(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,9 +61,9 @@ def pending_page_fetches(spark: SparkSession, folder: str) -> DataFrame:
                                  read_table(spark, folder, "fetched_pages"))
 
 
-def _page_store_path(spark: SparkSession, folder: str) -> str:
-    source = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
-    return table_dir(spark, f"page_store_bucketed/{source}")
+def _source_dir(spark: SparkSession, folder: str, name: str) -> str:
+    """Location of a long-lived table that belongs to the tables in ``folder``."""
+    return table_dir(spark, f"{name}/{source_key(folder)}")
 
 
 def upsert_page_store(spark: SparkSession, path: str, fetches: DataFrame,
@@ -94,19 +101,17 @@ def page_cache_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_fetcher(spark: SparkSession, folder: str, fetcher=None,
                  max_concurrency: int = 16) -> DataFrame:
-    """Fetch every pending music link once, append the outcomes to the crawl log kept in the
-    shared work folder and merge the crawl log with them into the folder's long-lived page
-    store (the merge keeps the newest success, so repeating it changes nothing); returns the
-    appended rows."""
-    pending = pages.pending_fetches(read_table(spark, folder, "post_messages"),
-                                    read_table(spark, folder, "fetched_pages"))
-    fetched = pages.fetch_pages(pending, fetcher, max_concurrency)
-    log = table_dir(spark, "crawl_log")
-    run_dir = f"{log}/run={uuid.uuid4().hex[:12]}"
-    fetched.write.mode("overwrite").parquet(run_dir)
+    """Fetch every music link that neither the ``fetched_pages`` table nor an earlier run has a
+    page for, append the outcomes to the crawl log (:func:`crawl_log`, which link enrichment
+    reads) and merge them into the folder's long-lived page store; returns the appended rows."""
+    log = crawl_log(spark, folder)
+    pending = pages.pending_fetches(read_table(spark, folder, "post_messages"), log)
+    run_dir = f"{_source_dir(spark, folder, 'crawl_log')}/run={uuid.uuid4().hex[:12]}"
+    pages.fetch_pages(pending, fetcher, max_concurrency).write.parquet(run_dir)
     appended = spark.read.parquet(run_dir)
-    log = read_table(spark, folder, "fetched_pages").unionByName(appended)
-    upsert_page_store(spark, _page_store_path(spark, folder), log)
+    store = _source_dir(spark, folder, "page_store_bucketed")
+    upsert_page_store(spark, store, appended if path_exists(spark, store)
+                      else log.unionByName(appended))
     return appended
 
 

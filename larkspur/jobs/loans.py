@@ -80,6 +80,11 @@ def loan_bad_rate_by_vintage(spark: SparkSession, folder: str) -> DataFrame:
     return loans.bad_rate_by_vintage(_loans(spark, folder))
 
 
+def loan_loss_curves(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each issue year's lending had been charged off by each age of its loans."""
+    return loans.loss_curves(_loans(spark, folder))
+
+
 def approx_loan_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return loans.approx_amount_quantiles(_loans(spark, folder))
 
@@ -107,6 +112,9 @@ LOAN_REPORTS = {
     "bad_loans_by_employment": loans.bad_by_employment,
     "high_income_bad_by_ownership": loans.high_income_bad_by_ownership,
     "bad_loan_income_share": loans.bad_loan_income_share,
+    "loan_bad_rate_by_vintage": loans.bad_rate_by_vintage,
+    "approx_loan_amount_quantiles": loans.approx_amount_quantiles,
+    "loan_loss_curves": loans.loss_curves,
 }
 
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from larkspur.jobs.common import save_and_read, table_dir
 from larkspur.plans import invoice_csv, retail
@@ -85,6 +87,11 @@ def customer_purchase_summary(spark: SparkSession, folder: str) -> DataFrame:
     return retail.customer_purchase_summary(_invoice(spark, folder))
 
 
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of each month's new customers that buys again in every later month."""
+    return retail.customer_retention(_invoice(spark, folder))
+
+
 def approx_distinct_customers_by_country(spark: SparkSession, folder: str) -> DataFrame:
     return retail.approx_distinct_customers_by_country(_invoice(spark, folder))
 
@@ -95,12 +102,30 @@ def invoice_csv_ingest(spark: SparkSession, folder: str, jdbc_url: str | None =
     overwrite the warehouse ``invoice`` table with the typed rows and, when a database is
     configured (arguments, or ``spark.larkspur.jdbc.url`` / ``spark.larkspur.jdbc.table``),
     append the rows to its table.  Returns the warehouse table."""
+    return _load_invoices(spark, folder, "invoice", lambda rows: rows, jdbc_url, jdbc_table)
+
+
+def retail_mart_refresh(spark: SparkSession, folder: str, jdbc_url: str | None = None,
+                        jdbc_table: str | None = None) -> DataFrame:
+    """The whole retail job: load the invoice CSV lines like :func:`invoice_csv_ingest` with
+    cleaned descriptions, then overwrite and return the mart of the best seller's peak line and
+    the worst seller's trough line."""
+    def clean(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("Description", retail.clean_description(F.col("Description")))
+
+    loaded = _load_invoices(spark, folder, "invoice_cleaned", clean, jdbc_url, jdbc_table)
+    return save_and_read(spark, retail.stock_extremes(loaded, null_codes=True), "retail_mart")
+
+
+def _load_invoices(spark: SparkSession, folder: str, name: str,
+                   prepare: Callable[[DataFrame], DataFrame], jdbc_url: str | None,
+                   jdbc_table: str | None) -> DataFrame:
     parsed = invoice_csv.parse_invoice_lines(read_table(spark, folder, "invoice_csv"))
-    stats = Observation("invoice_csv_ingest")
+    stats = Observation(name)
     rows = invoice_csv.valid_invoice_rows(parsed.observe(stats, invoice_csv.malformed_count(parsed)))
-    path = table_dir(spark, "invoice")
-    save_mart(rows, path)
-    log.info("invoice CSV ingest dropped %s malformed lines", stats.get.get("malformed_lines"))
+    path = table_dir(spark, name)
+    save_mart(prepare(rows), path)
+    log.warning("invoice CSV load dropped %s malformed lines", stats.get.get("malformed_lines"))
     loaded = spark.read.parquet(path)
     url = jdbc_url or spark.conf.get("spark.larkspur.jdbc.url", None)
     table = jdbc_table or spark.conf.get("spark.larkspur.jdbc.table", None)

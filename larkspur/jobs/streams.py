@@ -1,25 +1,28 @@
 """Jobs that run a streaming query over the ``post_messages`` log until it is drained, then
 return the query's result table.
 
-Each run uses a fresh folder below the shared work folder for its checkpoint and sinks.
-In production the same ``larkspur.streaming.jobs`` functions run continuously with a
+The message archive continues where its last run stopped.  The other jobs use a fresh folder
+below the shared work folder for the checkpoint and sinks of each run.  In production the same ``larkspur.streaming.jobs`` functions run continuously with a
 processing-time trigger against a topic.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larkspur.jobs.common import save_and_read
+from larkspur.jobs.common import save_and_read, source_key, table_dir
+from larkspur.jobs.links import crawl_log
 from larkspur.operators import sketches
 from larkspur.plans import links, posts
 from larkspur.session import new_work_dir, sized_session, trigger_bytes
 from larkspur.sources.files import read_csv_sink
-from larkspur.sources.tables import path_exists, read_table, stream_table, table_bytes
+from larkspur.sources.tables import (child_names, path_exists, stream_table, table_bytes,
+                                     table_files)
 from larkspur.streaming import jobs as stream_jobs
 from larkspur.streaming.runner import drain
 
@@ -45,8 +48,8 @@ def _page_meta(spark: SparkSession, folder: str, name: str) -> Iterator[DataFram
     and cached for the life of the stream, so every micro-batch joins against executor
     memory and shuffles only its own rows (a lost executor's share is re-read from the
     saved table)."""
-    saved = save_and_read(spark, links.page_meta_table(read_table(spark, folder, "fetched_pages")),
-                          f"{name}/page_meta")
+    saved = save_and_read(spark, links.page_meta_table(crawl_log(spark, folder)),
+                          f"{name}/page_meta-{uuid.uuid4().hex[:12]}")
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     meta = saved.repartition(partitions, "url").persist()
     try:
@@ -55,10 +58,32 @@ def _page_meta(spark: SparkSession, folder: str, name: str) -> Iterator[DataFram
         meta.unpersist()
 
 
+def _standing_dir(spark: SparkSession, folder: str, name: str) -> str:
+    """Folder of a job that continues where its last run over the message log stopped.
+
+    It records the log's files.  Files added later continue it; when a recorded file has been
+    replaced or removed, the log is another one, and the job starts again in a new folder."""
+    root = table_dir(spark, f"{name}/{source_key(folder)}")
+    files = spark.createDataFrame(table_files(spark, folder, "post_messages"),
+                                  "path STRING, modified BIGINT, bytes BIGINT")
+    number = max((int(child) for child in child_names(spark, root)), default=0)
+    recorded = f"{root}/{number}/source_files"
+    if path_exists(spark, recorded):
+        known = spark.read.schema(files.schema).parquet(recorded)
+        if not known.join(files, files.columns, "left_anti").isEmpty():
+            number += 1
+        else:
+            files = files.join(known, files.columns, "left_anti")
+    files.write.mode("append").parquet(f"{root}/{number}/source_files")
+    return f"{root}/{number}"
+
+
 def raw_post_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """Archive every message with its position and the payload as a VARIANT document."""
+    """Archive every message with its position and the payload as a VARIANT document.
+
+    One archive is kept per message log: a run adds the messages that came since the last."""
     session = _stream_session(spark, folder)
-    work = new_work_dir(spark, "raw_post_archive")
+    work = _standing_dir(spark, folder, "raw_post_archive")
     drain(stream_jobs.archive_messages(_messages(session, folder), f"{work}/archive",
                                        f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/archive")
@@ -180,12 +205,18 @@ def trending_items_hourly(spark: SparkSession, folder: str, k: int = 5) -> DataF
     return posts.top_links_per_hour(counts, k)
 
 
+DELIVERIES_SCHEMA = "post_id BIGINT, msg_id BIGINT, msg_ts TIMESTAMP, n_deliveries BIGINT"
+
+
 def redelivered_message_removal(spark: SparkSession, folder: str) -> DataFrame:
     session = _stream_session(spark, folder)
     work = new_work_dir(spark, "redelivered_message_removal")
     drain(stream_jobs.first_deliveries(_messages(session, folder), f"{work}/posts",
                                        f"{work}/checkpoint"))
-    return stream_jobs.latest_rows(spark.read.parquet(f"{work}/posts"), "post_id")
+    if not path_exists(spark, f"{work}/posts"):
+        return spark.createDataFrame([], DELIVERIES_SCHEMA)
+    written = spark.read.schema(f"{DELIVERIES_SCHEMA}, batch INT").parquet(f"{work}/posts")
+    return stream_jobs.latest_rows(written, "post_id")
 
 
 # A link is reported above this share of all music-link posts and never at or below the

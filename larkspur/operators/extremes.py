@@ -17,17 +17,17 @@ def asc_nulls_last(col: Column) -> list[Column]:
     return [col.isNull(), col]
 
 
-def extreme_keys(totals: DataFrame, key: str, value: str) -> DataFrame:
+def extreme_keys(totals: DataFrame, key: str, value: str, null_keys: bool = False) -> DataFrame:
     """Rows ``(side, key, value)``: ``best`` has the largest value, ``worst`` the smallest,
-    ties going to the smallest key.  Rows with a NULL key or value are ignored; an empty
-    input gives no rows.  When one key is both best and worst, both rows appear."""
-    usable = totals.where(F.col(key).isNotNull() & F.col(value).isNotNull())
+    ties going to the smallest key.  Rows with a NULL value are ignored, and so are those with a
+    NULL key unless ``null_keys`` lets them compete (last in ties); an empty input gives no rows.  When one key is both best and worst, both rows appear."""
+    usable = totals.where(F.col(value).isNotNull() & (F.lit(null_keys) | F.col(key).isNotNull()))
     payload = F.struct(F.col(key).alias(key), F.col(value).alias(value))
     v = F.col(value).cast("decimal(38,0)") if dict(totals.dtypes)[value] in ("bigint", "int") \
         else F.col(value)
     picked = usable.agg(
-        F.min_by(payload, F.struct(-v, F.col(key))).alias("best"),
-        F.min_by(payload, F.struct(v, F.col(key))).alias("worst"))
+        F.min_by(payload, F.struct(-v, *asc_nulls_last(F.col(key)))).alias("best"),
+        F.min_by(payload, F.struct(v, *asc_nulls_last(F.col(key)))).alias("worst"))
     sides = F.array(
         F.struct(F.lit("best").alias("side"), F.col("best").alias("row")),
         F.struct(F.lit("worst").alias("side"), F.col("worst").alias("row")))

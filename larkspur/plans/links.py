@@ -101,17 +101,20 @@ def link_field_values(enriched: DataFrame, field: str = "full_title") -> DataFra
     return enriched.select("msg_id", F.col(field).alias("value"))
 
 
-def failed_lookups(enriched: DataFrame, fetched: DataFrame) -> DataFrame:
-    """Link records without a page, with the URL's fetch attempts and latest status (at the
-    same instant a known status wins over a time-out, as in the page store)."""
+def failed_lookups(messages: DataFrame, fetched: DataFrame, host: str = MUSIC_HOST) -> DataFrame:
+    """Music-link messages whose URL has no page, with the URL's fetch attempts and latest status
+    (at the same instant a known status wins over a time-out, as in the page store).
+
+    The crawl log becomes one row per URL before the only join, whose hot URLs adaptive execution
+    can split."""
     latest = F.when(F.col("fetched_at").isNotNull(), F.struct("fetched_at", "http_status"))
     attempts = fetched.groupBy("url").agg(
-        F.count(F.lit(1)).alias("n_attempts"),
+        F.max(is_success()).alias("has_page"), F.count(F.lit(1)).alias("n_attempts"),
         F.max_by("http_status", latest).alias("last_status"))
-    missing = enriched.where(~F.col("has_page")).select("msg_id", "url", "user")
-    return (missing.join(attempts, on="url", how="left")
+    joined = link_posts(messages, host).join(attempts, on="url", how="left")
+    return (joined.where(~F.coalesce("has_page", F.lit(False)))
             .select("msg_id", "url", "user",
-                    F.coalesce(F.col("n_attempts"), F.lit(0)).cast("bigint").alias("n_attempts"),
+                    F.coalesce("n_attempts", F.lit(0)).cast("bigint").alias("n_attempts"),
                     "last_status"))
 
 
@@ -143,8 +146,3 @@ def top_artists(enriched: DataFrame, k: int = 20) -> DataFrame:
                        F.countDistinct(item_link(F.col("url"))).alias("n_links")))
     out = ranked(per_artist, [F.col("n_posts").desc(), F.col("artist").asc()], k)
     return out.select("rank", "artist", "n_posts", "n_links")
-
-
-def page_status(fetched: DataFrame) -> DataFrame:
-    """``url, ok``: whether the URL has a successful fetch."""
-    return fetched.groupBy("url").agg(F.max(is_success()).alias("ok"))

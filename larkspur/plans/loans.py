@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larkspur.functions.dates import day_gap, truncating_div
@@ -224,3 +224,24 @@ def approx_amount_quantiles(loans: DataFrame, accuracy: int = 10000) -> DataFram
     return loans.groupBy("grade").agg(q.alias("q")).select(
         "grade", F.col("q")[0].cast("int").alias("p25"), F.col("q")[1].cast("int").alias("p50"),
         F.col("q")[2].cast("int").alias("p75"))
+
+
+def loss_curves(loans: DataFrame) -> DataFrame:
+    """Per issue year and age in whole 30-day months at which loans were charged off: the amount
+    lost up to that age and its share of all that was lent in the year, each loan counted once.
+
+    The running sums go over one row per year and age, never over loans."""
+    lost = F.col("loan_status") == "Charged Off"
+    age = F.greatest(F.coalesce(F.floor(F.datediff("last_pymnt_d", "issue_d") / 30), F.lit(0)), F.lit(0))
+    by_age = (loans.select("loan_id", "loan_amnt", year_of("issue_d").alias("l_year"),
+                           F.when(lost, age.cast("int")).alias("months_on_book"))
+              .dropDuplicates(["loan_id"]).groupBy("l_year", "months_on_book")
+              .agg(F.sum("loan_amnt").alias("amount")))
+    year = Window.partitionBy("l_year")
+    lost_so_far = F.sum(F.when(F.col("months_on_book").isNotNull(), F.col("amount"))).over(
+        year.orderBy("months_on_book"))
+    return (by_age.select("l_year", "months_on_book", lost_so_far.alias("lost_amnt"),
+                          F.sum("amount").over(year).alias("lent"))
+            .where(F.col("months_on_book").isNotNull())
+            .select("l_year", "months_on_book", "lost_amnt",
+                    (F.col("lost_amnt") / F.col("lent")).alias("loss_rate")))

@@ -112,3 +112,14 @@ SELECT CAST(year(issue_d) AS INT) AS l_year, grade, count(*) AS n_loans,
        (count(*) FILTER (WHERE loan_status IN {_BAD}))::DOUBLE / count(*) AS bad_rate
 FROM l WHERE grade IS NOT NULL GROUP BY 1, 2
 """
+
+LOAN_LOSS_CURVES_SQL = """
+WITH l AS (SELECT DISTINCT * FROM loan_accounts),
+d AS (SELECT CAST(year(issue_d) AS INT) AS l_year, loan_amnt, loan_status = 'Charged Off' AS lost,
+             greatest(coalesce((last_pymnt_d - issue_d) // 30, 0), 0) AS age FROM l),
+a AS (SELECT DISTINCT l_year, CAST(age AS INT) AS months_on_book FROM d WHERE lost)
+SELECT a.l_year, months_on_book,
+       CAST(sum(loan_amnt) FILTER (WHERE lost AND age <= months_on_book) AS BIGINT) AS lost_amnt,
+       (sum(loan_amnt) FILTER (WHERE lost AND age <= months_on_book))::DOUBLE / sum(loan_amnt) AS loss_rate
+FROM a JOIN d USING (l_year) GROUP BY 1, 2
+"""

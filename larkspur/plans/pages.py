@@ -8,7 +8,10 @@ from __future__ import annotations
 
 import datetime as _dt
 import http.client
+import ipaddress
+import socket
 import urllib.error
+import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
 
@@ -119,17 +122,41 @@ def pending_fetches(messages: DataFrame, fetched: DataFrame, host: str = MUSIC_H
 
 # --- fetching ----------------------------------------------------------------------------------
 
-def http_fetcher(timeout: float = 10.0) -> Callable[[str], tuple[int | None, str | None]]:
-    """Fetch a URL with a time-out; returns ``(status, html)``, ``(None, None)`` when the
-    request times out or cannot connect or the URL isn't a valid web address, and HTML only
-    for status 200."""
+# Pages longer than this count as failed, and a task hands on its pages once it holds this much.
+MAX_PAGE_BYTES = 16 * 1024 * 1024
+
+
+def is_public_address(url: str) -> bool:
+    """Whether ``url`` is an http(s) address whose host lies outside private networks."""
+    parts = urllib.parse.urlsplit(url)
+    if parts.scheme.lower() not in ("http", "https") or not parts.hostname:
+        return False
+    found = socket.getaddrinfo(parts.hostname, None)
+    return all(ipaddress.ip_address(info[4][0].split("%")[0]).is_global for info in found)
+
+
+class _PublicRedirects(urllib.request.HTTPRedirectHandler):
+    def redirect_request(self, req, fp, code, msg, headers, newurl):
+        if not is_public_address(newurl):
+            raise ValueError(f"redirect to a private address: {newurl}")
+        return super().redirect_request(req, fp, code, msg, headers, newurl)
+
+
+def http_fetcher(timeout: float = 10.0, max_bytes: int = MAX_PAGE_BYTES) \
+        -> Callable[[str], tuple[int | None, str | None]]:
+    """Fetch a URL with a time-out; returns ``(status, html)``, with HTML only for status 200
+    and pages of at most ``max_bytes``, and ``(None, None)`` when the request times out or
+    cannot connect, or the URL isn't a public web address (posts may name any address)."""
+    opener = urllib.request.build_opener(_PublicRedirects)
+
     def fetch(url: str) -> tuple[int | None, str | None]:
-        if not url.lower().startswith(("http://", "https://")):
-            return None, None
         try:
-            with urllib.request.urlopen(url, timeout=timeout) as resp:
-                body = resp.read().decode("utf-8", errors="replace")
-                return resp.status, body if resp.status == 200 else None
+            if not is_public_address(url):
+                return None, None
+            with opener.open(url, timeout=timeout) as resp:
+                body = resp.read(max_bytes + 1)
+                whole = resp.status == 200 and len(body) <= max_bytes
+                return resp.status, body.decode("utf-8", errors="replace") if whole else None
         except urllib.error.HTTPError as err:
             return err.code, None
         except (http.client.HTTPException, OSError, ValueError):
@@ -148,14 +175,20 @@ def fetch_pages(urls: DataFrame, fetcher: Callable[[str], tuple[int | None, str
     result should be written to the crawl log before anything joins it."""
     fetch = fetcher or http_fetcher()
 
+    def frame(rows: list[tuple]) -> pd.DataFrame:
+        return pd.DataFrame(rows, columns=["url", "fetched_at", "http_status", "html"]) \
+            .astype({"http_status": "Int32"})
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for url in batch["url"]:
-                status, body = fetch(url)
-                rows.append((url, _dt.datetime.now(_dt.timezone.utc), status, body))
-            yield pd.DataFrame(rows, columns=["url", "fetched_at", "http_status", "html"]) \
-                .astype({"http_status": "Int32"})
+        rows, held = [], 0
+        for url in (url for batch in batches for url in batch["url"]):
+            status, body = fetch(url)
+            rows.append((url, _dt.datetime.now(_dt.timezone.utc), status, body))
+            held += len(body or "")
+            if held >= MAX_PAGE_BYTES or len(rows) == 1000:
+                yield frame(rows)
+                rows, held = [], 0
+        yield frame(rows)
 
     return (urls.select("url").distinct().repartition(max_concurrency, "url")
             .mapInPandas(run, FETCH_SCHEMA))

@@ -137,14 +137,6 @@ def first_deliveries(messages: DataFrame) -> DataFrame:
                             count_name="n_deliveries")
 
 
-def hourly_counts(posts: DataFrame) -> DataFrame:
-    """Batch form of the hourly rollup: posts and distinct users per posting hour."""
-    return (posts.groupBy(F.window("created_ts", "1 hour").alias("w"))
-            .agg(F.count(F.lit(1)).alias("n_posts"), F.countDistinct("user_id").alias("n_users"))
-            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                    "n_posts", "n_users"))
-
-
 def top_links_per_hour(hour_link_counts: DataFrame, k: int = 5) -> DataFrame:
     """From ``(window_start, link, n_posts)``: the ``k`` links with most posts per hour.
 
@@ -152,3 +144,22 @@ def top_links_per_hour(hour_link_counts: DataFrame, k: int = 5) -> DataFrame:
     w = Window.partitionBy("window_start").orderBy(F.col("n_posts").desc(), F.col("link").asc())
     return (hour_link_counts.withColumn("rank", F.row_number().over(w).cast("int"))
             .where(F.col("rank") <= k).select("window_start", "rank", "link", "n_posts"))
+
+
+# A post is late when it arrives more than this many seconds after posting.
+LATE_AFTER_SECONDS = 3600
+
+
+def late_post_share(messages: DataFrame, host: str = MUSIC_HOST) -> DataFrame:
+    """Per UTC day of posting: music-link posts by their first delivery, and the share of them
+    that arrived late.  Posts without an id or a readable posting time are left out."""
+    parsed = music_link_posts(parse_messages(messages), host).where(F.col("post_id").isNotNull())
+    first = earliest_per_key(
+        parsed.select("post_id", "msg_id", "msg_ts", created_at_ts(F.col("created_at")).alias("posted")),
+        "post_id", [F.col("msg_ts"), F.col("msg_id")], ["msg_ts", "posted"])
+    delay = F.unix_micros("msg_ts") - F.unix_micros("posted")
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("posted") / 86400).cast("int"))
+    return (first.where(F.col("posted").isNotNull()).groupBy(day.alias("day"))
+            .agg(F.count(F.lit(1)).alias("n_posts"),
+                 F.count_if(delay > LATE_AFTER_SECONDS * 1_000_000).alias("n_late"))
+            .withColumn("late_share", F.col("n_late") / F.col("n_posts")))

@@ -161,3 +161,12 @@ SELECT CASE WHEN json_type(j -> '$.lang') = 'VARCHAR' THEN j ->> '$.lang' END AS
        count(*) AS n_messages, count(DISTINCT TRY_CAST(j ->> '$.user.id' AS BIGINT)) AS n_users
 FROM d GROUP BY 1
 """
+
+LATE_POST_SHARE_SQL = _FIRST_DELIVERY + """
+, t AS (SELECT CAST(msg_ts AS TIMESTAMP) AS arrived,
+               try_strptime(created_at, '%a %b %d %H:%M:%S +0000 %Y') AS posted FROM f)
+SELECT CAST(posted AS DATE) AS day, count(*) AS n_posts,
+       count(*) FILTER (WHERE arrived > posted + INTERVAL 3600 SECOND) AS n_late,
+       (count(*) FILTER (WHERE arrived > posted + INTERVAL 3600 SECOND))::DOUBLE / count(*) AS late_share
+FROM t WHERE posted IS NOT NULL GROUP BY 1
+"""

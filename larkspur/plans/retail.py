@@ -7,7 +7,7 @@ otherwise.  Group keys compare exactly and NULL forms its own group.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larkspur.functions.dates import local_invoice_time
@@ -79,19 +79,21 @@ def extreme_stock_codes(invoice: DataFrame) -> DataFrame:
     return extreme_keys(totals, "StockCode", "sum_qty")
 
 
-def _extreme_lines(invoice: DataFrame, key: str, tie_break: list[str]) -> DataFrame:
-    rows = invoice.where(F.col(key).isNotNull())
+def _extreme_lines(invoice: DataFrame, key: str, tie_break: list[str],
+                   null_keys: bool = False) -> DataFrame:
+    rows = invoice if null_keys else invoice.where(F.col(key).isNotNull())
     totals = rows.groupBy(key).agg(F.sum("Quantity").alias("_total"))
-    chosen = extreme_keys(totals, key, "_total")
+    chosen = extreme_keys(totals, key, "_total", null_keys)
     # The line must carry a country; the key is chosen from all lines first.
     lines = rows.where(F.col("Country").isNotNull())
     return extreme_rows(lines, chosen, key, "Quantity", tie_break, LINE_COLUMNS)
 
 
-def stock_extremes(invoice: DataFrame) -> DataFrame:
+def stock_extremes(invoice: DataFrame, null_codes: bool = False) -> DataFrame:
     """The retail mart: the largest line of the best-selling stock code (side ``best``) and
-    the smallest line of the worst-selling one (side ``worst``)."""
-    return _extreme_lines(invoice, "StockCode", ["Description", "InvoiceDate", "Country"])
+    the smallest line of the worst-selling one (side ``worst``).  With ``null_codes``, lines
+    without a code compete as one group, and a side that they win has no line."""
+    return _extreme_lines(invoice, "StockCode", ["Description", "InvoiceDate", "Country"], null_codes)
 
 
 def description_extremes(invoice: DataFrame) -> DataFrame:
@@ -186,3 +188,25 @@ def approx_distinct_customers_by_country(invoice: DataFrame, rsd: float = 0.01)
     counts use the sketch's sparse (near exact) representation."""
     return invoice.groupBy("Country").agg(
         F.approx_count_distinct("CustomerID", rsd).alias("n_customers_approx"))
+
+
+def customer_retention(invoice: DataFrame) -> DataFrame:
+    """Customers grouped by the month of their first purchase: how many of each group bought in
+    that month and in every later month with a purchase, and their share of the group.
+
+    Purchases shrink to one row per customer and month before anything else is grouped."""
+    day = F.to_date(local_invoice_time(F.col("InvoiceDate")))
+    active = (invoice.where(F.col("CustomerID").isNotNull() & ~is_cancellation(F.col("InvoiceNo")))
+              .select("CustomerID", F.trunc(day, "month").alias("month"))
+              .where(F.col("month").isNotNull()).distinct())
+    first = F.min("month").over(Window.partitionBy("CustomerID"))
+    later = ((F.year("month") - F.year("cohort_month")) * 12
+             + F.month("month") - F.month("cohort_month"))
+    counts = (active.withColumn("cohort_month", first)
+              .groupBy("cohort_month", later.alias("months_later"))
+              .agg(F.count(F.lit(1)).alias("n_active")))
+    # Every customer of a cohort is active in its first month.
+    size = F.max(F.when(F.col("months_later") == 0, F.col("n_active"))).over(
+        Window.partitionBy("cohort_month"))
+    return (counts.withColumn("cohort_size", size)
+            .withColumn("retention", F.col("n_active") / F.col("cohort_size")))

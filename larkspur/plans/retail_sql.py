@@ -114,3 +114,15 @@ SELECT CustomerID,
        max(ts) FILTER (WHERE NOT cancel) AS last_purchase
 FROM d WHERE CustomerID IS NOT NULL GROUP BY CustomerID
 """
+
+CUSTOMER_RETENTION_SQL = """
+WITH p AS (SELECT DISTINCT CustomerID AS c,
+                  date_trunc('month', try_strptime(InvoiceDate, '%m/%d/%Y %H:%M')) AS m
+           FROM invoice_lines WHERE CustomerID IS NOT NULL AND NOT starts_with(InvoiceNo, 'C')),
+f AS (SELECT c, min(m) AS cohort FROM p WHERE m IS NOT NULL GROUP BY c),
+s AS (SELECT cohort, count(*) AS cohort_size FROM f GROUP BY cohort)
+SELECT CAST(cohort AS DATE) AS cohort_month, CAST(datediff('month', cohort, m) AS INT) AS months_later,
+       count(*) AS n_active, any_value(cohort_size) AS cohort_size,
+       count(*)::DOUBLE / any_value(cohort_size) AS retention
+FROM p JOIN f USING (c) JOIN s USING (cohort) WHERE m IS NOT NULL GROUP BY 1, 2
+"""

@@ -27,7 +27,7 @@ def labelled_loans(loans: DataFrame) -> DataFrame:
     label = (F.when(status.isin(*BAD_OUTCOMES), F.lit(1.0))
              .when(status.isin(*GOOD_OUTCOMES), F.lit(0.0)))
     credit_days = F.datediff(F.col("issue_d"), F.col("earliest_cr_line"))
-    return (loans.dropDuplicates(["loan_id"])
+    return (loans.where(status.isin(*GOOD_OUTCOMES, *BAD_OUTCOMES))
             .select("loan_id", label.alias("label"),
                     F.coalesce(F.col("grade"), F.lit("?")).alias("grade"),
                     F.coalesce(F.trim(F.col("term")), F.lit("?")).alias("term_clean"),
@@ -40,7 +40,7 @@ def labelled_loans(loans: DataFrame) -> DataFrame:
                                                   F.lit(0.0)), F.lit(0.0))).alias("log_income"),
                     F.coalesce(credit_days / F.lit(365.0), F.lit(0.0)).alias("credit_years"),
                     F.year("issue_d").cast("double").alias("issue_year"))
-            .where(F.col("label").isNotNull()))
+            .dropDuplicates(["loan_id"]))
 
 
 def is_holdout(modulus: int = 5):
@@ -73,7 +73,7 @@ def train_risk_model(loans: DataFrame, path: str, holdout_modulus: int = 5) -> P
 
 def fit_risk_model(loans: DataFrame, holdout_modulus: int = 5) -> PipelineModel:
     """Fit on the training loans only (those not held out)."""
-    train = labelled_loans(loans).where(~is_holdout(holdout_modulus)).persist()
+    train = labelled_loans(loans.where(~is_holdout(holdout_modulus))).persist()
     try:
         # Several stages scan the training set (indexers, scaler, optimiser): keep it cached
         # for the fit instead of re-reading and re-deduplicating the loan book each time.
@@ -84,6 +84,6 @@ def fit_risk_model(loans: DataFrame, holdout_modulus: int = 5) -> PipelineModel:
 
 def score_loans(model: PipelineModel, loans: DataFrame, holdout_modulus: int = 5) -> DataFrame:
     """``loan_id, p_bad`` for the held-out labelled loans."""
-    test = labelled_loans(loans).where(is_holdout(holdout_modulus))
+    test = labelled_loans(loans.where(is_holdout(holdout_modulus)))
     scored = model.transform(test)
     return scored.select("loan_id", vector_to_array("probability")[1].alias("p_bad"))

@@ -1,14 +1,15 @@
 """CSV and JSON files: the invoice CSV reader and the append-only sinks for link records.
 
 CSV written by :func:`append_csv` keeps NULL distinct from empty text (NULL is written as
-``\\N``, empty text as ``""``), keeps outer spaces, and quotes fields holding the separator,
+``\\N``, the text ``\\N`` with one more backslash, empty text as ``""``), keeps outer spaces, and quotes fields holding the separator,
 quotes or line breaks; :func:`read_csv_sink` reads such files back unchanged.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 NULL_TOKEN = r"\N"
 
@@ -26,8 +27,24 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     return reader.csv(path)
 
 
+def _replace_in_texts(df: DataFrame, pattern: str, replacement: str) -> DataFrame:
+    texts = {f.name for f in df.schema if isinstance(f.dataType, StringType)}
+    return df.select(*[F.regexp_replace(df[c], pattern, replacement).alias(c) if c in texts
+                       else df[c] for c in df.columns])
+
+
+def escape_null_token(df: DataFrame) -> DataFrame:
+    """Add a backslash to texts that would be read back as NULL (``\\N``) or as such an escape."""
+    return _replace_in_texts(df, r"\A(\\+N)\z", r"\\$1")
+
+
+def unescape_null_token(df: DataFrame) -> DataFrame:
+    """Undo :func:`escape_null_token`."""
+    return _replace_in_texts(df, r"\A\\(\\+N)\z", "$1")
+
+
 def _csv_writer(df: DataFrame, sep: str):
-    return (df.write.mode("append").option("header", "true").option("sep", sep)
+    return (escape_null_token(df).write.mode("append").option("header", "true").option("sep", sep)
             .option("escape", '"').option("nullValue", NULL_TOKEN).option("emptyValue", '""')
             .option("ignoreLeadingWhiteSpace", "false")
             .option("ignoreTrailingWhiteSpace", "false"))
@@ -84,10 +101,11 @@ def append_single_csv(df: DataFrame, path: str) -> bool:
 def read_csv_sink(spark: SparkSession, path: str, schema: StructType | str,
                   sep: str = ";") -> DataFrame:
     """Read files written by :func:`append_csv` back with NULLs and empty text intact."""
-    return (spark.read.schema(schema).option("header", "true").option("sep", sep)
-            .option("escape", '"').option("nullValue", NULL_TOKEN).option("emptyValue", "")
-            .option("multiLine", "true").option("ignoreLeadingWhiteSpace", "false")
-            .option("ignoreTrailingWhiteSpace", "false").csv(path))
+    return unescape_null_token(
+        spark.read.schema(schema).option("header", "true").option("sep", sep)
+        .option("escape", '"').option("nullValue", NULL_TOKEN).option("emptyValue", "")
+        .option("multiLine", "true").option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false").csv(path))
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: StructType | str | None = None,

@@ -39,6 +39,18 @@ def table_bytes(spark: SparkSession, folder: str, name: str) -> int:
     return int(fs.getContentSummary(hpath).getLength())
 
 
+def table_files(spark: SparkSession, folder: str, name: str) -> list[tuple[str, int, int]]:
+    """Path, modification time and size of each data file of a table."""
+    hpath, fs = _file_system(spark, table_path(folder, name))
+    listed, files = fs.listFiles(hpath, True), []
+    while listed.hasNext():
+        status = listed.next()
+        if not status.getPath().getName().startswith(("_", ".")):
+            files.append((status.getPath().toString(), int(status.getModificationTime()),
+                          int(status.getLen())))
+    return files
+
+
 def _is_directory(spark: SparkSession, path: str) -> bool:
     hpath, fs = _file_system(spark, path)
     return fs.getFileStatus(hpath).isDirectory()

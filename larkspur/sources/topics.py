@@ -7,10 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# Low bits of a message id that hold the offset; the partition is above them.
+OFFSET_BITS = 44
+
+
 def read_topic(spark: SparkSession, servers: str, topic: str, start: str = "latest",
                max_offsets_per_trigger: int | None = None, **options: str) -> DataFrame:
-    """Subscribe to a topic; rows carry ``value`` (text), ``msg_partition``, ``msg_offset``
-    and ``msg_ts`` like the message log table."""
+    """Subscribe to a topic; rows carry the columns of the message log (see
+    :func:`message_columns`)."""
     reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
               .option("subscribe", topic).option("startingOffsets", start))
     if max_offsets_per_trigger:
@@ -21,8 +25,10 @@ def read_topic(spark: SparkSession, servers: str, topic: str, start: str = "late
 
 
 def message_columns(records: DataFrame) -> DataFrame:
-    """Kafka record columns renamed to the message-log layout."""
-    return records.select(F.col("value").cast("string").alias("value"),
+    """Kafka records in the layout of the message log.  ``msg_id`` is made from partition and
+    offset, so a record keeps its id however often it is read."""
+    msg_id = F.shiftleft(F.col("partition").cast("bigint"), OFFSET_BITS) + F.col("offset")
+    return records.select(msg_id.alias("msg_id"), F.col("value").cast("string").alias("value"),
                           F.col("partition").alias("msg_partition"),
                           F.col("offset").alias("msg_offset"),
                           F.col("timestamp").alias("msg_ts"))

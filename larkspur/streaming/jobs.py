@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from larkspur.functions.posts import (MUSIC_HOST, TRACKED_TERMS, item_link, music_link_posts,
-                                      parse_messages, valid_posts)
+from larkspur.functions.posts import (MUSIC_HOST, TRACKED_TERMS, item_link, json_document,
+                                      music_link_posts, parse_messages, valid_posts)
 from larkspur.operators import sketches
 from larkspur.plans import links, posts
-from larkspur.sources.files import NULL_TOKEN
+from larkspur.sources.files import NULL_TOKEN, escape_null_token
 from larkspur.sources.tables import child_names, path_exists
 from larkspur.streaming.runner import with_trigger
 
@@ -40,7 +40,7 @@ def archive_messages(messages: DataFrame, path: str, checkpoint: str,
 
     Per-batch counts of archived and unparsed messages are reported as observed metrics."""
     docs = messages.select("msg_id", "msg_partition", "msg_offset", "value",
-                           F.try_parse_json("value").alias("doc"))
+                           json_document(F.col("value")).alias("doc"))
     observed = docs.observe("archive", F.count(F.lit(1)).alias("messages"),
                             F.count(F.when(F.col("doc").isNull(), F.lit(1))).alias("unparsed"))
     return _file_sink(observed, path, checkpoint, interval)
@@ -121,6 +121,8 @@ def route_links(messages: DataFrame, meta: DataFrame, classified_root: str,
                  unclassified_root, ["batch"]),
             ]
             for frame, root, parts in outputs:
+                if fmt == "csv":
+                    frame = escape_null_token(frame)
                 writer = (frame.write.mode("overwrite").format(fmt).partitionBy(*parts)
                           .option("partitionOverwriteMode", "dynamic"))
                 if fmt == "csv":

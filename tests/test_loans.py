@@ -16,7 +16,7 @@ NAMES = ["quarterly_loan_volume", "state_loan_volume", "grade_totals", "grade_av
          "payoff_vs_term", "income_by_last_payment_year", "credit_history_extremes",
          "late_loans_by_grade", "employment_lengths", "bad_loans_by_state",
          "bad_loans_by_employment", "high_income_bad_by_ownership", "bad_loan_income_share",
-         "loan_snapshot_dedup", "loan_bad_rate_by_vintage"]
+         "loan_snapshot_dedup", "loan_bad_rate_by_vintage", "loan_loss_curves"]
 
 
 @pytest.mark.parametrize("name", NAMES)

@@ -9,8 +9,9 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from larkspur.functions.html import meta_property, meta_tags
+from larkspur.functions.html import decode_attribute, meta_property, meta_tags
 from larkspur.jobs import links as link_jobs
+from larkspur.jobs import streams as stream_jobs
 from larkspur.plans import pages, pages_sql
 from tests.helpers import assert_matches_sql, norm
 
@@ -81,7 +82,7 @@ def fetches(spark, rows):
     return spark.createDataFrame(rows, FETCH)
 
 
-@pytest.mark.parametrize("url", ["http://localhost/a b", "file:///etc/hostname", "no address", ""])
+@pytest.mark.parametrize("url", ["http://localhost/a b", "http://127.0.0.1/", "http://10.0.0.1/", "file:///etc/hostname", "no address", ""])
 def test_addresses_that_cannot_be_fetched_count_as_failed(url):
     assert pages.http_fetcher(timeout=1)(url) == (None, None)
 
@@ -124,17 +125,26 @@ def test_matches_reference_sql(spark, sf001, name):
                        getattr(pages_sql, f"{name.upper()}_SQL"))
 
 
-def test_fetcher_fetches_each_pending_url_once(spark, sf001):
+def test_fetched_pages_are_not_fetched_again_and_enrich_links(spark, sf001, scratch):
+    for name in ["post_messages", "fetched_pages"]:
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(f"{scratch}/{name}.parquet")
     calls = spark.sparkContext.accumulator(0)
 
+    def answers(url):
+        return sum(url.encode()) % 2 == 0
+
     def fake_fetch(url):
         calls.add(1)
-        return (200, "<html></html>") if url.endswith("1") else (None, None)
+        return (200, "<meta property=og:title content=Fetched>") if answers(url) else (None, None)
 
-    out = link_jobs.page_fetcher(spark, sf001, fetcher=fake_fetch, max_concurrency=4)
-    pending = link_jobs.pending_page_fetches(spark, sf001)
-    assert out.count() == pending.count() == calls.value
-    assert {norm(r["url"]) for r in out.collect()} == {r["url"] for r in pending.collect()}
+    pending = {r["url"] for r in link_jobs.pending_page_fetches(spark, scratch).collect()}
+    first = link_jobs.page_fetcher(spark, scratch, fetcher=fake_fetch, max_concurrency=4)
+    assert {norm(r["url"]) for r in first.collect()} == pending and calls.value == len(pending)
+    found = {url for url in pending if answers(url)}
+    again = link_jobs.page_fetcher(spark, scratch, fetcher=fake_fetch, max_concurrency=4)
+    assert found and {r["url"] for r in again.collect()} == pending - found
+    links = stream_jobs.link_enrichment(spark, scratch).where(F.col("full_title") == "Fetched")
+    assert {r["url"] for r in links.collect()} == found
 
 
 def test_bucketed_store_upsert_is_incremental_and_idempotent(spark, sf001, scratch):
@@ -152,3 +162,23 @@ def test_long_meta_tag_is_read(spark):
     page = f'<meta data-x={"y" * 100_000} property="og:title" content="T">'
     df = spark.createDataFrame([(page,)], "html string")
     assert df.select(meta_property(meta_tags(F.col("html")), "og:title")).first()[0] == "T"
+
+
+# Made-up, partly broken markup with the title that an HTML parser finds in it.
+@pytest.mark.parametrize("page, title", [
+    ('<a title="<meta property=og:title content=no>"><META content=\'a>b\' Property="OG:title">', "a>b"),
+    ("<!--><meta property=og:title content=yes><!-- <meta property=og:title content=no>", "yes"),
+    ('<script a=">">"<meta property=og:title content=no>"</script ><meta property=og:title>', ""),
+    ('<p a"b><meta property=og:title content=q/>', "q/"),
+    ('1 < 2 <meta property=og:title content=yes>', "yes"),
+    ('<meta property="og:title content=never closed>', None),
+    ("<meta " + 'a="b" ' * 50_000 + "property=og:title content=many>", "many"),
+    ("<!-- " + "<" * 100_000, None)])
+def test_whole_tags_are_read(spark, page, title):
+    df = spark.createDataFrame([(page,)], "html string")
+    assert df.select(meta_property(meta_tags(F.col("html")), "og:title")).first()[0] == title
+
+
+def test_references_in_attributes():
+    assert decode_attribute("?a=1&copy=2&region=eu") == "?a=1&copy=2&region=eu"
+    assert decode_attribute("&copyx; &nosuch; &amp;&#39;&#x41;&not") == "&copyx; &nosuch; &'A\u00ac"

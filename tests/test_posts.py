@@ -11,7 +11,8 @@ from larkspur.plans import posts, posts_sql
 from tests.helpers import assert_matches_sql
 
 NAMES = ["message_positions", "post_fields", "posts_with_links", "music_link_posts",
-         "music_link_posts_strict", "term_tracked_posts", "top_linked_items", "user_link_activity"]
+         "music_link_posts_strict", "term_tracked_posts", "top_linked_items", "user_link_activity",
+         "late_post_share"]
 
 
 @pytest.mark.parametrize("name", NAMES)
@@ -96,3 +97,22 @@ def test_first_deliveries_keep_earliest(spark):
     out = {r["post_id"]: (r["msg_id"], r["n_deliveries"])
            for r in posts.first_deliveries(df).collect()}
     assert out == {1: (0, 3), 2: (2, 1)}
+
+
+# Made-up payloads: what a strict JSON parser takes for one object, and what it refuses.
+@pytest.mark.parametrize("payload, valid", [
+    ('{"id":1,"text":"a"}', True), (' {"lang":"x","lang":"y"}\n', True), ("{}", True),
+    ('{"id":"no number","text":null}', True),
+    ('{"id":1} and more', False), ('{"id":1}{"id":2}', False), ('{"id":1},{"id":2}', False),
+    ('{"id":1}] x', False), ('{"id":1},"closed":true} x', False), ("{'id':1}", False),
+    ('{"text":"a\nb"}', False), ('{"id":NaN}', False), ("[1]", False), ("null", False),
+    ("", False), (None, False)])
+def test_only_one_strict_json_object_is_valid(spark, payload, valid):
+    df = messages(spark, [payload])
+    assert posts.post_fields(df).first()["is_valid"] is valid
+    assert (posts.quarantine(df).first()["reason"] != "invalid_json") is valid
+
+
+def test_wrong_weekday_name_is_no_time(spark):
+    df = spark.createDataFrame([("Foo Mar 01 00:43:53 +0000 2022",), ("Tue Mar 01 00:43:53 +0000 2022",)], "t string")
+    assert [r[0] is None for r in df.select(posts.created_at_ts(df.t)).collect()] == [True, False]

@@ -25,6 +25,7 @@ CASES = [
     ("country_revenue", retail_sql.COUNTRY_REVENUE_SQL),
     ("monthly_invoice_revenue", retail_sql.MONTHLY_INVOICE_REVENUE_SQL),
     ("customer_purchase_summary", retail_sql.CUSTOMER_PURCHASE_SUMMARY_SQL),
+    ("customer_retention", retail_sql.CUSTOMER_RETENTION_SQL),
 ]
 
 
@@ -96,3 +97,15 @@ def test_invoice_time_parsing_is_strict(spark):
     months = {str(r["month"]): r["cancelled_revenue"]
               for r in retail.monthly_invoice_revenue(df).collect()}
     assert months == {"2023-06-01": 0.0, "2023-07-01": -2.0}
+
+
+def test_mart_refresh_counts_lines_without_a_code(spark, scratch):
+    # Made-up invoice file: most units carry no stock code, one line is malformed.
+    header = "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country"
+    lines = [header, '1,10001,"MUG.",5,1/2/2023 9:05,1.0,7,France', "1,,LOST,90,1/2/2023 9:05,1.0,7,France",
+             "1,10002,CUP,2,1/2/2023 9:05,1.0,7,France", "1,10002,CUP,x,1/2/2023 9:05,1.0,7,France"]
+    spark.createDataFrame([("f", i + 1, line) for i, line in enumerate(lines)],
+                          "file_name STRING, line_no BIGINT, line STRING").write.parquet(f"{scratch}/invoice_csv.parquet")
+    for _ in range(2):
+        mart = jobs.retail_mart_refresh(spark, scratch).collect()
+        assert [(r["side"], r["StockCode"], r["Description"], r["Quantity"]) for r in mart] == [("worst", "10002", "CUP", 2)]

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from larkspur.plans.invoice_csv import INVOICE_SCHEMA
+from larkspur.plans import posts
 from larkspur.sources import catalog, files, jdbc, topics
 
 # Made-up invoice CSV for the test: a quoted comma, a doubled quote and malformed rows.
@@ -85,5 +86,15 @@ def test_topic_records_map_to_message_columns(spark):
     records = spark.createDataFrame([(b'{"id":1}', 0, 5, None)],
                                     "value BINARY, partition INT, offset BIGINT, timestamp TIMESTAMP")
     out = topics.message_columns(records)
-    assert out.columns == ["value", "msg_partition", "msg_offset", "msg_ts"]
+    assert set(out.columns) == {"msg_id", "value", "msg_partition", "msg_offset", "msg_ts"}
     assert out.collect()[0]["value"] == '{"id":1}'
+
+
+def test_topic_records_run_through_the_post_plans(spark):
+    # Made-up posts at the same offset of two partitions.
+    post = b'{"id":1,"text":"melodia","entities":{"urls":[{"expanded_url":"https://open.melodia.example/t"}]}}'
+    records = spark.createDataFrame([(post, 0, 5, None), (post, 1, 5, None)],
+                                    "value BINARY, partition INT, offset BIGINT, timestamp TIMESTAMP")
+    passed = posts.ingest_filter(topics.message_columns(records)).collect()
+    assert len({r["msg_id"] for r in passed}) == 2
+    assert {r["value"] for r in passed} == {post.decode()}

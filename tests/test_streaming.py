@@ -132,12 +132,13 @@ def test_routing_sink_round_trip_and_replay(spark, sf001, scratch):
 def test_csv_sink_keeps_null_and_empty_apart(spark, scratch):
     from larkspur.sources.files import append_csv
     # Made-up records for the test, with separators, quotes and outer spaces in values.
-    df = spark.createDataFrame([(1, None, "", " a;b ", 'say "hi"\nbye')],
+    records = [(1, None, "", " a;b ", 'say "hi"\nbye'), (2, r"\N", r"\\N", r"a\N", "N")]
+    df = spark.createDataFrame(records,
                                "id INT, a STRING, b STRING, c STRING, d STRING")
     assert append_csv(df, f"{scratch}/out")
     assert not append_csv(df.limit(0), f"{scratch}/out")
     back = read_csv_sink(spark, f"{scratch}/out", "id INT, a STRING, b STRING, c STRING, d STRING")
-    assert [tuple(r) for r in back.collect()] == [(1, None, "", " a;b ", 'say "hi"\nbye')]
+    assert sorted(tuple(r) for r in back.collect()) == records
 
 
 def test_heavy_hitters_meet_the_stated_bounds(spark, sf001):
@@ -182,3 +183,35 @@ def test_hourly_counts_keep_late_posts_of_any_batch(spark, sf001, scratch, rever
     whole = (posts.music_posts_by_time(read_table(spark, sf001, "post_messages"))
              .groupBy(F.date_trunc("hour", "created_ts").alias("window_start"), "user_id").agg(F.count("*")))
     assert Counter(rows(stream_jobs.hour_counts(spark, f"{scratch}/out", "user_id"))) == Counter(rows(whole))
+
+
+def test_archive_continues_until_the_log_is_replaced(spark, sf001, scratch):
+    log = read_table(spark, sf001, "post_messages")
+    path = f"{scratch}/post_messages.parquet"
+    log.where("msg_id % 2 = 0").coalesce(1).write.parquet(path)
+    first = {f for f in streams.raw_post_archive(spark, scratch).inputFiles()}
+    assert set(streams.raw_post_archive(spark, scratch).inputFiles()) == first
+    log.where("msg_id % 2 = 1").coalesce(1).write.mode("append").parquet(path)
+    both = streams.raw_post_archive(spark, scratch)
+    assert first < set(both.inputFiles())
+    assert Counter(rows(both.select("msg_id", "value"))) == Counter(rows(log.select("msg_id", "value")))
+    log.limit(3).coalesce(1).write.mode("overwrite").parquet(path)
+    assert streams.raw_post_archive(spark, scratch).count() == 3
+
+
+@pytest.mark.parametrize("payload", ['{"delete":{"status":{"id":1}}}', '{"id":1} broken',
+                                     '{"id":1,"text":"no link"}'])
+def test_jobs_run_on_logs_without_music_links(spark, sf001, scratch, payload):
+    # A made-up log of one message.
+    message = spark.sql("SELECT 1L msg_id, 0 msg_partition, 0L msg_offset, TIMESTAMP'2022-03-01' msg_ts") \
+        .withColumn("value", F.lit(payload))
+    message.write.parquet(f"{scratch}/post_messages.parquet")
+    read_table(spark, sf001, "fetched_pages").write.parquet(f"{scratch}/fetched_pages.parquet")
+    for job in [streams.post_ingest_filter, streams.link_enrichment, streams.link_classification_sink,
+                streams.unclassified_links, streams.link_category_counts_stream,
+                streams.hourly_music_link_counts, streams.trending_items_hourly,
+                streams.approx_heavy_hitter_links]:
+        assert job(spark, scratch).count() == 0, job.__name__
+    assert streams.corrupt_message_quarantine(spark, scratch).count() == 1
+    assert streams.redelivered_message_removal(spark, scratch).count() == ("no link" in payload)
+    assert streams.raw_post_archive(spark, scratch).first()["value"] == payload
