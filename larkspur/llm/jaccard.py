@@ -87,6 +87,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         F.first("n").alias("n"), F.min(F.struct("doc_id", "text_key")).alias("sample")), "shingle-sets")
     members = materialise(spark, _sharing_sets(texts, sets).select("set_id", "sample.*"), "sharing-sets")
     shingles = materialise(spark, _read_sets(texts, members), "shingles")
+    if shingles.count() > members.count():  # a row that stands for its set is repeated
+        shingles = materialise(spark, shingles.dropDuplicates(["set_id"]), "shingles")
     sets = materialise(spark, _rare_shingles(shingles), "rare-shingles")
     lists = materialise(spark, _candidate_lists(sets), "shingle-lists")
     # A shingle that no other set has is in no intersection, so comparisons do without it.
@@ -200,7 +202,8 @@ def _large_from(sets: DataFrame) -> int:
 
 
 def _read_sets(texts: DataFrame, members: DataFrame) -> DataFrame:
-    """``set_id`` and ``shingles`` of the sets in ``members``, read again from one text of each."""
+    """``set_id`` and ``shingles`` of the sets in ``members``, read again from one text of each, or
+    from each copy of that row where ``texts`` repeats it."""
     few = members.count() <= _BROADCAST_ROWS
     chosen = members.select(F.col("doc_id").alias("sample_id"), "text_key", "set_id")
     found = texts.join(F.broadcast(chosen) if few else chosen, [
@@ -214,7 +217,7 @@ def _read_sets(texts: DataFrame, members: DataFrame) -> DataFrame:
                 yield pa.record_batch([part["set_id"], pa.ListArray.from_arrays(
                     pa.array(bounds, pa.int32()), pa.array(grams.view(np.int64)))], ["set_id", "shingles"])
 
-    return found.mapInArrow(read, "set_id bigint, shingles array<bigint>").dropDuplicates(["set_id"])
+    return found.mapInArrow(read, "set_id bigint, shingles array<bigint>")
 
 
 def _compare(pairs: DataFrame, shingles: DataFrame, extra: bool = False) -> DataFrame:

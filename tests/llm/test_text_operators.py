@@ -149,6 +149,11 @@ def test_near_duplicates_equal_all_pairs(docs, texts, empty):
     assert jaccard.near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_of_repeated_rows(docs):
+    once, twice = (sorted(map(str, jaccard.near_duplicates(d).distinct().collect())) for d in (docs, docs.union(docs)))
+    assert once == twice
+
+
 def test_near_duplicates_in_a_family_of_edited_copies(spark):
     """Copies of one text around the threshold, copies of copies, and shortened ones: some link only
     with each other, some with nothing."""
