@@ -1,7 +1,8 @@
 """Test items of benchmarks that occur in documents, also where the copy was edited.
 
-Rare three-word seeds of the items lead to passages that may hold an item, and a Smith-Waterman
-alignment of the words scores each passage."""
+Every three-word seed of the items that a document holds leads to a passage that may hold an item,
+and a Smith-Waterman alignment of the words scores each passage.  No seed is left out: an edited copy
+may keep only those that are common elsewhere."""
 
 from __future__ import annotations
 
@@ -33,11 +34,9 @@ class _Items:
         self.item = np.repeat(np.arange(len(ids)), np.diff(bounds))
         self.place = np.arange(len(self.seeds)) - bounds[:-1][self.item]
 
-    def keep(self, chosen: np.ndarray) -> None:
-        self.seeds, self.item, self.place = self.seeds[chosen], self.item[chosen], self.place[chosen]
-
     def sort(self) -> None:
-        self.keep(np.argsort(self.seeds, kind="stable"))
+        order = np.argsort(self.seeds, kind="stable")
+        self.seeds, self.item, self.place = self.seeds[order], self.item[order], self.place[order]
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
@@ -64,7 +63,6 @@ def _find_block(docs: DataFrame, benchmark: DataFrame, min_score: float) -> Data
     table = benchmark.select("item_id", "text").toArrow().combine_chunks()
     columns = [c.combine_chunks() if isinstance(c, pa.ChunkedArray) else c for c in table.columns]
     items = _Items(*columns)
-    items.keep(_rare_seeds(docs, items))
     items.sort()
     id_type, item_type = (d.schema[c].dataType.simpleString() for d, c in ((docs, "doc_id"), (benchmark, "item_id")))
 
@@ -81,31 +79,6 @@ def _find_block(docs: DataFrame, benchmark: DataFrame, min_score: float) -> Data
         search, f"doc_id {id_type}, item_id {item_type}, score double")
 
 
-def _rare_seeds(docs: DataFrame, items: _Items) -> np.ndarray:
-    """The half of each item's seeds that the fewest documents hold, at least four where there are
-    as many.  Every item keeps seeds, however often it was copied."""
-    known = np.unique(items.seeds)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(known), np.int64)
-        for batch in batches:
-            for part in slices(batch):
-                grams, _ = hash_words(part["text"], PUNCTUATION).grams(SEED_WORDS)
-                at, _ = _lookup(grams, known)
-                total += np.bincount(at, minlength=len(known))
-        seen = np.flatnonzero(total)
-        yield pa.record_batch([pa.array(seen), pa.array(total[seen])], ["seed", "n"])
-
-    totals = docs.select("text").mapInArrow(count, "seed bigint, n bigint").groupBy("seed").agg(F.sum("n").alias("n"))
-    frequency = np.zeros(len(known), np.int64)
-    for row in totals.collect():  # one row per seed of the block at most
-        frequency[row["seed"]] = row["n"]
-    order = np.lexsort([items.place, frequency[np.searchsorted(known, items.seeds)], items.item])
-    counts = np.bincount(items.item, minlength=len(items.ids))
-    rank = np.arange(len(order)) - np.repeat(np.cumsum(counts) - counts, counts)
-    return order[rank < np.maximum(np.repeat(counts, counts) // 2, 4)]
-
-
 def _lookup(grams: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For grams among the sorted ``seeds``: index of the first equal seed, and of the gram.  A bit
     table sorts out most grams before the search."""

@@ -213,6 +213,17 @@ def test_leaks_survive_edits(spark):
     assert decontaminate.find_leaks(df, items.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("step", [5, 6])
+def test_leaks_survive_regular_edits(spark, step):
+    item = prose(24, 60)
+    # Made-up copies of the item: one whole, one with every fifth or sixth word exchanged.
+    edited = " ".join("new" if i % step == step - 1 else word for i, word in enumerate(item.split()))
+    df = spark.createDataFrame([(1, item), (2, prose(25, 40) + " " + edited)], "doc_id bigint, text string")
+    items = spark.createDataFrame([(7, item)], "item_id bigint, text string")
+    found = {r["doc_id"]: r["score"] for r in decontaminate.find_leaks(df, items).collect()}
+    assert set(found) == {1, 2} and 0.6 < found[2] < 0.8
+
+
 def test_longest_url_rule_wins(spark):
     rules = spark.createDataFrame([("net", "/", "block"), ("example.net", "/en/", "allow"), (None, "/", "block")],
                                   "host string, path string, verdict string")
