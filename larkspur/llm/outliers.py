@@ -2,8 +2,9 @@
 
 Each document is described by a few transformed statistics.  Per language and source, a minimum
 covariance determinant estimate gives the centre and the spread of the usual documents: starting
-from the middle of the data, it repeatedly keeps the three quarters of the documents that lie
-nearest and estimates again.  Documents far from the centre by Mahalanobis distance are rejected."""
+from the middle of the data, it repeatedly keeps the half of the documents that lie nearest and
+estimates again, so that junk doesn't shape the estimate even where it is a third of a group.
+Documents far from the centre by Mahalanobis distance are rejected."""
 
 from __future__ import annotations
 
@@ -22,10 +23,11 @@ MAX_DISTANCE = 60.0
 # Least standard deviation per feature, so that documents aren't rejected for small deviations
 # where nearly all of a group agree exactly (most have no repeated line at all).
 LEAST_SPREAD = (0.05, 0.05, 0.1, 0.1)
-CORE_SHARE = 0.75
-# For normal data, the covariance of the nearest three quarters in four dimensions has to grow by
-# this factor to be that of all: 0.75 / P(chi2 with 6 degrees of freedom < its 4-degree quantile).
-CORE_FACTOR = 1.49
+CORE_SHARE = 0.5
+# For normal data, the covariance of the nearest half in four dimensions has to grow by this factor
+# to be that of all: 0.5 / P(chi2 with 6 degrees of freedom < median with 4 degrees).
+CORE_FACTOR = 2.11
+QUARTILE_RANGE = 1.349  # of a normal distribution, in standard deviations
 STEPS = 3
 
 
@@ -108,13 +110,13 @@ def _features() -> list[Column]:
 # of the covariance (l00, l10, l11, ...).
 
 def _middle(rows: DataFrame) -> DataFrame:
-    """Medians, and spreads from the middle 68 per cent of each feature on its own."""
+    """Medians, and spreads from the quartiles of each feature on its own."""
     quantiles = rows.groupBy(*GROUP).agg(*(
-        F.percentile_approx(f, [0.16, 0.5, 0.84]).alias(f) for f in FEATURES))
+        F.percentile_approx(f, [0.25, 0.5, 0.75]).alias(f) for f in FEATURES))
     out = [F.col(f)[1].alias(f"c{i}") for i, f in enumerate(FEATURES)]
     for i, f in enumerate(FEATURES):
         out += [F.lit(0.0).alias(f"l{i}{j}") for j in range(i)]
-        out.append(F.hypot((F.col(f)[2] - F.col(f)[0]) / 2, F.lit(LEAST_SPREAD[i])).alias(f"l{i}{i}"))
+        out.append(F.hypot((F.col(f)[2] - F.col(f)[0]) / QUARTILE_RANGE, F.lit(LEAST_SPREAD[i])).alias(f"l{i}{i}"))
     return quantiles.select(*GROUP, *out)
 
 

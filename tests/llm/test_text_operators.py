@@ -182,6 +182,15 @@ def test_quality_rules(spark, texts):
     assert outliers.drop_poor_documents(df).columns == df.columns
 
 
+def test_quality_rules_where_much_is_junk(spark):
+    # Made-up junk: over a third of the group has symbols after every word.
+    rows = [(i, prose(200 + i, 80 + i), "en", "web") for i in range(60)] + [
+        (900 + i, " ".join(w + "#" * (1 + i % 3) for w in prose(300 + i, 80 + i).split()), "en", "web") for i in range(36)]
+    df = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")
+    kept = {r["doc_id"] for r in outliers.quality_verdicts(df).where("kept").collect()}
+    assert kept == set(range(60))
+
+
 def test_lattice_sums_all_segmentations():
     pieces = {"▁": .25, "▁a": .15, "a": .2, "ab": .1, "b": .3}
     lattice = lattice_lm.Lattice([p.encode() for p in pieces], np.log(list(pieces.values())))
