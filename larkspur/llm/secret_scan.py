@@ -32,9 +32,9 @@ def secret_spans(text: Column, allowed: str = ALLOWED) -> Column:
     """All spans of secrets as array of ``start``, ``kind`` (index in :data:`KINDS`) and ``end``.
 
     Offsets count code points from 0, the end is exclusive.  Spans are sorted by start, then kind.
-    Spans of one kind don't overlap; a random string is only listed where no span of a known shape
-    touches it.  A null text has none."""
-    known = F.concat(*(_spans(text, kind) for kind in KINDS[:3]))
+    Spans of one kind don't overlap.  Random strings are looked for in what the known shapes leave of
+    the text, so a key that is joined to another secret is listed too.  A null text has none."""
+    known = F.array_sort(F.concat(*(_spans(text, kind) for kind in KINDS[:3])))
     return let(known, lambda k: F.array_sort(F.concat(k, _random_strings(text, k, allowed))))
 
 
@@ -67,14 +67,41 @@ def _spans(text: Column, kind: str) -> Column:
     return F.transform(found, lambda m: _span(m["start"], kind, m["end"]))
 
 
+def _blanked(found: Column, first: Column, spans: Column) -> Column:
+    """``found``, which starts at offset ``first``, with blanks in place of the sorted ``spans``."""
+    def add(state: Column, span: Column) -> Column:
+        begin = F.greatest(state["end"], span["start"] - first)
+        end = F.least(span["end"] - first, F.length(found).cast("long"))
+        gap = F.substring(found, state["end"].cast("int") + 1, (begin - state["end"]).cast("int"))
+        blanks = F.repeat(F.lit(" "), (end - begin).cast("int"))
+        return F.struct(F.concat(state["parts"], F.array(gap, blanks)).alias("parts"),
+                        F.greatest(state["end"], end).alias("end"))
+
+    start = F.struct(F.array().cast("array<string>").alias("parts"), F.lit(0).cast("long").alias("end"))
+    return F.aggregate(spans, start, add, lambda s: F.array_join(F.concat(
+        s["parts"], F.array(F.substring(found, s["end"].cast("int") + 1, 2**31 - 1))), ""))
+
+
 def _random_strings(text: Column, known: Column, allowed: str) -> Column:
+    def part(m: Column, first: Column, string: Column) -> Column:
+        return F.struct(m["found"].alias("found"), (first + m["start"]).alias("start"),
+                        (first + m["end"]).alias("end"), string.alias("string"))
+
+    def parts(m: Column) -> Column:
+        """What known spans leave of a candidate.  The characters that join it to them say nothing
+        about the class of the ``string``."""
+        def cut(touching: Column) -> Column:
+            return F.when(F.size(touching) == 0, F.array(part(m, F.lit(0).cast("long"), m["found"]))).otherwise(
+                let(_blanked(m["found"], m["start"], touching), lambda rest: F.transform(
+                    _matches(rest, CANDIDATE), lambda p: part(p, m["start"], F.btrim(p["found"], F.lit("+/_-"))))))
+
+        return let(F.filter(known, lambda k: (k["start"] < m["end"]) & (m["start"] < k["end"])), cut)
+
     def suspicious(m: Column) -> Column:
-        apart = ~F.exists(known, lambda k: (k["start"] < m["end"]) & (m["start"] < k["end"]))
-        bits = F.when(m["found"].rlike(CLASS_BITS[0][0]), CLASS_BITS[0][1]).otherwise(CLASS_BITS[1][1])
-        return F.when(m["found"].rlike(allowed), False).when(apart, window_entropy(m["found"]) >= bits
-                                                             ).otherwise(False)
+        bits = F.when(m["string"].rlike(CLASS_BITS[0][0]), CLASS_BITS[0][1]).otherwise(CLASS_BITS[1][1])
+        return F.when(m["string"].rlike(allowed), False).otherwise(window_entropy(m["found"]) >= bits)
 
-    return F.transform(F.filter(_matches(text, CANDIDATE), suspicious),
+    return F.transform(F.filter(F.flatten(F.transform(_matches(text, CANDIDATE), parts)), suspicious),
                        lambda m: _span(m["start"], "entropy", m["end"]))
 
 

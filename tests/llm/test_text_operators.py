@@ -68,6 +68,24 @@ def test_secrets_of_known_shape_and_random_strings(spark):
     assert masked[2] is None and masked[None] == ""
 
 
+def test_random_strings_joined_to_known_shapes(spark):
+    # All of these credentials are made up for the test.
+    access, odd, hexed = "AKIA" + "B7" * 8, "q9XvT2mLr8ZpK4wN7sBdq3", "0a1b" * 6
+    upper = "0F1E2D3C4B5A69788796A5B4"
+    cases = {
+        f"é {access}/{odd} x": [("access", access), ("entropy", "/" + odd)],
+        f"/{odd}/{hexed}/{odd}_{access}": [("entropy", f"/{odd}/"), ("hex", hexed), ("entropy", f"/{odd}_"), ("access", access)],
+        f"{access}-{upper}": [("access", access), ("entropy", "-" + upper)],
+        f"{odd}-token={hexed}": [("entropy", odd + "-"), ("assign", "token=" + hexed), ("hex", hexed)],
+        f"/pictures/of-the-quick/brown_fox/{hexed}/jumps_over/the-lazy-dog": [("hex", hexed)]}
+    df = spark.createDataFrame(list(enumerate(cases)), "doc_id bigint, text string")
+    for row in secret_scan.find_secrets(df).join(df, "doc_id").collect():
+        spans = [s.split(":") for s in row["spans"].split(",")]
+        assert [(k, row["text"][int(a):int(b)]) for k, a, b in spans] == cases[row["text"]]
+    masked = [r["text"] for r in secret_scan.mask_secrets(df).orderBy("doc_id").collect()]
+    assert masked[0] == "é [secret][secret] x" and not any(odd in text or upper in text for text in masked)
+
+
 def test_window_entropy_equals_direct_count(spark):
     text = "aaaabbbbccccddddeeeeq9XvT2mLr8ZpK4wN7sBdaaaaaaaa"
 
