@@ -80,6 +80,37 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` (smallest ``doc_id`` reachable by links) for
     every row of ``docs``.  Null and empty texts link with nothing.  Rows with one ``doc_id`` are
     judged one by one; a null id never names a component with other ids in it."""
+    labelled = _components(docs)
+    first = labelled.where("n > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    return labelled.join(first, "component", "left").select(
+        "doc_id", F.col("n").alias("n_shingles"),
+        F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+
+
+def keep_one_of_each(docs: DataFrame) -> DataFrame:
+    """Exactly one row of each group of near duplicates: one with the smallest ``doc_id``, also where
+    rows repeat an id or have none.  Null and empty texts stay.
+
+    Rows are told apart by id and text.  Where the chosen row is repeated, one of its copies stays."""
+    rank = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
+    rows = (_components(docs).where("n > 0").groupBy("component", "doc_id", "text_key")
+            .agg(F.count("*").alias("copies")).withColumn("rank", rank))
+    best = rows.groupBy("component").agg(F.min("rank").alias("best"))
+    extra = materialise(docs.sparkSession, rows.join(best, "component").select(
+        "doc_id", "text_key", "copies", F.col("rank").eqNullSafe(F.col("best")).alias("chosen")
+    ).where("not chosen or copies > 1"), "extra-copies")
+
+    def same(keys: DataFrame) -> list[Column]:
+        return [docs["doc_id"].eqNullSafe(keys["doc_id"]), F.xxhash64(docs["text"]) == keys["text_key"]]
+
+    kept, repeated = docs.join(extra, same(extra), "left_anti"), extra.where("chosen")
+    if repeated.isEmpty():
+        return kept
+    return kept.union(docs.join(repeated, same(repeated), "left_semi").dropDuplicates(["doc_id", "text"]))
+
+
+def _components(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text_key``, number of shingles ``n`` and ``component`` of every row of ``docs``."""
     spark = docs.sparkSession
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     rows = materialise(spark, _profiles(texts), "shingle-profiles")
@@ -103,19 +134,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     rest = materialise(spark, _compare(open_pairs, shingles), "other-overlaps")
     parts = connected_components(links.union(rest.where("linked").select("a", "b")))
 
-    labelled = (rows.join(parts.withColumnRenamed("node", "set_id"), "set_id", "left")
-                .withColumn("component", F.coalesce("component", "set_id")))
-    first = labelled.where("n > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return labelled.join(first, "component", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"),
-        F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
-
-
-def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id names their component: one document of each group of near
-    duplicates.  Rows without an id stay."""
-    extra = near_duplicates(docs).where("component_id != doc_id").select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    return (rows.join(parts.withColumnRenamed("node", "set_id"), "set_id", "left")
+            .select("doc_id", "text_key", "n", F.coalesce("component", "set_id").alias("component")))
 
 
 def _profiles(texts: DataFrame) -> DataFrame:

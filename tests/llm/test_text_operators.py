@@ -172,6 +172,16 @@ def test_near_duplicates_of_repeated_rows(docs):
     assert once == twice
 
 
+def test_one_row_of_each_group_stays(spark):
+    a, b, c, d = (prose(400 + i, 40) for i in range(4))
+    rows = [(1, a), (1, a), (2, a + " more"), (2, b), (None, c), (None, c), (None, a), (5, d), (4, d), (6, None), (6, None), (7, "")]
+    df = spark.createDataFrame([(*row, str(i)) for i, row in enumerate(rows)], "doc_id bigint, text string, text_key string")
+    kept = jaccard.keep_one_of_each(df)
+    assert kept.columns == df.columns
+    assert sorted((r["doc_id"] or 0, r["text"] or "") for r in kept.collect()) == [
+        (0, c), (1, a), (2, b), (4, d), (6, ""), (6, ""), (7, "")]
+
+
 def test_near_duplicates_in_a_family_of_edited_copies(spark):
     """Copies of one text around the threshold, copies of copies, and shortened ones: some link only
     with each other, some with nothing."""
