@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larkspur.llm import chunked_bpe, decontaminate, jaccard, lattice_lm, outliers, secret_scan, sharding, token_files, url_rules
+from larkspur.llm import (chunked_bpe, decontaminate, jaccard, lattice_lm, lexical_search, outliers, secret_scan,
+                          sharding, token_files, url_rules, vector_search)
 from larkspur.session import new_work_dir
 from larkspur.sources.tables import read_table
 
@@ -79,3 +80,15 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of near duplicates."""
     return jaccard.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest of all embeddings for every twentieth id."""
+    vectors = read_table(spark, folder, "embeddings")
+    return vector_search.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match the words of each test item best."""
+    return lexical_search.rank_documents(read_table(spark, folder, "documents"),
+                                         read_table(spark, folder, "benchmark"), k=20)
