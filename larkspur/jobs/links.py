@@ -99,14 +99,16 @@ def page_cache_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return upsert_page_store(spark, f"{new_work_dir(spark, 'page_store')}/store", fetched)
 
 
-def page_fetcher(spark: SparkSession, folder: str, fetcher=None,
-                 max_concurrency: int = 16) -> DataFrame:
+def page_fetcher(spark: SparkSession, folder: str, fetcher=None, max_concurrency: int = 16,
+                 max_page_bytes: int = pages.MAX_PAGE_BYTES) -> DataFrame:
     """Fetch every music link that neither the ``fetched_pages`` table nor an earlier run has a
     page for, append the outcomes to the crawl log (:func:`crawl_log`, which link enrichment
-    reads) and merge them into the folder's long-lived page store; returns the appended rows."""
+    reads) and merge them into the folder's long-lived page store; returns the appended rows.
+    A page of more than ``max_page_bytes`` is logged with its status but without its source."""
     log = crawl_log(spark, folder)
     pending = pages.pending_fetches(read_table(spark, folder, "post_messages"), log)
     run_dir = f"{_source_dir(spark, folder, 'crawl_log')}/run={uuid.uuid4().hex[:12]}"
+    fetcher = fetcher or pages.http_fetcher(max_bytes=max_page_bytes)
     pages.fetch_pages(pending, fetcher, max_concurrency).write.parquet(run_dir)
     appended = spark.read.parquet(run_dir)
     store = _source_dir(spark, folder, "page_store_bucketed")

@@ -92,6 +92,11 @@ def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
     return retail.customer_retention(_invoice(spark, folder))
 
 
+def product_companions(spark: SparkSession, folder: str) -> DataFrame:
+    """For every product, the five products most often bought on the same invoice."""
+    return retail.product_companions(_invoice(spark, folder))
+
+
 def approx_distinct_customers_by_country(spark: SparkSession, folder: str) -> DataFrame:
     return retail.approx_distinct_customers_by_country(_invoice(spark, folder))
 

@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 from larkspur.jobs.common import save_and_read, source_key, table_dir
 from larkspur.jobs.links import crawl_log
 from larkspur.operators import sketches
-from larkspur.plans import links, posts
+from larkspur.plans import links, pages, posts
 from larkspur.session import new_work_dir, sized_session, trigger_bytes
 from larkspur.sources.files import read_csv_sink
 from larkspur.sources.tables import (child_names, path_exists, stream_table, table_bytes,
-                                     table_files)
+                                     read_table, table_files)
 from larkspur.streaming import jobs as stream_jobs
+from larkspur.streaming import link_service as service
+from larkspur.streaming import removals
 from larkspur.streaming.runner import drain
 
 
@@ -235,3 +237,26 @@ def approx_heavy_hitter_links(spark: SparkSession, folder: str) -> DataFrame:
     share = sketches.report_threshold(HEAVY_SHARE_IN, HEAVY_SHARE_OUT)
     return (sketches.heavy_hitters(summary, share)
             .select(F.col("item").alias("link"), F.col("cnt").alias("est_posts")))
+
+
+def link_service(spark: SparkSession, folder: str, fetch=None) -> DataFrame:
+    """Run the link service over the message log and return its classified link records.
+
+    ``fetch`` gets the pages behind links; by default the ``fetched_pages`` table takes the place of
+    the web.  A later run continues where the last one stopped."""
+    session = _stream_session(spark, folder)
+    work = _standing_dir(spark, folder, "link_service")
+    records = _messages(session, folder).select("msg_partition", "msg_offset", "msg_ts", "value")
+    fetch = fetch or pages.recorded_fetches(read_table(spark, folder, "fetched_pages"))
+    drain(service.serve_links(records, work, f"{work}/checkpoint", fetch))
+    return service.read_links(spark, work)
+
+
+def deleted_post_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive the posts of the message log without those that their authors deleted.
+
+    A later run continues where the last one stopped, and deletes stored posts too."""
+    session = _stream_session(spark, folder)
+    work = _standing_dir(spark, folder, "kept_posts")
+    drain(removals.archive_kept_posts(_messages(session, folder), work, f"{work}/checkpoint"))
+    return removals.kept_posts(spark, work)

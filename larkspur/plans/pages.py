@@ -13,7 +13,7 @@ import socket
 import urllib.error
 import urllib.parse
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -48,13 +48,15 @@ def current_pages(fetched: DataFrame) -> DataFrame:
                          F.col("p.fetched_at").alias("fetched_at"))
 
 
-def page_metadata(pages: DataFrame, properties: dict[str, str] | None = None) -> DataFrame:
-    """``url`` and one column per property from each page's meta tags, references decoded."""
+def page_metadata(pages: DataFrame, properties: dict[str, str] | None = None,
+                  keep: Sequence[str] = ("url",)) -> DataFrame:
+    """The columns ``keep`` and one column per property from each page's meta tags, references
+    decoded."""
     props = properties or LINK_PROPERTIES
-    tagged = pages.select("url", meta_tags(F.col("html")).alias("_tags"))
-    raw = tagged.select("url", *[meta_property(F.col("_tags"), p).alias(c)
+    tagged = pages.select(*keep, meta_tags(F.col("html")).alias("_tags"))
+    raw = tagged.select(*keep, *[meta_property(F.col("_tags"), p).alias(c)
                                  for c, p in props.items()])
-    return raw.select("url", *[decode_references(F.col(c)).alias(c) for c in props])
+    return raw.select(*keep, *[decode_references(F.col(c)).alias(c) for c in props])
 
 
 # --- page store ----------------------------------------------------------------------------
@@ -146,10 +148,14 @@ def http_fetcher(timeout: float = 10.0, max_bytes: int = MAX_PAGE_BYTES) \
         -> Callable[[str], tuple[int | None, str | None]]:
     """Fetch a URL with a time-out; returns ``(status, html)``, with HTML only for status 200
     and pages of at most ``max_bytes``, and ``(None, None)`` when the request times out or
-    cannot connect, or the URL isn't a public web address (posts may name any address)."""
-    opener = urllib.request.build_opener(_PublicRedirects)
+    cannot connect, or the URL isn't a public web address (posts may name any address).
+
+    The fetcher is sent to tasks, so it makes the opener, which can't be sent, at its first use."""
+    opener = None
 
     def fetch(url: str) -> tuple[int | None, str | None]:
+        nonlocal opener
+        opener = opener or urllib.request.build_opener(_PublicRedirects)
         try:
             if not is_public_address(url):
                 return None, None
@@ -167,6 +173,16 @@ def http_fetcher(timeout: float = 10.0, max_bytes: int = MAX_PAGE_BYTES) \
 FETCH_SCHEMA = "url STRING, fetched_at TIMESTAMP, http_status INT, html STRING"
 
 
+def recorded_fetches(log: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A stand-in for the web: fetching a URL gives its latest successful fetch in a crawl log, and a
+    time-out when it has none.  For running a service again on recorded pages."""
+    def fetch(urls: DataFrame) -> DataFrame:
+        pages = current_pages(log.join(urls, "url", "left_semi"))
+        return urls.select("url").distinct().join(pages, "url", "left").select(
+            "url", "fetched_at", F.when(F.col("html").isNotNull(), F.lit(200)).alias("http_status"), "html")
+    return fetch
+
+
 def fetch_pages(urls: DataFrame, fetcher: Callable[[str], tuple[int | None, str | None]]
                 | None = None, max_concurrency: int = 16) -> DataFrame:
     """Fetch each distinct URL once, in at most ``max_concurrency`` parallel tasks.

@@ -58,14 +58,20 @@ def term_tracked_posts(messages: DataFrame, terms: Iterable[str] = TRACKED_TERMS
     return hits.where(F.size("matched_terms") > 0)
 
 
+def tracked_link_posts(messages: DataFrame, terms: Iterable[str] = TRACKED_TERMS,
+                       host: str = MUSIC_HOST) -> DataFrame:
+    """Parsed messages to forward: a JSON object whose first link is a music link and whose
+    text or links mention a tracked term."""
+    return parse_messages(messages).where(
+        F.col("is_valid") & is_music_link(F.col("first_url"), host)
+        & (F.size(matched_terms(F.col("text"), F.col("urls"), terms)) > 0))
+
+
 def ingest_filter(messages: DataFrame, terms: Iterable[str] = TRACKED_TERMS,
                   host: str = MUSIC_HOST) -> DataFrame:
-    """Raw messages to forward: a JSON object whose first link is a music link and whose
-    text or links mention a tracked term.  The payload is passed on byte for byte."""
-    parsed = parse_messages(messages)
-    keep = (F.col("is_valid") & is_music_link(F.col("first_url"), host)
-            & (F.size(matched_terms(F.col("text"), F.col("urls"), terms)) > 0))
-    return parsed.where(keep).select("msg_id", "value")
+    """Raw messages to forward (:func:`tracked_link_posts`).  The payload is passed on byte for
+    byte."""
+    return tracked_link_posts(messages, terms, host).select("msg_id", "value")
 
 
 def quarantine(messages: DataFrame) -> DataFrame:
@@ -92,10 +98,14 @@ def music_posts_by_time(messages: DataFrame, host: str = MUSIC_HOST) -> DataFram
 
 # --- batch-only rankings and rollups --------------------------------------------------------
 
-def first_delivery_posts(messages: DataFrame, host: str = MUSIC_HOST) -> DataFrame:
+def first_delivery_posts(messages: DataFrame, host: str = MUSIC_HOST,
+                         with_user: bool = False) -> DataFrame:
     """One row per post id among music-link posts: its earliest message (smallest msg_ts,
-    then msg_id).  Posts without an id are left out."""
+    then msg_id).  Posts without an id are left out, and ``with_user`` messages without a user id
+    too, before the earliest is picked."""
     parsed = music_link_posts(parse_messages(messages), host).where(F.col("post_id").isNotNull())
+    if with_user:
+        parsed = parsed.where(F.col("user_id").isNotNull())
     staged = parsed.select("post_id", "msg_id", "msg_ts", "user_id", "user_name",
                            item_link(F.col("first_url")).alias("link"))
     return earliest_per_key(staged, "post_id", [F.col("msg_ts"), F.col("msg_id")],
@@ -120,7 +130,7 @@ def top_linked_items(messages: DataFrame, k: int = 20, host: str = MUSIC_HOST) -
 
 def user_link_activity(messages: DataFrame, host: str = MUSIC_HOST) -> DataFrame:
     """Per author: music-link posts, distinct item links, first and last post time."""
-    posts = first_delivery_posts(messages, host).where(F.col("user_id").isNotNull())
+    posts = first_delivery_posts(messages, host, with_user=True)
     return posts.groupBy("user_id").agg(
         F.min_by("user_name", F.struct("msg_ts", "msg_id")).alias("user_name"),
         F.count(F.lit(1)).alias("n_posts"),

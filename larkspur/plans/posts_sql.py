@@ -71,14 +71,19 @@ TERM_TRACKED_POSTS_SQL = PARSED_POSTS + f"""
 SELECT msg_id, post_id, matched_terms FROM t WHERE len(matched_terms) > 0
 """
 
-_FIRST_DELIVERY = PARSED_POSTS + f"""
+def _first_delivery(condition: str = "post_id IS NOT NULL") -> str:
+    """Music-link posts by their first delivery among the messages that meet a condition."""
+    return PARSED_POSTS + f"""
 , f AS (
   SELECT * FROM p
   WHERE is_valid AND has_text AND regexp_matches(first_url, '{MUSIC_LINK_RE}')
-    AND post_id IS NOT NULL
+    AND {condition}
   QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY msg_ts, msg_id) = 1)
 """
 
+
+_FIRST_DELIVERY = _first_delivery()
+
 TOP_LINKED_ITEMS_SQL = _FIRST_DELIVERY + """
 , l AS (SELECT split_part(first_url, '?', 1) AS link, count(*) AS n_posts,
                count(DISTINCT user_id) AS n_users FROM f GROUP BY 1)
@@ -86,11 +91,11 @@ SELECT CAST(row_number() OVER (ORDER BY n_posts DESC, link) AS INT) AS rank, lin
 FROM l ORDER BY n_posts DESC, link LIMIT 20
 """
 
-USER_LINK_ACTIVITY_SQL = _FIRST_DELIVERY + """
+USER_LINK_ACTIVITY_SQL = _first_delivery("post_id IS NOT NULL AND user_id IS NOT NULL") + """
 SELECT user_id, arg_min(user_name, (msg_ts, msg_id)) AS user_name, count(*) AS n_posts,
        count(DISTINCT split_part(first_url, '?', 1)) AS n_links,
        min(msg_ts) AS first_post_at, max(msg_ts) AS last_post_at
-FROM f WHERE user_id IS NOT NULL GROUP BY user_id
+FROM f GROUP BY user_id
 """
 
 CORRUPT_MESSAGE_QUARANTINE_SQL = """

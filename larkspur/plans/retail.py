@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larkspur.functions.dates import local_invoice_time
+from larkspur.operators.baskets import top_companions
 from larkspur.operators.dedup import count_copies
 from larkspur.operators.extremes import extreme_keys, extreme_rows
 
@@ -210,3 +211,15 @@ def customer_retention(invoice: DataFrame) -> DataFrame:
         Window.partitionBy("cohort_month"))
     return (counts.withColumn("cohort_size", size)
             .withColumn("retention", F.col("n_active") / F.col("cohort_size")))
+
+
+def product_companions(invoice: DataFrame, k: int = 5) -> DataFrame:
+    """For every product, the ``k`` others bought together with it on the most invoices, and the
+    ``share`` of its invoices that this is.  Cancellations, returns and codes that aren't products
+    don't count; a product counts once per invoice."""
+    bought = invoice.where(~F.startswith("InvoiceNo", F.lit("C")) & (F.col("Quantity") > 0)
+                           & F.col("StockCode").rlike("^[0-9]")).select("InvoiceNo", "StockCode").distinct()
+    sold = bought.groupBy("StockCode").agg(F.count("*").alias("n_invoices"))
+    return (top_companions(bought, "InvoiceNo", "StockCode", k).withColumnRenamed("item", "StockCode")
+            .join(sold, "StockCode")
+            .select("StockCode", "rank", "companion", "n_together", (F.col("n_together") / F.col("n_invoices")).alias("share")))

@@ -126,3 +126,13 @@ SELECT CAST(cohort AS DATE) AS cohort_month, CAST(datediff('month', cohort, m) A
        count(*)::DOUBLE / any_value(cohort_size) AS retention
 FROM p JOIN f USING (c) JOIN s USING (cohort) WHERE m IS NOT NULL GROUP BY 1, 2
 """
+
+PRODUCT_COMPANIONS_SQL = """
+WITH b AS (SELECT DISTINCT InvoiceNo, StockCode FROM invoice_lines
+           WHERE NOT starts_with(InvoiceNo, 'C') AND Quantity > 0 AND regexp_matches(StockCode, '^[0-9]')),
+t AS (SELECT x.StockCode, y.StockCode AS companion, count(*) AS n_together
+      FROM b x JOIN b y ON x.InvoiceNo = y.InvoiceNo AND x.StockCode <> y.StockCode GROUP BY 1, 2),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY StockCode ORDER BY n_together DESC, companion) AS INT) AS rank FROM t)
+SELECT r.StockCode, rank, companion, n_together, n_together / n.n AS share
+FROM r JOIN (SELECT StockCode, count(*) AS n FROM b GROUP BY 1) n ON n.StockCode = r.StockCode WHERE rank <= 5
+"""

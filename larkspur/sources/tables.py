@@ -64,13 +64,15 @@ def stream_table(spark: SparkSession, folder: str, name: str,
     A table stored as a directory is watched as it is; a table stored as a single file is
     watched through its parent folder with a file-name filter.  At most one of the limits
     may be given; a micro-batch then takes files up to that count or size (at least one
-    file), so a large backlog is worked off in several bounded batches.
+    file), so a large backlog is worked off in several bounded batches.  Files count as new
+    however old their modification time is: by default Spark would ignore those more than a week
+    older than the newest one it has seen.
     """
     if max_files_per_trigger and max_bytes_per_trigger:
         raise ValueError("give max_files_per_trigger or max_bytes_per_trigger, not both")
     path = table_path(folder, name)
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if max_bytes_per_trigger:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from larkspur.jobs import posts as jobs
 from larkspur.plans import posts, posts_sql
@@ -116,3 +117,15 @@ def test_only_one_strict_json_object_is_valid(spark, payload, valid):
 def test_wrong_weekday_name_is_no_time(spark):
     df = spark.createDataFrame([("Foo Mar 01 00:43:53 +0000 2022",), ("Tue Mar 01 00:43:53 +0000 2022",)], "t string")
     assert [r[0] is None for r in df.select(posts.created_at_ts(df.t)).collect()] == [True, False]
+
+
+def test_a_post_counts_for_its_user_when_a_later_copy_names_them(spark):
+    # Made-up deliveries of one post: the first lacks the user's id.
+    def post(user: str) -> str:
+        return ('{"id": 1, "text": "x", "user": {' + user + '}, "entities": {"urls": '
+                '[{"expanded_url": "https://open.melodia.example/track/1?s=2"}]}}')
+
+    log = spark.createDataFrame([(1, post('"name": "A"')), (2, post('"id": 7, "name": "A"'))], "msg_id bigint, value string") \
+        .withColumn("msg_ts", F.current_timestamp())
+    row = posts.user_link_activity(log).first()
+    assert (row["user_id"], row["n_posts"], row["n_links"]) == (7, 1, 1)

@@ -199,6 +199,19 @@ def test_archive_continues_until_the_log_is_replaced(spark, sf001, scratch):
     assert streams.raw_post_archive(spark, scratch).count() == 3
 
 
+def test_archive_takes_files_of_any_age(spark, sf001, scratch):
+    log = read_table(spark, sf001, "post_messages")
+    path = f"{scratch}/post_messages.parquet"
+    log.where("msg_id % 2 = 0").coalesce(1).write.parquet(path)
+    streams.raw_post_archive(spark, scratch)
+    before = set(os.listdir(path))
+    log.where("msg_id % 2 = 1").coalesce(1).write.mode("append").parquet(path)
+    for name in set(os.listdir(path)) - before:
+        old = os.path.getmtime(f"{path}/{name}") - 30 * 86_400
+        os.utime(f"{path}/{name}", (old, old))
+    assert streams.raw_post_archive(spark, scratch).count() == log.count()
+
+
 @pytest.mark.parametrize("payload", ['{"delete":{"status":{"id":1}}}', '{"id":1} broken',
                                      '{"id":1,"text":"no link"}'])
 def test_jobs_run_on_logs_without_music_links(spark, sf001, scratch, payload):
