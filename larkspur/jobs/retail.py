@@ -113,12 +113,12 @@ def invoice_csv_ingest(spark: SparkSession, folder: str, jdbc_url: str | None =
 def retail_mart_refresh(spark: SparkSession, folder: str, jdbc_url: str | None = None,
                         jdbc_table: str | None = None) -> DataFrame:
     """The whole retail job: load the invoice CSV lines like :func:`invoice_csv_ingest` with
-    cleaned descriptions, then overwrite and return the mart of the best seller's peak line and
+    cleaned descriptions into the warehouse ``invoice`` table, then overwrite and return the mart of the best seller's peak line and
     the worst seller's trough line."""
     def clean(rows: DataFrame) -> DataFrame:
         return rows.withColumn("Description", retail.clean_description(F.col("Description")))
 
-    loaded = _load_invoices(spark, folder, "invoice_cleaned", clean, jdbc_url, jdbc_table)
+    loaded = _load_invoices(spark, folder, "invoice", clean, jdbc_url, jdbc_table)
     return save_and_read(spark, retail.stock_extremes(loaded, null_codes=True), "retail_mart")
 
 

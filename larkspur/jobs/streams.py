@@ -1,25 +1,21 @@
 """Jobs that run a streaming query over the ``post_messages`` log until it is drained, then
 return the query's result table.
 
-The message archive continues where its last run stopped.  The other jobs use a fresh folder
-below the shared work folder for the checkpoint and sinks of each run.  In production the same ``larkspur.streaming.jobs`` functions run continuously with a
-processing-time trigger against a topic.
+Every job keeps its checkpoint and results per message log, and continues where its last run
+stopped: a run works off what came since.  In production the same ``larkspur.streaming`` functions run
+continuously with a processing-time trigger against a topic.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larkspur.jobs.common import save_and_read, source_key, table_dir
-from larkspur.jobs.links import crawl_log
+from larkspur.jobs.common import source_key, table_dir
+from larkspur.jobs.links import crawl_log, upsert_page_store
 from larkspur.operators import sketches
 from larkspur.plans import links, pages, posts
-from larkspur.session import new_work_dir, sized_session, trigger_bytes
+from larkspur.session import sized_session, trigger_bytes
 from larkspur.sources.files import read_csv_sink
 from larkspur.sources.tables import (child_names, path_exists, stream_table, table_bytes,
                                      read_table, table_files)
@@ -42,22 +38,11 @@ def _stream_session(spark: SparkSession, folder: str) -> SparkSession:
     return sized_session(spark, batch)
 
 
-@contextmanager
-def _page_meta(spark: SparkSession, folder: str, name: str) -> Iterator[DataFrame]:
-    """The page metadata snapshot for stream-static joins.
-
-    Pages are parsed once and the result saved; the saved table is hash-partitioned by URL
-    and cached for the life of the stream, so every micro-batch joins against executor
-    memory and shuffles only its own rows (a lost executor's share is re-read from the
-    saved table)."""
-    saved = save_and_read(spark, links.page_meta_table(crawl_log(spark, folder)),
-                          f"{name}/page_meta-{uuid.uuid4().hex[:12]}")
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    meta = saved.repartition(partitions, "url").persist()
-    try:
-        yield meta
-    finally:
-        meta.unpersist()
+def _page_meta(spark: SparkSession, folder: str, work: str) -> stream_jobs.PageMeta:
+    """Metadata of the crawled pages for the links of a batch, from a page store that is brought up
+    to date first."""
+    upsert_page_store(spark, f"{work}/pages", crawl_log(spark, folder))
+    return links.stored_page_meta(spark, f"{work}/pages")
 
 
 def _standing_dir(spark: SparkSession, folder: str, name: str) -> str:
@@ -106,7 +91,7 @@ def archive_posts_by_language(spark: SparkSession, folder: str) -> DataFrame:
 
 def post_ingest_filter(spark: SparkSession, folder: str) -> DataFrame:
     session = _stream_session(spark, folder)
-    work = new_work_dir(spark, "post_ingest_filter")
+    work = _standing_dir(spark, folder, "post_ingest_filter")
     drain(stream_jobs.forward_tracked_posts(_messages(session, folder), f"{work}/forwarded",
                                             f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/forwarded")
@@ -114,7 +99,7 @@ def post_ingest_filter(spark: SparkSession, folder: str) -> DataFrame:
 
 def corrupt_message_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     session = _stream_session(spark, folder)
-    work = new_work_dir(spark, "corrupt_message_quarantine")
+    work = _standing_dir(spark, folder, "corrupt_message_quarantine")
     drain(stream_jobs.quarantine_messages(_messages(session, folder), f"{work}/quarantine",
                                           f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/quarantine")
@@ -122,10 +107,9 @@ def corrupt_message_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 def link_enrichment(spark: SparkSession, folder: str) -> DataFrame:
     session = _stream_session(spark, folder)
-    work = new_work_dir(spark, "link_enrichment")
-    with _page_meta(session, folder, "link_enrichment") as meta:
-        drain(stream_jobs.enrich_links(_messages(session, folder), meta, f"{work}/links",
-                                       f"{work}/checkpoint"))
+    work = _standing_dir(spark, folder, "link_enrichment")
+    meta = _page_meta(session, folder, work)
+    drain(stream_jobs.enrich_links(_messages(session, folder), meta, f"{work}/links", f"{work}/checkpoint"))
     if not path_exists(spark, f"{work}/links"):
         return spark.createDataFrame([], LINK_RECORD_SCHEMA)
     return spark.read.schema(f"{LINK_RECORD_SCHEMA}, batch INT").parquet(f"{work}/links") \
@@ -143,10 +127,9 @@ UNCLASSIFIED_SCHEMA = "msg_id BIGINT, url STRING, user STRING, type STRING, reas
 
 def _route(spark: SparkSession, folder: str) -> str:
     session = _stream_session(spark, folder)
-    work = new_work_dir(spark, "link_routing")
-    with _page_meta(session, folder, "link_routing") as meta:
-        drain(stream_jobs.route_links(_messages(session, folder), meta, f"{work}/classified",
-                                      f"{work}/unclassified", f"{work}/checkpoint"))
+    work = _standing_dir(spark, folder, "link_routing")
+    drain(stream_jobs.route_links(_messages(session, folder), _page_meta(session, folder, work), f"{work}/classified",
+                                  f"{work}/unclassified", f"{work}/checkpoint"))
     return work
 
 
@@ -173,10 +156,9 @@ def unclassified_links(spark: SparkSession, folder: str) -> DataFrame:
 
 def link_category_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
     session = _stream_session(spark, folder)
-    work = new_work_dir(spark, "link_category_counts")
-    with _page_meta(session, folder, "link_category_counts") as meta:
-        drain(stream_jobs.count_categories(_messages(session, folder), meta, f"{work}/counts",
-                                           f"{work}/checkpoint"))
+    work = _standing_dir(spark, folder, "link_category_counts")
+    drain(stream_jobs.count_categories(_messages(session, folder), _page_meta(session, folder, work),
+                                       f"{work}/counts", f"{work}/checkpoint"))
     if not path_exists(spark, f"{work}/counts"):
         return spark.createDataFrame([], stream_jobs.CATEGORY_COUNTS_SCHEMA)
     return spark.read.schema(stream_jobs.CATEGORY_COUNTS_SCHEMA).parquet(f"{work}/counts")
@@ -185,7 +167,7 @@ def link_category_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
 def hourly_music_link_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Posts and distinct users per posting hour, for the whole log."""
     session = _stream_session(spark, folder)
-    work = new_work_dir(spark, "hourly_music_link_counts")
+    work = _standing_dir(spark, folder, "hourly_music_link_counts")
     drain(stream_jobs.count_by_hour(_messages(session, folder), "user_id", work, f"{work}/checkpoint"))
     if not path_exists(spark, f"{work}/hours"):
         return spark.createDataFrame([], "window_start TIMESTAMP, window_end TIMESTAMP, n_posts BIGINT, n_users BIGINT")
@@ -198,7 +180,7 @@ def hourly_music_link_counts(spark: SparkSession, folder: str) -> DataFrame:
 def trending_items_hourly(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """For every posting hour, the ``k`` item links with the most posts."""
     session = _stream_session(spark, folder)
-    work = new_work_dir(spark, "trending_items_hourly")
+    work = _standing_dir(spark, folder, "trending_items_hourly")
     drain(stream_jobs.count_by_hour(_messages(session, folder), "link", work, f"{work}/checkpoint"))
     if not path_exists(spark, f"{work}/hours"):
         counts = spark.createDataFrame([], "window_start TIMESTAMP, link STRING, n_posts BIGINT")
@@ -212,7 +194,7 @@ DELIVERIES_SCHEMA = "post_id BIGINT, msg_id BIGINT, msg_ts TIMESTAMP, n_deliveri
 
 def redelivered_message_removal(spark: SparkSession, folder: str) -> DataFrame:
     session = _stream_session(spark, folder)
-    work = new_work_dir(spark, "redelivered_message_removal")
+    work = _standing_dir(spark, folder, "redelivered_message_removal")
     drain(stream_jobs.first_deliveries(_messages(session, folder), f"{work}/posts",
                                        f"{work}/checkpoint"))
     if not path_exists(spark, f"{work}/posts"):
@@ -228,7 +210,7 @@ HEAVY_SHARE_IN, HEAVY_SHARE_OUT = 0.01, 0.005
 
 def approx_heavy_hitter_links(spark: SparkSession, folder: str) -> DataFrame:
     session = _stream_session(spark, folder)
-    work = new_work_dir(spark, "approx_heavy_hitter_links")
+    work = _standing_dir(spark, folder, "approx_heavy_hitter_links")
     drain(stream_jobs.heavy_hitter_links(_messages(session, folder), f"{work}/summary",
                                          f"{work}/checkpoint"))
     versions = spark.read.parquet(f"{work}/summary")

@@ -9,12 +9,15 @@ join splits the partition of a hot URL (skew-join handling).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larkspur.functions.posts import MUSIC_HOST, item_link
 from larkspur.operators.skew import split_hot_join
-from larkspur.plans.pages import current_pages, is_success, music_link_messages, page_metadata
+from larkspur.plans.pages import (STORE_BUCKETS, STORE_SCHEMA, current_pages, is_success, music_link_messages,
+                                  page_metadata, store_bucket)
 from larkspur.plans.posts import ranked
 from larkspur.plans.retail import OUTER_SPACE
 
@@ -37,6 +40,19 @@ def page_meta_table(fetched: DataFrame) -> DataFrame:
     return meta.select("url", *META_FIELDS, F.lit(True).alias("has_page"))
 
 
+def stored_page_meta(spark: SparkSession, store: str, buckets: int = STORE_BUCKETS) -> Callable[[DataFrame], DataFrame]:
+    """Page metadata for some links from the page store at ``store``.
+
+    Every call reads the store as it is then, and only the buckets of the links asked for, so pages
+    that are merged into it while a stream runs appear in the next batch."""
+    def find(urls: DataFrame) -> DataFrame:
+        touched = [r["bucket"] for r in urls.select(store_bucket(F.col("url"), buckets).alias("bucket")).distinct().collect()]
+        pages = (spark.read.schema(STORE_SCHEMA).parquet(store).where(F.col("bucket").isin(touched) & F.col("html").isNotNull())
+                 .join(urls.select("url").distinct(), "url", "left_semi"))
+        return page_metadata(pages).select("url", *META_FIELDS, F.lit(True).alias("has_page"))
+    return find
+
+
 def enrich(messages: DataFrame, meta: DataFrame, host: str = MUSIC_HOST) -> DataFrame:
     """Music-link messages with the page metadata of their first link and the author's
     plain name.  Extra columns ``msg_ts``, ``post_id`` and ``has_page`` support the reports."""

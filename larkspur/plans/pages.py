@@ -33,6 +33,7 @@ LINK_PROPERTIES = {
 }
 
 STORE_COLUMNS = ["url", "html", "fetched_at", "last_status", "last_attempt_at"]
+STORE_SCHEMA = "url STRING, html STRING, fetched_at TIMESTAMP, last_status INT, last_attempt_at TIMESTAMP, bucket INT"
 
 
 def is_success(status: str = "http_status", html: str = "html"):

@@ -10,6 +10,8 @@ stop a stream.  ``interval=None`` processes what is available and stops.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,6 +24,15 @@ from larkspur.sources.files import NULL_TOKEN, escape_null_token
 from larkspur.sources.tables import child_names, path_exists
 from larkspur.streaming.runner import with_trigger
 
+# Page metadata (:func:`larkspur.plans.links.page_meta_table`) as a table, or as a function that gives
+# it for the links (``url``) of a batch, e.g. :func:`larkspur.plans.links.stored_page_meta`.
+PageMeta = DataFrame | Callable[[DataFrame], DataFrame]
+
+
+def _meta_for(meta: PageMeta, posts: DataFrame) -> DataFrame:
+    return meta(posts.select("url").distinct()) if callable(meta) else meta
+
+
 # Event-time lateness accepted by the hourly jobs.
 LATENESS = "12 hours"
 
@@ -59,9 +70,9 @@ def quarantine_messages(messages: DataFrame, path: str, checkpoint: str,
     return _file_sink(posts.quarantine(messages), path, checkpoint, interval)
 
 
-def enrich_links(messages: DataFrame, meta: DataFrame, path: str, checkpoint: str,
+def enrich_links(messages: DataFrame, meta: PageMeta, path: str, checkpoint: str,
                  interval: str | None = None, host: str = MUSIC_HOST) -> StreamingQuery:
-    """Join music-link posts to the page metadata table and append the link records as
+    """Join music-link posts to the page metadata and append the link records as
     Parquet below ``batch=<id>`` (dynamic overwrite, so a replayed batch replaces its own
     output).  The join runs per batch, where URLs holding a large share of the batch are
     joined against a broadcast of just their metadata rows instead of being shuffled into
@@ -74,7 +85,7 @@ def enrich_links(messages: DataFrame, meta: DataFrame, path: str, checkpoint: st
             if posts.isEmpty():
                 return
             partitions = int(posts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-            records = links.link_enrichment(links.with_pages(posts, meta, partitions))
+            records = links.link_enrichment(links.with_pages(posts, _meta_for(meta, posts), partitions))
             (records.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
              .partitionBy("batch").option("partitionOverwriteMode", "dynamic").parquet(path))
         finally:
@@ -89,7 +100,7 @@ CSV_OPTIONS = {"header": "true", "sep": ";", "escape": '"', "nullValue": NULL_TO
                "ignoreTrailingWhiteSpace": "false"}
 
 
-def route_links(messages: DataFrame, meta: DataFrame, classified_root: str,
+def route_links(messages: DataFrame, meta: PageMeta, classified_root: str,
                 unclassified_root: str, checkpoint: str, interval: str | None = None,
                 fmt: str = "csv", host: str = MUSIC_HOST) -> StreamingQuery:
     """Classify enriched links and append each category to its own folder
@@ -111,7 +122,7 @@ def route_links(messages: DataFrame, meta: DataFrame, classified_root: str,
             if posts.isEmpty():
                 return
             partitions = int(posts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-            batch = links.classify(links.with_pages(posts, meta, partitions)).persist()
+            batch = links.classify(links.with_pages(posts, _meta_for(meta, posts), partitions)).persist()
             tagged = batch.withColumn("batch", F.lit(batch_id))
             outputs = [
                 (tagged.where(F.col("category").isNotNull())
@@ -140,7 +151,7 @@ def route_links(messages: DataFrame, meta: DataFrame, classified_root: str,
 CATEGORY_COUNTS_SCHEMA = "category STRING, n_posts BIGINT"
 
 
-def count_categories(messages: DataFrame, meta: DataFrame, path: str, checkpoint: str,
+def count_categories(messages: DataFrame, meta: PageMeta, path: str, checkpoint: str,
                      interval: str | None = None, host: str = MUSIC_HOST) -> StreamingQuery:
     """Running count of classified links per category; after every batch the full, small
     result table (one row per category) replaces the published one at ``path``.
@@ -156,7 +167,7 @@ def count_categories(messages: DataFrame, meta: DataFrame, path: str, checkpoint
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         per_url = batch.groupBy("url").agg(F.count(F.lit(1)).alias("n_posts"))
-        per_category = (per_url.join(meta.select("url", "type"), on="url", how="inner")
+        per_category = (per_url.join(_meta_for(meta, per_url).select("url", "type"), on="url", how="inner")
                         .select(links.category_of(F.col("type")).alias("category"), "n_posts")
                         .where(F.col("category").isNotNull()))
         previous = _previous_totals(spark, totals_root, batch_id)
