@@ -85,18 +85,27 @@ def stitch(path: str, chunks: Iterable[Pieces]) -> bytes:
     out: list[np.ndarray] = []
     current: Pieces | None = None
     begin = 0  # boundary from which the current pieces count
+    waiting: list[str] = []  # text from there on that is to be encoded in one piece
+    length = tried = 0
     for follower in chunks:
         if current is None:
             current = follower
             continue
-        ends = current.settled()
-        common = np.intersect1d(ends[ends > begin], follower.ends)
-        if common.size:
-            out.append(current.between(begin, int(common[0])))
-            current, begin = follower, int(common[0])
-        else:
-            known = current.text[begin - current.start:]
-            current = encode_pieces(path, begin, known + follower.text[begin + len(known) - follower.start:])
+        if not waiting:
+            ends = current.settled()
+            common = np.intersect1d(ends[ends > begin], follower.ends)
+            if common.size:
+                out.append(current.between(begin, int(common[0])))
+                current, begin, tried = follower, int(common[0]), 0
+                continue
+            waiting = [current.text[begin - current.start:]]
+            length = len(waiting[0])
+        waiting.append(follower.text[begin + length - follower.start:])
+        length += len(waiting[-1])
+        if length >= 2 * tried:  # a long run is encoded each time that it has doubled, not for every chunk
+            current, waiting, tried = encode_pieces(path, begin, "".join(waiting)), [], length
+    if waiting:
+        current = encode_pieces(path, begin, "".join(waiting))
     if current is not None and len(current.ends):
         out.append(current.between(begin, int(current.ends[-1])))
     return b"".join(ids.tobytes() for ids in out)

@@ -1,22 +1,25 @@
 """Test items of benchmarks that occur in documents, also where the copy was edited.
 
-Every three-word seed of the items that a document holds leads to a passage that may hold an item,
-and a Smith-Waterman alignment of the words scores each passage.  No seed is left out: an edited copy
-may keep only those that are common elsewhere."""
+A seed is a run of at least three words of an item that few other items have.  Every seed found in a
+document leads to a passage that may hold its item, and a Smith-Waterman alignment of the words scores
+each passage.  Everyday phrases that many items share are no seeds by themselves, only together with the
+words after them, so they don't lead to a passage for each of these items."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larkspur.llm.words import PUNCTUATION, hash_words, slices
+from larkspur.llm.words import PUNCTUATION, Words, hash_words, slices
 
-SEED_WORDS = 3
+SEED_WORDS, LONGEST_SEED = 3, 8
+RARE_ITEMS = 8  # a seed of fewer than LONGEST_SEED words is in no more items than this
 # Alignment: points for equal words, and what an exchanged, missing or additional word costs.
 MATCH, MISMATCH, GAP = 2, 1, 1
 MIN_SCORE = 0.5  # of the score of an exact copy
@@ -24,19 +27,53 @@ BLOCK_BYTES = 16 << 20  # of item text that every task holds at once
 _ALIGN_CELLS = 4_000_000
 
 
+class _Seeds(NamedTuple):
+    """Where each seed of one length occurs in the items, sorted by its hash."""
+
+    grams: np.ndarray
+    item: np.ndarray
+    place: np.ndarray
+
+
 class _Items:
-    """A block of test items: their words, and where each three-word seed occurs in them."""
+    """A block of test items: their words and seeds."""
 
     def __init__(self, ids: pa.Array, texts: pa.Array):
         words = hash_words(texts, PUNCTUATION)
         self.ids, self.words, self.bounds = ids, words.hashes, words.bounds
-        self.seeds, bounds = words.grams(SEED_WORDS)
-        self.item = np.repeat(np.arange(len(ids)), np.diff(bounds))
-        self.place = np.arange(len(self.seeds)) - bounds[:-1][self.item]
-
-    def sort(self) -> None:
-        order = np.argsort(self.seeds, kind="stable")
-        self.seeds, self.item, self.place = self.seeds[order], self.item[order], self.place[order]
+        found: dict[int, list[np.ndarray]] = {}
+        open_ = np.ones(len(self.words), bool)  # words that no seed begins with yet
+        seeded = np.zeros(len(ids), bool)
+        for size in [*range(SEED_WORDS, LONGEST_SEED + 1), SEED_WORDS]:
+            grams, bounds = words.grams(size)
+            item = np.repeat(np.arange(len(ids)), np.diff(bounds))
+            place = np.arange(len(grams)) - bounds[:-1][item]
+            if size in found:  # last, short items that consist of shared phrases: these are their seeds
+                chosen = ~seeded[item]
+            else:
+                chosen = open_[self.bounds[item] + place] & ((size == LONGEST_SEED) | (_holders(grams, item) <= RARE_ITEMS))
+            open_[(self.bounds[item] + place)[chosen]] = False
+            seeded[item[chosen]] = True
+            found.setdefault(size, []).append(np.stack([grams[chosen].view(np.int64), item[chosen], place[chosen]]))
+        self.seeds: dict[int, _Seeds] = {}
+        for size, parts in found.items():
+            grams, item, place = np.concatenate(parts, axis=1)
+            order = np.argsort(grams.view(np.uint64), kind="stable")
+            if len(order):
+                self.seeds[size] = _Seeds(grams.view(np.uint64)[order], item[order], place[order])
+
+
+def _holders(grams: np.ndarray, item: np.ndarray) -> np.ndarray:
+    """For each gram, how many different items have it."""
+    order = np.lexsort([item, grams])
+    grams, item = grams[order], item[order]
+    fresh = np.ones(len(grams), bool)
+    fresh[1:] = grams[1:] != grams[:-1]
+    group = np.cumsum(fresh) - 1
+    fresh[1:] |= item[1:] != item[:-1]
+    out = np.zeros(len(grams), np.int64)
+    out[order] = np.bincount(group, fresh, minlength=1)[group]
+    return out
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
@@ -54,16 +91,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCO
 
 
 def drop_leaked(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that hold no test item.  Removal goes by ``doc_id``."""
-    leaked = find_leaks(docs, benchmark).select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti").select(*docs.columns)
+    """The rows of ``docs`` whose text holds no test item, whatever their ids."""
+    key = F.xxhash64("text")
+    leaked = find_leaks(docs.select(key.alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("leaked")).distinct()
+    return docs.join(leaked, key == F.col("leaked"), "left_anti")
 
 
 def _find_block(docs: DataFrame, benchmark: DataFrame, min_score: float) -> DataFrame:
     table = benchmark.select("item_id", "text").toArrow().combine_chunks()
     columns = [c.combine_chunks() if isinstance(c, pa.ChunkedArray) else c for c in table.columns]
     items = _Items(*columns)
-    items.sort()
     id_type, item_type = (d.schema[c].dataType.simpleString() for d, c in ((docs, "doc_id"), (benchmark, "item_id")))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,20 +129,25 @@ def _lookup(grams: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return at[hit], maybe[hit]
 
 
+def _seed_hits(words: Words, size: int, seeds: _Seeds) -> np.ndarray:
+    """Text, item, and the word where a copy of the item would begin, for every seed in the texts."""
+    grams, bounds = words.grams(size)
+    seed, gram = _lookup(grams, seeds.grams)
+    copies = np.searchsorted(seeds.grams, seeds.grams[seed], side="right") - seed
+    gram = np.repeat(gram, copies)
+    doc = np.searchsorted(bounds, gram, side="right") - 1
+    seed = np.repeat(seed - np.cumsum(copies) + copies, copies) + np.arange(copies.sum())
+    return np.stack([doc, seeds.item[seed], gram - bounds[doc] + words.bounds[doc] - seeds.place[seed]])
+
+
 def _scores(texts: pa.Array, items: _Items) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text, item and best score of every pair that shares a seed."""
     words = hash_words(texts, PUNCTUATION)
-    grams, bounds = words.grams(SEED_WORDS)
-    seed, gram = _lookup(grams, items.seeds)
-    copies = np.searchsorted(items.seeds, items.seeds[seed], side="right") - seed
-    doc = np.searchsorted(bounds, np.repeat(gram, copies), side="right") - 1
-    seed = np.repeat(seed - np.cumsum(copies) + copies, copies) + np.arange(copies.sum())
-    at = np.repeat(gram, copies) - bounds[doc] + words.bounds[doc]
-    item = items.item[seed]
+    hits = [_seed_hits(words, size, seeds) for size, seeds in items.seeds.items()]
+    doc, item, start = np.concatenate(hits, axis=1) if hits else np.zeros((3, 0), np.int64)
     length = np.diff(items.bounds)[item]
     slack = length // 4 + 2
     # Seeds of one copy suggest nearly the same start; one passage serves those within the slack.
-    start = at - items.place[seed]
     passages = np.unique(np.stack([doc, item, (start // slack) * slack], 1), axis=0)
     doc, item, start = passages.T
     length = np.diff(items.bounds)[item]

@@ -21,7 +21,7 @@ _BYTE = _random.integers(1, 2**64, 256, np.uint64)
 _BYTE[65:91] = _BYTE[97:123]
 _PLACE = _random.integers(1, 2**64, 1 << 16, np.uint64)
 _STEP = _random.integers(1, 2**63, 16, np.uint64) * np.uint64(2) + np.uint64(1)
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 1 << 20
 
 
 def mix(h: np.ndarray) -> np.ndarray:

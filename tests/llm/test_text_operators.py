@@ -261,6 +261,51 @@ def test_leaks_survive_regular_edits(spark, step):
     assert set(found) == {1, 2} and 0.6 < found[2] < 0.8
 
 
+def _best_alignment(item: list[str], text: list[str]) -> float:
+    """Share of the highest score that the best local alignment reaches."""
+    before, best = [0] * (len(text) + 1), 0
+    for word in item:
+        row = [0]
+        for j, other in enumerate(text):
+            row.append(max(0, before[j] + (2 if word == other else -1), before[j + 1] - 1, row[j] - 1))
+        before, best = row, max(best, *row)
+    return best / (2 * len(item))
+
+
+def test_leaks_equal_an_alignment_of_every_pair(spark):
+    """Items that all share everyday phrases, in whole, edited and partial copies."""
+    rng = np.random.default_rng(8)
+    phrase, ending = prose(50, 5), prose(51, 9)
+    items = [f"{phrase} {prose(60 + i, int(rng.integers(4, 25)))} {ending if i % 2 else ''}" for i in range(40)] + [
+        phrase, " ".join(phrase.split()[:3]), prose(60, 30), "two words"]
+    texts = []
+    for i in range(120):
+        words = items[i % 40].split()
+        for _ in range(int(rng.integers(0, len(words) // 5 + 1))):
+            words[int(rng.integers(len(words)))] = "new"
+        texts.append(f"{prose(200 + i, 20)} {' '.join(words[int(rng.integers(0, 4)):])} {prose(400 + i, 5)}")
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    asked = spark.createDataFrame(list(enumerate(items)), "item_id int, text string")
+    got = {(r["doc_id"], r["item_id"]): r["score"] for r in decontaminate.find_leaks(df, asked).collect()}
+    def runs(words: list[str]) -> set[tuple]:
+        return set(zip(words, words[1:], words[2:]))
+
+    for d, text in enumerate(texts):
+        for i, item in enumerate(items[:-1]):
+            score = _best_alignment(item.split(), text.split())
+            if (d, i) in got:
+                assert score >= 0.5 and math.isclose(got[d, i], score)
+            else:  # edits may leave no seed of a copy that is barely one
+                assert score < 0.6 or not runs(item.split()) & runs(text.split()), (d, i, score)
+
+
+def test_removal_of_leaked_texts_ignores_ids(spark):
+    item = prose(20, 30)
+    df = spark.createDataFrame([(None, item), (1, item), (1, prose(21, 30)), (None, None), (None, "")], "doc_id bigint, text string")
+    items = spark.createDataFrame([(7, item)], "item_id bigint, text string")
+    assert {tuple(r) for r in decontaminate.drop_leaked(df, items).collect()} == {(1, prose(21, 30)), (None, None), (None, "")}
+
+
 def test_longest_url_rule_wins(spark):
     rules = spark.createDataFrame([("net", "/", "block"), ("example.net", "/en/", "allow"), (None, "/", "block")],
                                   "host string, path string, verdict string")
