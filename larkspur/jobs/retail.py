@@ -8,11 +8,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from larkspur.jobs.common import save_and_read, table_dir
-from larkspur.plans import invoice_csv, retail
+from larkspur.jobs.common import save_and_read, source_key, table_dir
+from larkspur.plans import invoice_csv, ledger, retail
 from larkspur.sources.catalog import save_mart
-from larkspur.sources.jdbc import append_jdbc
-from larkspur.sources.tables import read_table
+from larkspur.sources.jdbc import load_jdbc, loaded_ids
+from larkspur.sources.tables import read_table, table_files
 
 log = logging.getLogger("larkspur.jobs.retail")
 
@@ -106,15 +106,15 @@ def invoice_csv_ingest(spark: SparkSession, folder: str, jdbc_url: str | None =
     """Parse the raw invoice CSV lines, drop malformed lines (their number is logged),
     overwrite the warehouse ``invoice`` table with the typed rows and, when a database is
     configured (arguments, or ``spark.larkspur.jdbc.url`` / ``spark.larkspur.jdbc.table``),
-    append the rows to its table.  Returns the warehouse table."""
+    append the rows to its table, once for each state of the CSV files.  Returns the warehouse table."""
     return _load_invoices(spark, folder, "invoice", lambda rows: rows, jdbc_url, jdbc_table)
 
 
 def retail_mart_refresh(spark: SparkSession, folder: str, jdbc_url: str | None = None,
                         jdbc_table: str | None = None) -> DataFrame:
     """The whole retail job: load the invoice CSV lines like :func:`invoice_csv_ingest` with
-    cleaned descriptions into the warehouse ``invoice`` table, then overwrite and return the mart of the best seller's peak line and
-    the worst seller's trough line."""
+    cleaned descriptions into the warehouse ``invoice`` table, then overwrite and return the mart of the
+    best seller's peak line and the worst seller's trough line."""
     def clean(rows: DataFrame) -> DataFrame:
         return rows.withColumn("Description", retail.clean_description(F.col("Description")))
 
@@ -135,10 +135,34 @@ def _load_invoices(spark: SparkSession, folder: str, name: str,
     url = jdbc_url or spark.conf.get("spark.larkspur.jdbc.url", None)
     table = jdbc_table or spark.conf.get("spark.larkspur.jdbc.table", None)
     if url and table:
-        append_jdbc(loaded, url, table)
+        files = repr(sorted(table_files(spark, folder, "invoice_csv")))
+        load_jdbc(loaded, url, table, source_key(files))
     return loaded
 
 
+def invoice_ledger(spark: SparkSession, folder: str, jdbc_url: str | None = None,
+                   jdbc_table: str | None = None) -> DataFrame:
+    """Add the invoice CSV files that are new since the last run to the stored ledger of invoice totals,
+    and return it.
+
+    When a database is configured (arguments, or ``spark.larkspur.jdbc.url`` and
+    ``spark.larkspur.jdbc.ledger``), its table gets the present totals of every invoice changed since it was
+    last brought up to date, also by runs that stopped before they reached it.  The table belongs to this
+    ledger alone."""
+    name = f"invoice_ledger/{source_key(folder)}"
+    root = table_dir(spark, f"{name}/totals")
+    ledger.load_files(spark, root, read_table(spark, folder, "invoice_csv"))
+    url = jdbc_url or spark.conf.get("spark.larkspur.jdbc.url", None)
+    table = jdbc_table or spark.conf.get("spark.larkspur.jdbc.ledger", None)
+    if url and table:
+        done = max(map(int, loaded_ids(spark, url, table)), default=-1)
+        newest = ledger.last_load(spark, root)
+        if newest > done:
+            changed = save_and_read(spark, ledger.changed_since(spark, root, done), f"{name}/changed")
+            load_jdbc(changed, url, table, str(newest), key="InvoiceNo")
+    return ledger.ledger(spark, root)
+
+
 def invoice_file_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Per invoice CSV file: data lines, parsed rows, malformed and empty lines."""
     return invoice_csv.file_quality(read_table(spark, folder, "invoice_csv"))

@@ -16,6 +16,7 @@ from larkspur.jobs.links import crawl_log, upsert_page_store
 from larkspur.operators import sketches
 from larkspur.plans import links, pages, posts
 from larkspur.session import sized_session, trigger_bytes
+from larkspur.sources import parts
 from larkspur.sources.files import read_csv_sink
 from larkspur.sources.tables import (child_names, path_exists, stream_table, table_bytes,
                                      read_table, table_files)
@@ -76,6 +77,16 @@ def raw_post_archive(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{work}/archive")
 
 
+def archive_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive every message while merging the archive's small files, then audit the merged archive:
+    per topic partition its messages, their size, and how many offsets are missing."""
+    session = _stream_session(spark, folder)
+    work = _standing_dir(spark, folder, "merged_archive")
+    drain(stream_jobs.archive_and_merge(_messages(session, folder), f"{work}/archive", f"{work}/checkpoint"))
+    parts.merge_parts(spark, f"{work}/archive", stream_jobs.ARCHIVE_SCHEMA)
+    return posts.offset_audit(parts.read_parts(spark, f"{work}/archive", stream_jobs.ARCHIVE_SCHEMA))
+
+
 def archive_posts_by_language(spark: SparkSession, folder: str) -> DataFrame:
     """Query the archive: posts (documents with a top-level ``text``) and distinct authors
     per language."""

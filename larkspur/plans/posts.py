@@ -25,6 +25,19 @@ def message_positions(messages: DataFrame) -> DataFrame:
     return messages.select("value", "msg_partition", "msg_offset")
 
 
+def offset_audit(messages: DataFrame) -> DataFrame:
+    """Per topic partition: messages, bytes of payload, first and last offset, and how many offsets
+    between those two no message has.  Distinct offsets are counted by Spark over all tasks, so one
+    partition may hold most of the log."""
+    per_offset = messages.groupBy("msg_partition", "msg_offset").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.octet_length("value").cast("bigint")).alias("bytes"))
+    span = F.max("msg_offset") - F.min("msg_offset") + 1
+    return per_offset.groupBy("msg_partition").agg(
+        F.sum("n").alias("n_messages"), F.coalesce(F.sum("bytes"), F.lit(0).cast("bigint")).alias("n_bytes"),
+        F.min("msg_offset").alias("first_offset"), F.max("msg_offset").alias("last_offset"),
+        F.coalesce(span - F.count("msg_offset"), F.lit(0).cast("bigint")).alias("n_missing"))
+
+
 def post_fields(messages: DataFrame) -> DataFrame:
     """Every message with its validity and parsed post id, author, first link and link count."""
     return parse_messages(messages).select("msg_id", "is_valid", "post_id", "user_name",

@@ -175,3 +175,10 @@ SELECT CAST(posted AS DATE) AS day, count(*) AS n_posts,
        (count(*) FILTER (WHERE arrived > posted + INTERVAL 3600 SECOND))::DOUBLE / count(*) AS late_share
 FROM t WHERE posted IS NOT NULL GROUP BY 1
 """
+
+ARCHIVE_COMPACTION_SQL = """
+SELECT msg_partition, count(*) AS n_messages, coalesce(sum(strlen(value)), 0)::BIGINT AS n_bytes,
+       min(msg_offset) AS first_offset, max(msg_offset) AS last_offset,
+       coalesce(max(msg_offset) - min(msg_offset) + 1 - count(DISTINCT msg_offset), 0) AS n_missing
+FROM post_messages GROUP BY 1
+"""

@@ -39,6 +39,14 @@ def table_bytes(spark: SparkSession, folder: str, name: str) -> int:
     return int(fs.getContentSummary(hpath).getLength())
 
 
+def path_size(spark: SparkSession, path: str) -> tuple[int, int]:
+    """Bytes and number of the data files directly inside a folder."""
+    hpath, fs = _file_system(spark, path)
+    sizes = [int(status.getLen()) for status in fs.listStatus(hpath)
+             if not status.getPath().getName().startswith(("_", "."))]
+    return sum(sizes), len(sizes)
+
+
 def table_files(spark: SparkSession, folder: str, name: str) -> list[tuple[str, int, int]]:
     """Path, modification time and size of each data file of a table."""
     hpath, fs = _file_system(spark, table_path(folder, name))

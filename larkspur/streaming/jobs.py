@@ -21,6 +21,7 @@ from larkspur.functions.posts import (MUSIC_HOST, TRACKED_TERMS, item_link, json
 from larkspur.operators import sketches
 from larkspur.plans import links, posts
 from larkspur.sources.files import NULL_TOKEN, escape_null_token
+from larkspur.sources.parts import add_batch, merge_parts
 from larkspur.sources.tables import child_names, path_exists
 from larkspur.streaming.runner import with_trigger
 
@@ -44,19 +45,43 @@ def _file_sink(df: DataFrame, path: str, checkpoint: str, interval: str | None,
     return with_trigger(writer, interval).start(path)
 
 
+def archive_documents(messages: DataFrame) -> DataFrame:
+    """Every message with its position; ``doc`` holds the payload as semi-structured data (NULL when
+    it is not valid JSON or repeats a key)."""
+    return messages.select("msg_id", "msg_partition", "msg_offset", "value",
+                           json_document(F.col("value")).alias("doc"))
+
+
 def archive_messages(messages: DataFrame, path: str, checkpoint: str,
                      interval: str | None = None) -> StreamingQuery:
-    """Append every message, with its position, to a Parquet archive; ``doc`` holds the
-    payload as semi-structured data (NULL when it is not valid JSON or repeats a key).
+    """Append :func:`archive_documents` to a Parquet archive.
 
     Per-batch counts of archived and unparsed messages are reported as observed metrics."""
-    docs = messages.select("msg_id", "msg_partition", "msg_offset", "value",
-                           json_document(F.col("value")).alias("doc"))
+    docs = archive_documents(messages)
     observed = docs.observe("archive", F.count(F.lit(1)).alias("messages"),
                             F.count(F.when(F.col("doc").isNull(), F.lit(1))).alias("unparsed"))
     return _file_sink(observed, path, checkpoint, interval)
 
 
+ARCHIVE_SCHEMA = "msg_id BIGINT, msg_partition INT, msg_offset BIGINT, value STRING, doc VARIANT"
+
+
+def archive_and_merge(messages: DataFrame, root: str, checkpoint: str, interval: str | None = None,
+                      merge_every: int = 16) -> StreamingQuery:
+    """Archive like :func:`archive_messages`, but merge small files after every ``merge_every`` batches.
+
+    :func:`larkspur.sources.parts.read_parts` reads the archive; it may be merged at other times too,
+    while the stream runs."""
+    def store(batch: DataFrame, batch_id: int) -> None:
+        add_batch(batch, root, batch_id)
+        if batch_id % merge_every == merge_every - 1:
+            merge_parts(batch.sparkSession, root, ARCHIVE_SCHEMA)
+
+    writer = (archive_documents(messages).writeStream.foreachBatch(store)
+              .option("checkpointLocation", checkpoint))
+    return with_trigger(writer, interval).start()
+
+
 def forward_tracked_posts(messages: DataFrame, path: str, checkpoint: str,
                           interval: str | None = None, terms=TRACKED_TERMS,
                           host: str = MUSIC_HOST) -> StreamingQuery:
