@@ -178,10 +178,8 @@ def link_category_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
 def hourly_music_link_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Posts and distinct users per posting hour, for the whole log."""
     session = _stream_session(spark, folder)
-    work = _standing_dir(spark, folder, "hourly_music_link_counts")
+    work = _standing_dir(spark, folder, "hourly_user_totals")
     drain(stream_jobs.count_by_hour(_messages(session, folder), "user_id", work, f"{work}/checkpoint"))
-    if not path_exists(spark, f"{work}/hours"):
-        return spark.createDataFrame([], "window_start TIMESTAMP, window_end TIMESTAMP, n_posts BIGINT, n_users BIGINT")
     return (stream_jobs.hour_counts(spark, work, "user_id").groupBy("window_start")
             .agg(F.sum("n_posts").alias("n_posts"), F.count("user_id").alias("n_users"))
             .select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
@@ -191,13 +189,9 @@ def hourly_music_link_counts(spark: SparkSession, folder: str) -> DataFrame:
 def trending_items_hourly(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """For every posting hour, the ``k`` item links with the most posts."""
     session = _stream_session(spark, folder)
-    work = _standing_dir(spark, folder, "trending_items_hourly")
+    work = _standing_dir(spark, folder, "hourly_link_totals")
     drain(stream_jobs.count_by_hour(_messages(session, folder), "link", work, f"{work}/checkpoint"))
-    if not path_exists(spark, f"{work}/hours"):
-        counts = spark.createDataFrame([], "window_start TIMESTAMP, link STRING, n_posts BIGINT")
-    else:
-        counts = stream_jobs.hour_counts(spark, work, "link")
-    return posts.top_links_per_hour(counts, k)
+    return posts.top_links_per_hour(stream_jobs.hour_counts(spark, work, "link"), k)
 
 
 DELIVERIES_SCHEMA = "post_id BIGINT, msg_id BIGINT, msg_ts TIMESTAMP, n_deliveries BIGINT"

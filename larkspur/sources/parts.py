@@ -33,8 +33,7 @@ class Part(NamedTuple):
 
 def _written_parts(spark: SparkSession, root: str) -> list[Part]:
     """All parts, started or complete; for each first batch the widest and latest merged come first."""
-    names = (_NAME.match(name) for name in child_names(spark, root))
-    found = [Part(*map(int, name.groups())) for name in names if name]
+    found = [Part(*map(int, match.groups())) for match in map(_NAME.match, child_names(spark, root)) if match]
     return sorted(found, key=lambda part: (part.first, -part.last, -part.merges))
 
 

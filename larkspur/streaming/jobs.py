@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,7 +21,7 @@ from larkspur.functions.posts import (MUSIC_HOST, TRACKED_TERMS, item_link, json
 from larkspur.operators import sketches
 from larkspur.plans import links, posts
 from larkspur.sources.files import NULL_TOKEN, escape_null_token
-from larkspur.sources.parts import add_batch, merge_parts
+from larkspur.sources.parts import add_batch, merge_parts, read_parts
 from larkspur.sources.tables import child_names, path_exists
 from larkspur.streaming.runner import with_trigger
 
@@ -34,8 +34,8 @@ def _meta_for(meta: PageMeta, posts: DataFrame) -> DataFrame:
     return meta(posts.select("url").distinct()) if callable(meta) else meta
 
 
-# Event-time lateness accepted by the hourly jobs.
-LATENESS = "12 hours"
+# The hourly jobs emit an hour once a post from this long after its start is seen: 12 hours after its end.
+HOURS_UNTIL_DUE = 13
 
 
 def _file_sink(df: DataFrame, path: str, checkpoint: str, interval: str | None,
@@ -225,46 +225,74 @@ def _previous_totals(spark, totals_root: str, batch_id: int) -> DataFrame | None
     return spark.read.schema(CATEGORY_COUNTS_SCHEMA).parquet(version)
 
 
+def _hours_schema(key: str) -> str:
+    return f"window_start TIMESTAMP, {key} {'BIGINT' if key == 'user_id' else 'STRING'}, n_posts BIGINT"
+
+
 def count_by_hour(messages: DataFrame, key: str, path: str, checkpoint: str,
-                  interval: str | None = None, host: str = MUSIC_HOST) -> StreamingQuery:
+                  interval: str | None = None, host: str = MUSIC_HOST, merge_every: int = 16) -> StreamingQuery:
     """Music-link posts per posting hour and ``key`` (``user_id`` or ``link``), however late.
 
-    Every batch stores its own counts below ``counts/batch=<id>``.  An hour is emitted below
-    ``hours/batch=<id>`` once posts from 12 hours after its end have been seen, and again,
-    corrected, by each later batch that brings a post for it.  A replayed batch overwrites its
-    own folders.  :func:`hour_counts` reads the result."""
-    timed = posts.music_posts_by_time(messages, host).select(key, "created_ts")
+    The totals are kept in the query's state, so a batch only touches the hours and keys of its own posts.
+    It stores their new totals below ``totals``.  Hours are emitted below ``emitted`` once posts from 12
+    hours after their end have been seen; for an emitted hour, later batches emit each total that a late post
+    corrects.  Totals only grow, so the largest one of an hour and key is the current one, also when a
+    batch is repeated.  :func:`hour_counts` reads the result."""
+    totals = (posts.music_posts_by_time(messages, host)
+              .groupBy(F.window("created_ts", "1 hour")["start"].alias("window_start"), key)
+              .agg(F.count(F.lit(1)).alias("n_posts"), F.unix_seconds(F.max("created_ts")).alias("newest")))
+    schema, clock = _hours_schema(key), "newest BIGINT"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        (batch.groupBy(F.window("created_ts", "1 hour")["start"].alias("window_start"), key)
-         .agg(F.count(F.lit(1)).alias("n_posts"), F.max("created_ts").alias("newest"))
-         .write.mode("overwrite").parquet(f"{path}/counts/batch={batch_id}"))
-        counts = spark.read.parquet(f"{path}/counts").where(F.col("batch") <= batch_id)
-        due = F.expr(f"INTERVAL 1 HOUR + INTERVAL {LATENESS}")
-        seen = counts.agg((F.max("newest") - due).alias("now"),
-                          (F.max(F.when(F.col("batch") < batch_id, F.col("newest"))) - due).alias("before"))
-        changed = (counts.groupBy("window_start").agg(F.max("batch").alias("last"))
-                   .join(F.broadcast(seen), F.col("window_start") <= F.col("now"))
-                   .where((F.col("last") == batch_id) | F.col("before").isNull()
-                          | (F.col("window_start") > F.col("before"))))
-        (counts.join(changed, "window_start", "left_semi").groupBy("window_start", key)
-         .agg(F.sum("n_posts").alias("n_posts"))
-         .write.mode("overwrite").parquet(f"{path}/hours/batch={batch_id}"))
-
-    writer = timed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+        batch = batch.persist()
+        try:
+            add_batch(batch.drop("newest"), f"{path}/totals", batch_id)
+            seen = read_parts(spark, f"{path}/clock", clock, after=batch_id - 2)
+            before = seen.agg(F.max("newest")).first()[0]
+            newest = max((t for t in (before, batch.agg(F.max("newest")).first()[0]) if t is not None), default=None)
+            add_batch(_hours_to_emit(batch.drop("newest"), f"{path}/totals", key, before, newest),
+                      f"{path}/emitted", batch_id)
+            add_batch(spark.createDataFrame([(newest,)], clock), f"{path}/clock", batch_id)
+        finally:
+            batch.unpersist()
+        if batch_id % merge_every == merge_every - 1:
+            for name in ("totals", "emitted"):
+                merge_parts(spark, f"{path}/{name}", schema, combine=lambda rows: _largest_totals(rows, key))
+            merge_parts(spark, f"{path}/clock", clock, combine=lambda rows: rows.agg(F.max("newest").alias("newest")))
+
+    writer = totals.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     return with_trigger(writer, interval).start()
 
 
-def hour_counts(spark: SparkSession, path: str, key: str) -> DataFrame:
-    """Posts per hour and ``key`` from :func:`count_by_hour`: each emitted hour as last corrected,
-    and, for a log that has ended, the hours that were still open."""
-    emitted = spark.read.parquet(f"{path}/hours")
-    last = emitted.groupBy("window_start").agg(F.max("batch").alias("batch"))
-    final = emitted.join(last, ["window_start", "batch"]).select("window_start", key, "n_posts")
-    open_hours = (spark.read.parquet(f"{path}/counts").join(last, "window_start", "left_anti")
-                  .groupBy("window_start", key).agg(F.sum("n_posts").alias("n_posts")))
-    return final.unionByName(open_hours)
+def _largest_totals(rows: DataFrame, key: str) -> DataFrame:
+    """One row per hour and ``key``; sorted by hour, so that a scan for some hours skips the others."""
+    return rows.groupBy("window_start", key).agg(F.max("n_posts").alias("n_posts")).sort("window_start")
+
+
+def _hours_to_emit(batch: DataFrame, totals: str, key: str, before: int | None, newest: int | None) -> DataFrame:
+    """Totals to emit after a batch that moved the newest posting time from ``before`` to ``newest`` (Unix
+    seconds): those that it changed in hours emitted earlier, and all those of hours that are due now.
+    The stored totals are read only when an hour has become due."""
+    def last_due(seconds: int | None) -> int:
+        return -1 if seconds is None else (seconds - HOURS_UNTIL_DUE * 3600) // 3600
+
+    def start(hour: int) -> Column:
+        return F.timestamp_seconds(F.lit(hour * 3600))
+
+    hour = F.col("window_start")
+    emitted = batch.where(hour <= start(last_due(before)))
+    if last_due(newest) == last_due(before):
+        return emitted
+    stored = read_parts(batch.sparkSession, totals, _hours_schema(key))
+    due = stored.where((hour > start(last_due(before))) & (hour <= start(last_due(newest))))
+    return emitted.unionByName(_largest_totals(due, key))
+
+
+def hour_counts(spark: SparkSession, path: str, key: str, ended: bool = True) -> DataFrame:
+    """Posts per hour and ``key`` from :func:`count_by_hour`, as last corrected.  For a log that has not
+    ``ended``, only the hours emitted so far."""
+    return _largest_totals(read_parts(spark, f"{path}/{'totals' if ended else 'emitted'}", _hours_schema(key)), key)
 
 
 def first_deliveries(messages: DataFrame, path: str, checkpoint: str,

@@ -185,6 +185,26 @@ def test_hourly_counts_keep_late_posts_of_any_batch(spark, sf001, scratch, rever
     assert Counter(rows(stream_jobs.hour_counts(spark, f"{scratch}/out", "user_id"))) == Counter(rows(whole))
 
 
+def test_hours_are_emitted_when_due_and_corrected_later(spark, scratch):
+    # Made-up posts by day and hour; the last one comes days late.
+    def add(msg_id, day, hour, user):
+        value = (f'{{"id":{msg_id},"text":"x","created_at":"Tue Mar {day:02d} {hour:02d}:30:00 +0000 2022",'
+                 f'"user":{{"id":{user}}},"entities":{{"urls":[{{"expanded_url":"https://open.melodia.example/t"}}]}}}}')
+        (spark.createDataFrame([(msg_id, 0, msg_id, None, value)], MESSAGE_SCHEMA)
+         .write.mode("append").parquet(f"{scratch}/inbox"))
+        source = spark.readStream.schema(MESSAGE_SCHEMA).parquet(f"{scratch}/inbox")
+        drain(stream_jobs.count_by_hour(source, "user_id", scratch, f"{scratch}/ck", merge_every=2))
+        return {(r[0].day, r[0].hour, r[1]): r[2]
+                for r in stream_jobs.hour_counts(spark, scratch, "user_id", ended=False).collect()}
+
+    assert add(1, 1, 5, 7) == {}
+    assert add(2, 1, 17, 7) == {}  # 17:30 is less than 12 hours after 6:00
+    assert add(3, 1, 18, 7) == {(1, 5, 7): 1}
+    assert add(4, 3, 0, 8) == {(1, 5, 7): 1, (1, 17, 7): 1, (1, 18, 7): 1}
+    assert add(5, 1, 5, 7) == {(1, 5, 7): 2, (1, 17, 7): 1, (1, 18, 7): 1}
+    assert stream_jobs.hour_counts(spark, scratch, "user_id").count() == 4
+
+
 def test_archive_continues_until_the_log_is_replaced(spark, sf001, scratch):
     log = read_table(spark, sf001, "post_messages")
     path = f"{scratch}/post_messages.parquet"
