@@ -5,20 +5,22 @@ in document order, whose ``property`` attribute equals the property ignoring cas
 attribute names ignore case, values may be double-, single- or un-quoted and may hold ``>``;
 comments and raw-text elements (scripts, styles, titles, ...) hold no elements, ``name=``
 attributes do not match, a matching tag without ``content`` gives ``''`` and no matching tag
-gives NULL.  Character references in the extracted values are decoded by a small vectorised
-pandas UDF, which only sees the short extracted strings, never the page.
+gives NULL.  Two small vectorised pandas UDFs decode character references in the extracted values and put
+the tags of pages with tables in tree order; they only see short extracted strings, never the page.
 """
 
 from __future__ import annotations
 
 import html as _html
 import re
+from collections.abc import Iterable
+from dataclasses import dataclass, field
 from html.entities import html5
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, IntegerType, StringType
 
 # The attributes of a tag, up to its '>': quoted values may hold '>', and a quote starts a value
 # only after '='.  Possessive repeats keep the matcher's stack flat on tags of any length.
@@ -34,6 +36,7 @@ _TOKEN = (
     rf"|<(script|style|title|textarea|xmp|iframe|noembed|noframes)(?=[\s/>]){_ATTRIBUTES}>"
     r".*?(?:</\1(?=[\s/>])|\z)"
     rf"|<meta(?=[\s/>])({_ATTRIBUTES})>"
+    rf"|<(/?(?:table|caption|colgroup|col|tbody|thead|tfoot|tr|td|th))(?=[\s/>]){_ATTRIBUTES}(?:>|\z)"
     rf"|</?[a-z][^\s/>]*+{_ATTRIBUTES}(?:>|\z)")
 
 # One attribute: group 1 the name, group 2 the raw (possibly quoted) value.
@@ -54,10 +57,76 @@ def _attribute(tag: Column, name: str) -> Column:
 def meta_tags(html: Column) -> Column:
     """Array of ``struct(property, content)`` for every meta element, in document order."""
     tokens = F.regexp_extract_all(html, F.lit(_TOKEN), F.lit(2))
-    tags = F.filter(tokens, lambda attributes: attributes != "")
-    return F.transform(tags, lambda t: F.struct(
+    found = F.filter(tokens, lambda attributes: attributes != "")
+    tags = F.transform(found, lambda t: F.struct(
         F.lower(_attribute(t, "property")).alias("property"),
         F.coalesce(_attribute(t, "content"), F.lit("")).alias("content")))
+    table_tags = F.regexp_extract_all(html, F.lit(_TOKEN), F.lit(3))
+    steps = F.zip_with(tokens, table_tags, lambda meta, tag: F.when(meta != "", "meta").otherwise(F.lower(tag)))
+    order = tree_positions(F.when(html.rlike(_META_AFTER_TABLE), F.filter(steps, lambda step: step != "")))
+    return F.when(order.isNull(), tags).otherwise(F.transform(order, lambda i: F.get(tags, i)))
+
+
+# Only pages like this need their tags put in order; the atomic group keeps the search linear.
+_META_AFTER_TABLE = r"(?is)\A(?>.*?<table[\s/>]).*?<meta[\s/>]"
+
+
+def tree_order(steps: Iterable[str]) -> list[int]:
+    """Numbers of the meta elements in the order of the parsed tree.
+
+    ``steps`` holds ``meta`` and the tags of tables (``td``, ``/td``, ...) in source order.  What stands in a
+    table but in none of its cells or captions is moved ahead of that table."""
+    top: list[int] = []
+    tables: list[_Table] = []
+    number = 0
+
+    def place() -> list[int]:
+        if not tables:
+            return top
+        return tables[-1].inside if tables[-1].cell else tables[-1].around
+
+    def close() -> None:
+        table = tables.pop()
+        table.around.extend(table.inside)
+
+    for step in steps:
+        if step == "meta":
+            place().append(number)
+            number += 1
+        elif step == "table":
+            if tables and not tables[-1].cell:  # a table can't stand directly in another one: it ends that one
+                close()
+            tables.append(_Table(place()))
+        elif tables:
+            table = tables[-1]
+            if step == "/table":
+                close()
+            elif step in ("td", "th", "caption"):
+                table.cell = step
+            elif not step.startswith("/"):  # a row, a column or a group of them
+                table.cell = ""
+                table.section = step if step in ("tbody", "thead", "tfoot") else table.section
+            elif step[1:] == table.cell or (table.cell != "caption" and step[1:] in ("tr", table.section)):
+                table.cell = ""
+    while tables:
+        close()
+    return top
+
+
+@dataclass
+class _Table:
+    """An open table: the elements around it and in its cells, and the open cell or caption."""
+
+    around: list[int]
+    inside: list[int] = field(default_factory=list)
+    cell: str = ""
+    section: str = "tbody"
+
+
+@F.pandas_udf(ArrayType(IntegerType()))
+def tree_positions(steps: pd.Series) -> pd.Series:
+    """:func:`tree_order` of every page that has steps."""
+    return steps.map(lambda page: None if page is None else tree_order(page))
 
 
 _REFERENCE = re.compile(r"&(?:#[0-9]+;?|#[xX][0-9A-Fa-f]+;?|[A-Za-z][A-Za-z0-9]*;?)")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import datetime as dt
 from html.parser import HTMLParser
 
@@ -182,3 +183,25 @@ def test_whole_tags_are_read(spark, page, title):
 def test_references_in_attributes():
     assert decode_attribute("?a=1&copy=2&region=eu") == "?a=1&copy=2&region=eu"
     assert decode_attribute("&copyx; &nosuch; &amp;&#39;&#x41;&not") == "&copyx; &nosuch; &'A\u00ac"
+
+
+def _titles(body: str) -> str:
+    """Made-up page: ``[x]`` in ``body`` stands for a title tag with content ``x``."""
+    return re.sub(r"\[(\w+)\]", r'<meta property="og:title" content="\1">', f"<html><body>{body}</body></html>")
+
+
+@pytest.mark.parametrize("body, first", [
+    ("<table><tr><td>[cell]</td></tr>[moved]</table>", "moved"),
+    ("<table><tr><td>[cell]<tr>[moved]</table>", "moved"),
+    ("[before]<table><tr><td>[cell]</td>[moved]</table>", "before"),
+    ("<table><tr><td>[cell]</td></tr></table>[after]", "cell"),
+    ("<table><caption>[caption]</caption><tr>[moved]<td>[cell]</table>", "moved"),
+    ("<TABLE><TR><TD>[outer]<table><tr><td>[inner]</td>[moved]</table></TABLE>", "outer"),
+    ("<table><tr><td><table><tr><td>[inner]</td>[moved]</table>[outer]</table>", "moved"),
+    ("<table><tr><td>[first]<table>x</table></td></tr></table><table>[second]</table>", "first"),
+    ("<!-- <table> --><p title='<table>'></td>[plain]<td>[other]", "plain"),
+    ("<table><tr><td>[open]</th>[still]", "open"),
+])
+def test_tags_directly_in_a_table_come_before_it(spark, body, first):
+    df = spark.createDataFrame([("u", _titles(body)), ("none", "<table>")], "url STRING, html STRING")
+    assert {r["url"]: r["full_title"] for r in pages.page_metadata(df).collect()} == {"u": first, "none": None}
