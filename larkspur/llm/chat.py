@@ -47,18 +47,17 @@ def format_conversations(turns: DataFrame, trained_role: str = "assistant") -> D
 
 def _merged(turns: Column) -> Column:
     """Blocks of adjacent turns with one role: array of role and texts."""
-    empty = F.array().cast("array<struct<role:string,texts:array<string>>>")
-
-    def add(blocks: Column, turn: Column) -> Column:
-        last = F.try_element_at(blocks, F.lit(-1))
-        fresh = F.struct(turn["role"].alias("role"), F.array(turn["text"]).alias("texts"))
-        longer = F.struct(turn["role"].alias("role"),
-                          F.concat(last["texts"], F.array(turn["text"])).alias("texts"))
-        return F.when(last["role"] == turn["role"], F.concat(
-            F.slice(blocks, F.lit(1), F.greatest(F.size(blocks) - 1, F.lit(0))), F.array(longer))
-        ).otherwise(F.concat(blocks, F.array(fresh)))
-
-    return F.aggregate(turns, empty, add)
+    def starts(turns: Column) -> Column:
+        return F.array_compact(F.transform(turns, lambda turn, i: F.when(
+            (i == 0) | (turn["role"] != F.get(turns, i - 1)["role"]), i)))
+
+    def blocks(turns: Column, starts: Column) -> Column:
+        return F.transform(starts, lambda start, k: let(
+            F.slice(turns, start + 1, F.coalesce(F.get(starts, k + 1), F.size(turns)) - start),
+            lambda block: F.struct(F.get(block, 0)["role"].alias("role"),
+                                   F.transform(block, lambda turn: turn["text"]).alias("texts"))))
+
+    return let(turns, lambda turns: let(starts(turns), lambda starts: blocks(turns, starts)))
 
 
 def _block_segments(block: Column, trained_role: str) -> Column:

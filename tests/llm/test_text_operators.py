@@ -127,6 +127,18 @@ def test_shards_are_equal_and_gapless(spark, docs, empty):
     assert sharding.assign_shards(empty).count() == 0
 
 
+def test_long_conversations_keep_every_turn(spark):
+    # Made-up turns with runs of one role of all lengths.
+    turns = [(i, "user" if (i * i) % 7 < 3 else "assistant", f"t{i}") for i in range(5000)]
+    row = chat.conversation_digests(spark.createDataFrame([(1, *t) for t in turns],
+                                                          "conv_id INT, turn INT, role STRING, text STRING")).first()
+    said = "".join(f"{role}\n{text}\n" for _, role, text in turns)
+    trained = "".join(text for _, role, text in turns if role == "assistant")
+    assert (row["n_turns"], row["loss_chars"]) == (5000, len(trained))
+    assert row["turns_sha256"] == hashlib.sha256(said.encode()).hexdigest()
+    assert row["loss_sha256"] == hashlib.sha256(trained.encode()).hexdigest()
+
+
 def test_chat_turns_read_back(spark):
     # Made-up turns, with the template's own marks inside.
     turns = [(1, 2, "assistant", "b<|end|>"), (1, 1, "user", "hi </s>"), (1, 3, "assistant", "<\\|role|> [INST]"),
