@@ -63,8 +63,9 @@ def meta_tags(html: Column) -> Column:
         F.coalesce(_attribute(t, "content"), F.lit("")).alias("content")))
     table_tags = F.regexp_extract_all(html, F.lit(_TOKEN), F.lit(3))
     steps = F.zip_with(tokens, table_tags, lambda meta, tag: F.when(meta != "", "meta").otherwise(F.lower(tag)))
-    order = tree_positions(F.when(html.rlike(_META_AFTER_TABLE), F.filter(steps, lambda step: step != "")))
-    return F.when(order.isNull(), tags).otherwise(F.transform(order, lambda i: F.get(tags, i)))
+    ranks = tree_ranks(F.when(html.rlike(_META_AFTER_TABLE), F.filter(steps, lambda step: step != "")))
+    ranked = F.array_sort(F.zip_with(ranks, tags, lambda rank, tag: F.struct(rank.alias("rank"), tag.alias("tag"))))
+    return F.when(ranks.isNull(), tags).otherwise(F.transform(ranked, lambda r: r["tag"]))
 
 
 # Only pages like this need their tags put in order; the atomic group keeps the search linear.
@@ -124,9 +125,13 @@ class _Table:
 
 
 @F.pandas_udf(ArrayType(IntegerType()))
-def tree_positions(steps: pd.Series) -> pd.Series:
-    """:func:`tree_order` of every page that has steps."""
-    return steps.map(lambda page: None if page is None else tree_order(page))
+def tree_ranks(steps: pd.Series) -> pd.Series:
+    """For every page that has steps, the place of each meta element in :func:`tree_order`."""
+    def ranks(page: Iterable[str]) -> list[int]:
+        order = tree_order(page)
+        return sorted(range(len(order)), key=order.__getitem__)
+
+    return steps.map(lambda page: None if page is None else ranks(page))
 
 
 _REFERENCE = re.compile(r"&(?:#[0-9]+;?|#[xX][0-9A-Fa-f]+;?|[A-Za-z][A-Za-z0-9]*;?)")
