@@ -64,8 +64,11 @@ def meta_tags(html: Column) -> Column:
     table_tags = F.regexp_extract_all(html, F.lit(_TOKEN), F.lit(3))
     steps = F.zip_with(tokens, table_tags, lambda meta, tag: F.when(meta != "", "meta").otherwise(F.lower(tag)))
     ranks = tree_ranks(F.when(html.rlike(_META_AFTER_TABLE), F.filter(steps, lambda step: step != "")))
-    ranked = F.array_sort(F.zip_with(ranks, tags, lambda rank, tag: F.struct(rank.alias("rank"), tag.alias("tag"))))
-    return F.when(ranks.isNull(), tags).otherwise(F.transform(ranked, lambda r: r["tag"]))
+    # Without a condition around ``tags``, Spark extracts them once for all columns that use them.
+    numbered = F.transform(tags, lambda tag, i: F.struct(i.alias("rank"), tag.alias("tag")))
+    ranked = F.zip_with(F.coalesce(ranks, F.array().cast("array<int>")), numbered, lambda rank, t: F.struct(
+        F.coalesce(rank, t["rank"]).alias("rank"), t["tag"].alias("tag")))
+    return F.transform(F.array_sort(ranked), lambda t: t["tag"])
 
 
 # Only pages like this need their tags put in order; the atomic group keeps the search linear.
