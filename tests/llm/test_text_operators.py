@@ -96,6 +96,16 @@ def test_window_entropy_equals_direct_count(spark):
     assert got == pytest.approx(max(bits(text[i:i + 20]) for i in range(len(text) - 19)))
 
 
+def test_words_cut_at_spaces_have_the_ids_of_whole_texts():
+    # Texts made up for the test; runs of white space come again after they were met once.
+    encoder = token_files.WordEncoder(tokenizer("byte_bpe_50k.json"))
+    texts = ["it's  a \xa0 b", " \n", "a \n b\0 c", "x\n\n y z ", "", " ", "  x", "a\u2003 é \n"]
+    for part in (texts[:3], texts[3:], texts[::-1]):
+        for text, ids in zip(part, encoder.encode(part)):
+            assert np.frombuffer(ids, "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert not any(word[-1:].isspace() for word in encoder.known)
+
+
 def test_token_files_round_trip_and_search(spark, docs, texts, scratch):
     from tokenizers import Tokenizer
     path = scratch + "/tokens"
