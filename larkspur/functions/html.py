@@ -5,8 +5,8 @@ in document order, whose ``property`` attribute equals the property ignoring cas
 attribute names ignore case, values may be double-, single- or un-quoted and may hold ``>``;
 comments and raw-text elements (scripts, styles, titles, ...) hold no elements, ``name=``
 attributes do not match, a matching tag without ``content`` gives ``''`` and no matching tag
-gives NULL.  Two small vectorised pandas UDFs decode character references in the extracted values and put
-the tags of pages with tables in tree order; they only see short extracted strings, never the page.
+gives NULL.  One small vectorised pandas UDF decodes character references in the extracted values and
+follows the tree order on pages with tables; it only sees short extracted strings, never the page.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from html.entities import html5
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType
+from pyspark.sql.types import StringType
 
 # The attributes of a tag, up to its '>': quoted values may hold '>', and a quote starts a value
 # only after '='.  Possessive repeats keep the matcher's stack flat on tags of any length.
@@ -55,20 +55,20 @@ def _attribute(tag: Column, name: str) -> Column:
 
 
 def meta_tags(html: Column) -> Column:
-    """Array of ``struct(property, content)`` for every meta element, in document order."""
-    tokens = F.regexp_extract_all(html, F.lit(_TOKEN), F.lit(2))
-    found = F.filter(tokens, lambda attributes: attributes != "")
-    tags = F.transform(found, lambda t: F.struct(
+    """Array of ``struct(property, content, place)`` for every meta element, numbered in source order."""
+    found = F.filter(F.regexp_extract_all(html, F.lit(_TOKEN), F.lit(2)), lambda attributes: attributes != "")
+    return F.transform(found, lambda t, i: F.struct(
         F.lower(_attribute(t, "property")).alias("property"),
-        F.coalesce(_attribute(t, "content"), F.lit("")).alias("content")))
-    table_tags = F.regexp_extract_all(html, F.lit(_TOKEN), F.lit(3))
-    steps = F.zip_with(tokens, table_tags, lambda meta, tag: F.when(meta != "", "meta").otherwise(F.lower(tag)))
-    ranks = tree_ranks(F.when(html.rlike(_META_AFTER_TABLE), F.filter(steps, lambda step: step != "")))
-    # Without a condition around ``tags``, Spark extracts them once for all columns that use them.
-    numbered = F.transform(tags, lambda tag, i: F.struct(i.alias("rank"), tag.alias("tag")))
-    ranked = F.zip_with(F.coalesce(ranks, F.array().cast("array<int>")), numbered, lambda rank, t: F.struct(
-        F.coalesce(rank, t["rank"]).alias("rank"), t["tag"].alias("tag")))
-    return F.transform(F.array_sort(ranked), lambda t: t["tag"])
+        F.coalesce(_attribute(t, "content"), F.lit("")).alias("content"), i.alias("place")))
+
+
+def table_steps(html: Column) -> Column:
+    """The steps of :func:`tree_order`, joined by spaces, for pages with a meta element after the start of
+    a table; NULL for all others, whose tree has the elements in source order."""
+    metas = F.regexp_extract_all(html, F.lit(_TOKEN), F.lit(2))
+    tables = F.regexp_extract_all(html, F.lit(_TOKEN), F.lit(3))
+    steps = F.zip_with(metas, tables, lambda meta, tag: F.when(meta != "", "meta").otherwise(F.lower(tag)))
+    return F.when(html.rlike(_META_AFTER_TABLE), F.array_join(F.filter(steps, lambda step: step != ""), " "))
 
 
 # Only pages like this need their tags put in order; the atomic group keeps the search linear.
@@ -127,16 +127,6 @@ class _Table:
     section: str = "tbody"
 
 
-@F.pandas_udf(ArrayType(IntegerType()))
-def tree_ranks(steps: pd.Series) -> pd.Series:
-    """For every page that has steps, the place of each meta element in :func:`tree_order`."""
-    def ranks(page: Iterable[str]) -> list[int]:
-        order = tree_order(page)
-        return sorted(range(len(order)), key=order.__getitem__)
-
-    return steps.map(lambda page: None if page is None else ranks(page))
-
-
 _REFERENCE = re.compile(r"&(?:#[0-9]+;?|#[xX][0-9A-Fa-f]+;?|[A-Za-z][A-Za-z0-9]*;?)")
 
 
@@ -154,12 +144,23 @@ def decode_attribute(value: str) -> str:
 
 
 @F.pandas_udf(StringType())
-def decode_references(values: pd.Series) -> pd.Series:
-    """:func:`decode_attribute` for every value that holds a ``&``."""
-    return values.map(lambda v: decode_attribute(v) if isinstance(v, str) and "&" in v else v)
-
-
-def meta_property(tags: Column, prop: str) -> Column:
-    """Raw ``content`` of the first tag whose property equals ``prop`` ignoring case."""
+def _first_content(first: pd.Series, steps: pd.Series, places: pd.Series, contents: pd.Series) -> pd.Series:
+    """``first`` with its references decoded, or, where there are steps, the content whose place comes
+    first in :func:`tree_order`."""
+    def chosen(value: str | None, page: str | None, at: Iterable[int] | None, values: Iterable[str] | None) -> str | None:
+        if isinstance(page, str) and at is not None:
+            rank = {number: i for i, number in enumerate(tree_order(page.split(" ")))}
+            value = min(zip(at, values), key=lambda tag: rank[tag[0]])[1]
+        return decode_attribute(value) if isinstance(value, str) and "&" in value else value
+
+    return pd.Series([chosen(*row) for row in zip(first, steps, places, contents)], dtype=object)
+
+
+def meta_property(tags: Column, prop: str, steps: Column | None = None) -> Column:
+    """``content`` of the first of a page's :func:`meta_tags` whose property equals ``prop`` ignoring case,
+    with references decoded: the first in tree order, given the page's :func:`table_steps`, else in
+    source order."""
+    steps = F.lit(None).cast("string") if steps is None else steps
     match = F.filter(tags, lambda t: t["property"] == F.lit(prop.lower()))
-    return F.get(match, 0)["content"]
+    several = F.when(steps.isNotNull() & (F.size(match) > 1), match)
+    return _first_content(F.get(match, F.lit(0))["content"], steps, several["place"], several["content"])

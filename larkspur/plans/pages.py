@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larkspur.functions.html import decode_references, meta_property, meta_tags
+from larkspur.functions.html import meta_property, meta_tags, table_steps
 from larkspur.functions.posts import MUSIC_HOST, is_music_link, parse_messages
 
 # Meta properties carried by link records: output column -> property name.
@@ -54,10 +54,8 @@ def page_metadata(pages: DataFrame, properties: dict[str, str] | None = None,
     """The columns ``keep`` and one column per property from each page's meta tags, references
     decoded."""
     props = properties or LINK_PROPERTIES
-    tagged = pages.select(*keep, meta_tags(F.col("html")).alias("_tags"))
-    raw = tagged.select(*keep, *[meta_property(F.col("_tags"), p).alias(c)
-                                 for c, p in props.items()])
-    return raw.select(*keep, *[decode_references(F.col(c)).alias(c) for c in props])
+    tagged = pages.select(*keep, meta_tags(F.col("html")).alias("_tags"), table_steps(F.col("html")).alias("_steps"))
+    return tagged.select(*keep, *[meta_property(F.col("_tags"), p, F.col("_steps")).alias(c) for c, p in props.items()])
 
 
 # --- page store ----------------------------------------------------------------------------
