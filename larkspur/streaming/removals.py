@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from larkspur.functions.posts import parse_messages
-from larkspur.sources.tables import path_exists
+from larkspur.session import BYTES_PER_PARTITION
+from larkspur.sources.tables import path_exists, path_size
 from larkspur.streaming.runner import with_trigger
 
 BUCKETS = 16
@@ -54,10 +55,16 @@ def archive_kept_posts(messages: DataFrame, root: str, checkpoint: str, interval
     return with_trigger(events.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint), interval).start()
 
 
-def _put(rows: DataFrame, path: str) -> None:
-    """Replace the folders that ``rows`` belong to."""
-    (rows.repartition("batch", "bucket").write.mode("overwrite").partitionBy("batch", "bucket")
-     .option("partitionOverwriteMode", "dynamic").parquet(path))
+def _put(rows: DataFrame, path: str, size: int = 0) -> None:
+    """Replace the folders that ``rows`` belong to.  ``size`` is that of their files, where it is known.
+
+    The rows of a bucket are dealt to as many tasks as the session's partitions allow for (see
+    :func:`larkspur.session.sized_session`), or ``size``, so that no task has to sort a whole bucket."""
+    tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // BYTES_PER_PARTITION))
+    parts = -(-tasks // BUCKETS)
+    part = F.pmod(F.xxhash64(*rows.columns), F.lit(parts)).cast("int")
+    (rows.repartitionById(BUCKETS * parts, F.col("bucket") * parts + part).write.mode("overwrite")
+     .partitionBy("batch", "bucket").option("partitionOverwriteMode", "dynamic").parquet(path))
 
 
 def _remove(spark: SparkSession, root: str, batch_id: int, notices: DataFrame) -> None:
@@ -74,7 +81,7 @@ def _remove(spark: SparkSession, root: str, batch_id: int, notices: DataFrame) -
         kept = stored.join(folders, ["batch", "bucket"], "left_semi").join(gone, "post_id", "left_anti")
         # A row without a message for each folder, so that one which loses all its posts is replaced too.
         kept.unionByName(folders, allowMissingColumns=True).write.mode("overwrite").parquet(aside)
-    _put(spark.read.schema(_STORED).parquet(aside), f"{root}/posts")
+    _put(spark.read.schema(_STORED).parquet(aside), f"{root}/posts", path_size(spark, aside)[0])
 
 
 def kept_posts(spark: SparkSession, root: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from larkspur.plans import links, pages, posts
 from larkspur.sources.tables import read_table
-from larkspur.streaming import page_lookup
+from larkspur.streaming import page_lookup, removals
 from larkspur.streaming.link_service import read_links, serve_links
 from larkspur.streaming.removals import archive_kept_posts, kept_posts
 from larkspur.streaming.runner import drain
@@ -137,3 +137,13 @@ def test_a_repeated_batch_removes_what_it_had_set_aside(spark, sf001, scratch):
             os.remove(f"{ck}/commits/{name}")
     run()
     assert before and Counter(rows(kept_posts(spark, out))) == before
+
+
+def test_several_tasks_write_the_posts_of_a_bucket(spark, scratch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "64")
+    posts = session.range(4000).selectExpr("id AS msg_id", "id AS post_id", "'made up' AS value", "0 AS batch", "3 AS bucket")
+    removals._put(posts, f"{scratch}/posts")
+    stored = spark.read.parquet(f"{scratch}/posts")
+    sizes = [r["count"] for r in stored.groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 4000 and max(sizes) < 1500
