@@ -7,6 +7,7 @@ import hashlib
 import math
 import os
 import re
+import zlib
 from itertools import combinations
 
 import numpy as np
@@ -106,6 +107,15 @@ def test_words_cut_at_spaces_have_the_ids_of_whole_texts():
     assert not any(word[-1:].isspace() for word in encoder.known)
 
 
+def test_words_are_encoded_once_whatever_follows_them():
+    encoder = token_files.WordEncoder(tokenizer("byte_bpe_50k.json"))
+    texts = ["the river, a river. My river!\nOld river's end; river", "don't_x é, …, x²,.'s 12.5\t(b)\r\n",
+             "a\u2003\n\nb ×, \x85\n c\xa0 \xa0d", "日本, <|endoftext|>\x1c\nÉté\nǅ ß!"]
+    for text, ids in zip(texts, encoder.encode(texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert [word for word in encoder.known if "river" in word] == [" river"]
+
+
 def test_token_files_round_trip_and_search(spark, docs, texts, scratch):
     from tokenizers import Tokenizer
     path = scratch + "/tokens"
@@ -113,8 +123,10 @@ def test_token_files_round_trip_and_search(spark, docs, texts, scratch):
     rows = token_files.read_token_files(spark, path).orderBy("doc_id").collect()
     model, start = Tokenizer.from_file(tokenizer("byte_bpe_50k.json")), 0
     for row, text in zip(rows, texts, strict=True):
-        n = len(model.encode(text or "", add_special_tokens=False).ids) + 1
+        ids = [*model.encode(text or "", add_special_tokens=False).ids, 2]
+        n = len(ids)
         assert (row["start"], row["n_tokens"]) == (start, n)
+        assert row["ids_crc32"] == zlib.crc32(np.array(ids, "<u4").tobytes())
         start += n
 
 
