@@ -42,7 +42,7 @@ _PLAIN = re.compile("[ \n][A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+")
 # Words remembered per Python worker: bounds its memory to a few hundred MB.
 _REMEMBERED = 1_000_000
 _JOINED = 256
-_TOGETHER = 1000  # texts: the more, the fewer words are looked up
+_TOGETHER = 16_000_000  # bytes of texts: the more, the fewer words are looked up
 
 
 def _cuts(data: bytes, ends: np.ndarray) -> np.ndarray:
@@ -89,7 +89,8 @@ class WordEncoder:
             return parts
         cuts = _cuts(data, ends)
         numbers, words = _distinct(data, cuts)
-        new = set(words).difference(self.known)
+        found = list(map(self.known.get, words))
+        new = {word for word, ids in zip(words, found) if ids is None}
         if runs := {word for word in new if word[-1:].isspace()}:
             # White space outside ASCII may go on after a cut: only the end of a text ends such a word.
             open_ended = np.array([word in runs for word in words])[numbers]
@@ -97,10 +98,12 @@ class WordEncoder:
             if len(joined) < len(cuts):
                 cuts = joined
                 numbers, words = _distinct(data, cuts)
-                new = set(words).difference(self.known)
+                found = list(map(self.known.get, words))
+                new = {word for word, ids in zip(words, found) if ids is None}
                 runs = {word for word in new if word[-1:].isspace()}
         self._learn(new)
-        packed = pa.array(map(self.known.__getitem__, words), pa.large_binary()).take(pa.array(numbers))
+        found = [self.known[word] if ids is None else ids for word, ids in zip(words, found)]
+        packed = pa.array(found, pa.large_binary()).take(pa.array(numbers))
         for run in runs:  # not remembered, so that words like it are noticed again
             del self.known[run]
         _, offsets, ids = packed.buffers()
@@ -145,8 +148,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         packed: list[bytes] = []
         shard, segment, size = 0, 0, 0
         for batch in batches:
-            for at in range(0, batch.num_rows, _TOGETHER):
-                part = batch.slice(at, _TOGETHER)
+            rows = max(1, _TOGETHER * batch.num_rows // max(1, batch.nbytes))
+            for at in range(0, batch.num_rows, rows):
+                part = batch.slice(at, rows)
                 shard = part["shard"][0].as_py()
                 for doc_id, ids in zip(part["doc_id"].to_pylist(), encoder.encode(part["text"].to_pylist())):
                     doc_ids.append(doc_id)
