Page metadata (link_service): split every meta tag into its attributes once

Symptom: link_service spends most of its time per page on reading meta tags, far more than on finding them in the page.
Evidence: The plan names the attribute patterns eighteen times per tag, and Spark evaluates an expression inside a lambda as often as it is named. On 49,481 pages, reading the tags took 7.3 s, of which finding them took 1.7 s.
Fix: Split each tag into names and values first, and look both attributes up there. Values and the order of tags stay the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1021 -> 791 s, shuffle 0.66 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 18.56 -> 7.03 GB, longest task 42 -> 25 s, peak JVM execution memory of a task 239 -> 239 MB; at 6 GB of input CPU 4526 -> 3336 s, shuffle 3.97 -> 3.46 GB, spill 0.59 -> 0.30 GB, read 111.11 -> 41.88 GB, longest task 68 -> 49 s, peak JVM execution memory of a task 445 -> 445 MB; with hot keys, at 1 GB of input CPU 1028 -> 688 s, shuffle 0.66 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 18.56 -> 7.03 GB, longest task 40 -> 20 s, peak JVM execution memory of a task 239 -> 239 MB.

@@ -44,22 +44,28 @@ _ATTRIBUTE = rf"([^\s/>][^\s/>=]*+)(?:\s*+=\s*+({_VALUE})?+)?+"
 
 
 def _attribute(tag: Column, name: str) -> Column:
-    """Value of the first attribute called ``name`` (any case): '' when it has no value,
-    NULL when the tag has no such attribute."""
-    names = F.transform(F.regexp_extract_all(tag, F.lit(_ATTRIBUTE), F.lit(1)), F.lower)
-    values = F.regexp_extract_all(tag, F.lit(_ATTRIBUTE), F.lit(2))
-    pos = F.array_position(names, F.lit(name))
-    raw = F.when(pos > 0, F.element_at(values, pos.cast("int")))
+    """Raw value of the first attribute called ``name`` (any case) of a tag's ``names`` and ``values``: '' when
+    it has no value, NULL when the tag has no such attribute."""
+    return F.get(tag["values"], (F.array_position(tag["names"], F.lit(name)) - 1).cast("int"))
+
+
+def _unquoted(raw: Column) -> Column:
     quoted = F.substring(raw, 1, 1).isin('"', "'")
     return F.when(quoted, F.substring(raw, F.lit(2), F.length(raw) - 2)).otherwise(raw)
 
 
 def meta_tags(html: Column) -> Column:
-    """Array of ``struct(property, content, place)`` for every meta element, numbered in source order."""
+    """Array of ``struct(property, content, place)`` for every meta element, numbered in source order.
+
+    Spark evaluates an expression inside a lambda as often as it is named there.  So every tag is first
+    split into its attributes, and later steps only look these up."""
     found = F.filter(F.regexp_extract_all(html, F.lit(_TOKEN), F.lit(2)), lambda attributes: attributes != "")
-    return F.transform(found, lambda t, i: F.struct(
-        F.lower(_attribute(t, "property")).alias("property"),
-        F.coalesce(_attribute(t, "content"), F.lit("")).alias("content"), i.alias("place")))
+    split = F.transform(found, lambda t: F.struct(
+        F.transform(F.regexp_extract_all(t, F.lit(_ATTRIBUTE), F.lit(1)), F.lower).alias("names"),
+        F.regexp_extract_all(t, F.lit(_ATTRIBUTE), F.lit(2)).alias("values")))
+    return F.transform(split, lambda t, i: F.struct(
+        F.lower(_unquoted(_attribute(t, "property"))).alias("property"),
+        F.coalesce(_unquoted(_attribute(t, "content")), F.lit("")).alias("content"), i.alias("place")))
 
 
 def table_steps(html: Column) -> Column:

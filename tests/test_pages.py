@@ -205,3 +205,11 @@ def _titles(body: str) -> str:
 def test_tags_directly_in_a_table_come_before_it(spark, body, first):
     df = spark.createDataFrame([("u", _titles(body)), ("none", "<table>")], "url STRING, html STRING")
     assert {r["url"]: r["full_title"] for r in pages.page_metadata(df).collect()} == {"u": first, "none": None}
+
+
+def test_each_tag_is_split_into_attributes_once(spark):
+    df = spark.createDataFrame([("<meta a=1 PROPERTY='og:x' property=second content>",), ("<meta property=og:y>",), (None,)], "html STRING")
+    tags = df.select(meta_tags(F.col("html")).alias("tags"))
+    # The page once, and every tag once for the names and once for the values of its attributes.
+    assert tags._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all(") == 3
+    assert [r["tags"] and [tuple(t) for t in r["tags"]] for r in tags.collect()] == [[("og:x", "", 0)], [("og:y", "", 0)], None]
