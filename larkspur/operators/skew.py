Link service (link_service): gather the links of a batch once

Symptom: link_service groups the posts of each batch by link again for every step that needs the links.
Evidence: In Spark's event log, four stages shuffle the same 75,617 partial counts of links: two to fetch pages, one to find frequent links, one to look up stored pages. An empty page store is scanned and joined too.
Fix: Keep one table of links with their number of posts for the batch, and use it for fetching, for the page lookup and to find frequent links. A page store without pages drops out of the plan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1021 -> 791 s, shuffle 0.66 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 18.56 -> 7.03 GB, longest task 42 -> 25 s, peak JVM execution memory of a task 239 -> 239 MB; at 6 GB of input CPU 4526 -> 3336 s, shuffle 3.97 -> 3.46 GB, spill 0.59 -> 0.30 GB, read 111.11 -> 41.88 GB, longest task 68 -> 49 s, peak JVM execution memory of a task 445 -> 445 MB; with hot keys, at 1 GB of input CPU 1028 -> 688 s, shuffle 0.66 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 18.56 -> 7.03 GB, longest task 40 -> 20 s, peak JVM execution memory of a task 239 -> 239 MB.

@@ -14,30 +14,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def hot_keys(df: DataFrame, key: str, partitions: int) -> list:
+def hot_keys(df: DataFrame, key: str, partitions: int, counts: DataFrame | None = None) -> list:
     """Keys of ``df`` that hold at least ``1/partitions`` of its rows with a key.  There are
     never more than ``partitions`` of them, so the list is bounded.  NULL keys are left out:
-    they match nothing in a join."""
-    usable = df.where(F.col(key).isNotNull())
-    total = usable.count()
-    if total == 0:
+    they match nothing in a join.  ``counts`` may give the rows of every key (``key``, ``n``); ``df`` isn't
+    read then."""
+    if counts is None:
+        usable = df.where(F.col(key).isNotNull())
+        total = usable.count()
+        counts = usable.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    else:
+        counts = counts.where(F.col(key).isNotNull())
+        total = counts.agg(F.sum("n")).first()[0]
+    if not total:
         return []
     cut = max(1, -(-total // partitions))
-    counts = usable.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    return [row[key] for row in counts.where(F.col("_n") >= cut).select(key).collect()]
+    return [row[key] for row in counts.where(F.col("n") >= cut).select(key).collect()]
 
 
 def split_hot_join(left: DataFrame, right: DataFrame, key: str, how: str = "left",
-                   partitions: int = 200) -> DataFrame:
+                   partitions: int = 200, counts: DataFrame | None = None) -> DataFrame:
     """``left.join(right, key, how)`` for ``how`` in ``inner``/``left``, where ``right``
     holds at most one row per key.
 
     Hot keys (see :func:`hot_keys`) are at most ``partitions`` values, and ``right`` has one
     row per key, so the broadcast side holds at most ``partitions`` rows.  ``left`` is read
-    more than once: pass a persisted DataFrame."""
+    more than once: pass a persisted DataFrame, and its ``counts`` per key if they are at hand."""
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type: {how!r}")
-    hot = hot_keys(left, key, partitions)
+    hot = hot_keys(left, key, partitions, counts)
     if not hot:
         return left.join(right, on=key, how=how)
     is_hot = F.col(key).isin(hot)

@@ -38,8 +38,9 @@ def _written(spark: SparkSession, root: str, names: list[str]) -> list[str]:
 
 def _read(spark: SparkSession, paths: list[str]) -> DataFrame:
     """The pages of some folders, which may be split into buckets or not."""
-    return reduce(DataFrame.unionByName, [spark.read.schema(_SCHEMA).parquet(path) for path in paths],
-                  spark.createDataFrame([], _SCHEMA))
+    if not paths:  # known to be empty when the query is planned, so joins with it cost nothing
+        return spark.createDataFrame([], _SCHEMA).where(F.lit(False))
+    return reduce(DataFrame.unionByName, [spark.read.schema(_SCHEMA).parquet(path) for path in paths])
 
 
 def merge_folders(spark: SparkSession, root: str, batch_id: int) -> None:
@@ -56,7 +57,7 @@ def merge_folders(spark: SparkSession, root: str, batch_id: int) -> None:
 
 
 def pages_for(urls: DataFrame, root: str, batch_id: int, fetch) -> DataFrame:
-    """``url`` and the metadata of the page behind each of ``urls`` that has one.
+    """``url`` and the metadata of the page behind each of ``urls`` (every link once) that has one.
 
     Links without a stored page are fetched with ``fetch`` (see :func:`larkspur.plans.pages.fetch_pages`)
     and stored before they are used.  A batch that is run again uses what it stored the first time."""
@@ -68,8 +69,8 @@ def pages_for(urls: DataFrame, root: str, batch_id: int, fetch) -> DataFrame:
 
     own = f"{root}/0-{batch_id}"
     if not path_exists(spark, f"{own}/_SUCCESS"):
-        pages = fetch(urls.select("url").distinct().join(known, "url", "left_anti"))
+        pages = fetch(urls.join(known, "url", "left_anti"))
         (page_metadata(pages, {c: LINK_PROPERTIES[c] for c in META_FIELDS}, keep=["url", "fetched_at", "http_status", "html"])
          .withColumn("bucket", store_bucket(F.col("url"))).write.mode("overwrite").parquet(own))
     fresh = spark.read.schema(_SCHEMA).parquet(own).where(is_success()).select("url", *META_FIELDS)
-    return known.join(urls.select("url").distinct(), "url", "left_semi").unionByName(fresh)
+    return known.join(urls, "url", "left_semi").unionByName(fresh)

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections import Counter
 from itertools import permutations
 
@@ -64,6 +65,28 @@ def test_link_service_survives_stops_and_fetches_each_page_once(spark, sf001, sc
     assert {f"category={c}" for c in links.CATEGORIES.values()} <= set(os.listdir(f"{out}/links"))
 
 
+def test_pages_are_looked_up_from_one_list_of_links(spark, scratch):
+    # Made-up posts: one link three times, another once, and a post without a link.
+    def post(url):
+        return json.dumps({"text": "melodia", "entities": {"urls": [{"expanded_url": url}] if url else []}})
+    song, album = "https://open.melodia.example/track/1", "https://open.melodia.example/album/2"
+    log = spark.createDataFrame([(0, i, post(u)) for i, u in enumerate([song, album, song, None, song])],
+                                "msg_partition INT, msg_offset BIGINT, value STRING")
+    log.coalesce(1).write.parquet(f"{scratch}/inbox")
+    read = []
+
+    def fetch(urls):
+        leaves = urls._jdf.queryExecution().optimizedPlan().collectLeaves()
+        read.extend(leaves.apply(i).output().mkString(",") for i in range(leaves.size()))
+        return urls.selectExpr("url", "current_timestamp() AS fetched_at", "200 AS http_status", "'<meta property=og:type content=music.song>' AS html")
+
+    source = spark.readStream.schema(log.schema).parquet(f"{scratch}/inbox")
+    drain(serve_links(source, f"{scratch}/out", f"{scratch}/ck", fetch))
+    assert [re.sub(r"#\d+L?", "", columns) for columns in read] == ["url,n"]  # neither the posts nor an empty store
+    assert sorted((r["url"], r["category"]) for r in read_links(spark, f"{scratch}/out").collect()) == [
+        (album, "song"), *[(song, "song")] * 3]
+
+
 def test_page_folders_hold_every_batch_once():
     def batches(name):
         level, number = map(int, name.split("-"))

@@ -75,6 +75,10 @@ def test_split_hot_join_equals_the_plain_join(spark):
                          key=str)
             want = sorted(map(tuple, left.join(right, "k", how).collect()), key=str)
             assert got == want
+    counts = left.groupBy("k").agg(F.count("*").alias("n"))
+    assert hot_keys(left, "k", 8, counts) == ["hot"]
+    assert sorted(hot_keys(left, "k", 80, counts)) == sorted(hot_keys(left, "k", 80))
+    assert hot_keys(left, "k", 8, counts.where("k is null")) == []
     empty = left.where(F.lit(False))
     assert split_hot_join(empty, right, "k", "left", 8).count() == 0
     assert split_hot_join(left, right.where(F.lit(False)), "k", "left", 8).count() == left.count()
