@@ -25,6 +25,8 @@ WORD_MARK = "▁"  # begins a word in the vocabulary
 # frequent words; their counts go to every task, all others are joined.
 FREQUENT_SHARE = 1 / 131_072
 _MERGED_WORDS = 1_500_000
+# A task remembers the lattice scores of up to so many words (16 bytes each).
+_SCORED_WORDS = 500_000
 _TABLE_BITS = 18
 
 
@@ -81,6 +83,8 @@ class Lattice:
     def log_probability(self, data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Natural logarithm of the probability of each word ``data[begin:end]``, summed over all
         segmentations."""
+        if not len(begins):
+            return np.zeros(0)
         mark = np.frombuffer(WORD_MARK.encode(), np.uint8)
         lengths = ends - begins + len(mark)
         # Bytes of all words in one array, each with one more place for its end.
@@ -106,7 +110,8 @@ class Lattice:
             more = (found >= 0) & (left[at] > size)
             at, keys = at[more], keys[more]
         start, size, score = (np.concatenate(x) for x in zip(*edges))
-        order = np.argsort(offset[start], kind="stable")
+        # Sorting small whole numbers takes linear time, and few words have more than 255 bytes.
+        order = np.argsort(offset[start].astype(np.min_scalar_type(lengths.max())), kind="stable")
         start, size, score = start[order], size[order], score[order]
         steps = np.searchsorted(offset[start], np.arange(lengths.max(initial=0) + 1))
 
@@ -210,9 +215,10 @@ def score_documents(docs: DataFrame, model_file: str) -> DataFrame:
     known, known_counts = (frequent[c].to_numpy() for c in ("word", "n"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scored = _WordScores(lattice)
         for batch in batches:
             for part in w.slices(batch):
-                yield _score_part(part, lattice, end_score, known, known_counts)
+                yield _score_part(part, scored, end_score, known, known_counts)
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     scored = materialise(spark, rows.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
@@ -230,12 +236,37 @@ def score_documents(docs: DataFrame, model_file: str) -> DataFrame:
          - F.col("n_tokens") * scale).alias("base_score"), "score")
 
 
-def _score_part(part: pa.RecordBatch, lattice: Lattice, end_score: float, known: np.ndarray,
+class _WordScores:
+    """Log10 probabilities by the lattice, computed once for words that come again in the texts of a task."""
+
+    def __init__(self, lattice: Lattice):
+        self.lattice = lattice
+        self.words, self.scores = np.zeros(0, np.uint64), np.zeros(0)
+
+    def of(self, hashes: np.ndarray, first: np.ndarray, found: w.Words) -> np.ndarray:
+        """Scores of distinct words in ascending order of their ``hashes``; ``first`` says where each is in
+        ``found``."""
+        at = np.searchsorted(self.words, hashes)
+        new = np.ones(len(hashes), bool)
+        inside = at < len(self.words)
+        new[inside] = self.words[at[inside]] != hashes[inside]
+        scores = np.empty(len(hashes))
+        scores[~new] = self.scores[at[~new]]
+        scores[new] = self.lattice.log_probability(found.data, found.begins[first[new]], found.ends[first[new]]) / np.log(10)
+        if len(self.words) + new.sum() > _SCORED_WORDS:  # begin again with the latest words
+            self.words, self.scores = hashes, scores
+        else:
+            self.words = np.insert(self.words, at[new], hashes[new])
+            self.scores = np.insert(self.scores, at[new], scores[new])
+        return scores
+
+
+def _score_part(part: pa.RecordBatch, scored: _WordScores, end_score: float, known: np.ndarray,
                 known_counts: np.ndarray) -> pa.RecordBatch:
     """Lattice scores and the sums over frequent words of each text; the rest of the words by hash."""
     found = w.hash_words(part["text"])
     hashes, first, where = np.unique(found.hashes, return_index=True, return_inverse=True)
-    by_word = lattice.log_probability(found.data, found.begins[first], found.ends[first]) / np.log(10)
+    by_word = scored.of(hashes, first, found)
     keys = hashes.view(np.int64)
     at = np.minimum(np.searchsorted(known, keys), max(len(known) - 1, 0))
     frequent = known[at] == keys if len(known) else np.zeros(len(keys), bool)

@@ -265,6 +265,32 @@ def test_lattice_sums_all_segmentations():
     assert got == pytest.approx([total("▁ab"), total("▁b"), total("▁aabab")])
 
 
+def test_words_that_come_again_are_scored_once(monkeypatch):
+    pieces = ["▁", "a", "b", "c", "ab", "▁a"]
+    lattice = lattice_lm.Lattice([p.encode() for p in pieces], np.log(np.arange(1, 7) / 30))
+    plain, scored = lattice.log_probability, []
+    monkeypatch.setattr(lattice, "log_probability", lambda data, begins, ends: (
+        scored.extend(data[a:b].tobytes().decode() for a, b in zip(begins, ends)), plain(data, begins, ends))[1])
+    monkeypatch.setattr(lattice_lm, "_SCORED_WORDS", 4)
+    memory = lattice_lm._WordScores(lattice)
+    # Each text is one lot of words: new ones, known ones, none at all, and more than are remembered.
+    for text, new in [("ab b ab", "ab b"), ("B a ab", "a"), ("b AB", ""), ("", ""), (None, ""), ("a cc bb aa b", "aa bb cc"),
+                      ("aa cc ab", "ab")]:
+        found = hash_words(pa.array([text], pa.string()))
+        hashes, first = np.unique(found.hashes, return_index=True)
+        scored.clear()
+        got = memory.of(hashes, first, found)
+        assert sorted(scored) == new.split()
+        assert got.tolist() == (plain(found.data, found.begins[first], found.ends[first]) / np.log(10)).tolist()
+
+
+def test_a_long_word_has_a_score():
+    lattice = lattice_lm.Lattice(["▁".encode(), b"a"], np.log([.5, .5]))
+    words = hash_words(pa.array(["a " + "a" * 300 + " " + "a" * 70_000]))
+    got = lattice.log_probability(words.data, words.begins, words.ends)
+    assert got == pytest.approx(np.log(.5) * np.array([2, 301, 70_001]))
+
+
 def test_scores_cover_every_row(docs, texts):
     rows = {r["doc_id"]: r for r in lattice_lm.score_documents(docs, tokenizer("piece_bpe_32k.model")).collect()}
     assert [rows[i]["n_tokens"] for i in range(len(texts))] == [len(WORD.findall(t or "")) + 1 for t in texts]
