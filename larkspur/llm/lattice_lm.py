Lattice scores (document_likelihood): split each distinct word into pieces once

Symptom: Learning how likely pieces are took about as much time as scoring all documents.
Evidence: Every slice of text had its words split again; in 21 MB of text, 389,000 distinct words were split 1,040,000 times.
Fix: A task counts its words first and splits each into pieces once; texts are hashed in shorter slices, which also makes room for the counted words.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 838 -> 644 s, shuffle 0.75 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 2.29 -> 2.29 GB, longest task 34 -> 16 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 7561 -> 5074 s, shuffle 8.63 -> 8.63 GB, spill 0.00 -> 0.00 GB, read 22.37 -> 22.37 GB, longest task 107 -> 41 s, peak JVM execution memory of a task 646 -> 646 MB; with hot keys, at 0.6 GB of input CPU 385 -> 378 s, shuffle 0.29 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -27,6 +27,10 @@ FREQUENT_SHARE = 1 / 131_072
 _MERGED_WORDS = 1_500_000
 # A task remembers the lattice scores of up to so many words (16 bytes each).
 _SCORED_WORDS = 500_000
+# A task counts up to so many distinct words (about 100 bytes each) before it splits them into pieces.
+_COUNTED_WORDS = 200_000
+# So many words are split into pieces at a time.
+_SPLIT_WORDS = 10_000
 _TABLE_BITS = 18
 
 
@@ -169,22 +173,61 @@ def _merged_counts(keys: list[np.ndarray], counts: list[np.ndarray]) -> pa.Recor
     return pa.record_batch([pa.array(words.view(np.int64)), pa.array(totals)], ["word", "n"])
 
 
+def _places(known: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each of ``hashes`` is in ``known`` or belongs, and which are new; both are sorted."""
+    at = np.searchsorted(known, hashes)
+    new = np.ones(len(hashes), bool)
+    inside = at < len(known)
+    new[inside] = known[at[inside]] != hashes[inside]
+    return at, new
+
+
+class _PieceUses:
+    """How often texts use each piece.  Words are counted before they are split into pieces, so those that
+    come again in the texts of a task are split once."""
+
+    def __init__(self, model: sentencepiece.SentencePieceProcessor):
+        self.model, self.pieces = model, np.zeros(model.get_piece_size(), np.int64)
+        self._forget()
+
+    def _forget(self) -> None:
+        self.words, self.counts, self.texts = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, object)
+
+    def add(self, found: w.Words) -> None:
+        hashes, first, n = np.unique(found.hashes, return_index=True, return_counts=True)
+        at, new = _places(self.words, hashes)
+        self.counts[at[~new]] += n[~new]
+        data = found.data.tobytes().lower()
+        texts = np.array([data[a:b].decode() for a, b in zip(found.begins[first[new]].tolist(),
+                                                             found.ends[first[new]].tolist())], object)
+        self.words = np.insert(self.words, at[new], hashes[new])
+        self.counts = np.insert(self.counts, at[new], n[new])
+        self.texts = np.insert(self.texts, at[new], texts)
+        if len(self.words) >= _COUNTED_WORDS:
+            self._split()
+
+    def _split(self) -> None:
+        for i in range(0, len(self.texts), _SPLIT_WORDS):
+            split = self.model.encode(self.texts[i:i + _SPLIT_WORDS].tolist(), num_threads=1)
+            weights = np.repeat(self.counts[i:i + _SPLIT_WORDS], [len(p) for p in split])
+            used = np.fromiter((piece for p in split for piece in p), np.int64, len(weights))
+            self.pieces += np.bincount(used, weights, len(self.pieces)).astype(np.int64)
+        self._forget()
+
+    def total(self) -> np.ndarray:
+        self._split()
+        return self.pieces
+
+
 def train_lattice(docs: DataFrame, model_file: str) -> tuple[Lattice, float]:
     """Piece probabilities from how often the vocabulary's own segmentation of the texts uses each
     piece, plus one; also the natural log probability of a text's end."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = _processor(model_file)
-        total = np.zeros(model.get_piece_size(), np.int64)
+        uses = _PieceUses(_processor(model_file))
         for batch in batches:
             for part in w.slices(batch):
-                found = w.hash_words(part["text"])
-                _, first, n = np.unique(found.hashes, return_index=True, return_counts=True)
-                data = found.data.tobytes().lower()
-                texts = [data[a:b].decode() for a, b in zip(found.begins[first].tolist(), found.ends[first].tolist())]
-                pieces = model.encode(texts, num_threads=1)
-                weights = np.repeat(n, [len(p) for p in pieces])
-                total += np.bincount(np.fromiter((i for p in pieces for i in p), np.int64, len(weights)),
-                                     weights, len(total)).astype(np.int64)
+                uses.add(w.hash_words(part["text"]))
+        total = uses.total()
         yield pa.record_batch([pa.array(np.arange(len(total))), pa.array(total)], ["piece", "n"])
 
     totals = docs.select("text").mapInArrow(count, "piece bigint, n bigint").groupBy("piece").agg(F.sum("n").alias("n"))
@@ -246,10 +289,7 @@ class _WordScores:
     def of(self, hashes: np.ndarray, first: np.ndarray, found: w.Words) -> np.ndarray:
         """Scores of distinct words in ascending order of their ``hashes``; ``first`` says where each is in
         ``found``."""
-        at = np.searchsorted(self.words, hashes)
-        new = np.ones(len(hashes), bool)
-        inside = at < len(self.words)
-        new[inside] = self.words[at[inside]] != hashes[inside]
+        at, new = _places(self.words, hashes)
         scores = np.empty(len(hashes))
         scores[~new] = self.scores[at[~new]]
         scores[new] = self.lattice.log_probability(found.data, found.begins[first[new]], found.ends[first[new]]) / np.log(10)

@@ -21,7 +21,8 @@ _BYTE = _random.integers(1, 2**64, 256, np.uint64)
 _BYTE[65:91] = _BYTE[97:123]
 _PLACE = _random.integers(1, 2**64, 1 << 16, np.uint64)
 _STEP = _random.integers(1, 2**63, 16, np.uint64) * np.uint64(2) + np.uint64(1)
-_SLICE_BYTES = 1 << 20
+# The arrays made from so much text stay small enough to be used again, not given back to the system each time.
+_SLICE_BYTES = 1 << 18
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -57,7 +58,7 @@ class Words(NamedTuple):
 
 
 def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Parts of a batch with a few MB of text each, or one row where that alone has more."""
+    """Parts of a batch with a quarter of a MB of text each, or one row where that alone has more."""
     sizes = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(batch[column]), 0)), dtype=np.int64)
     begin = 0
     while begin < batch.num_rows:

@@ -284,6 +284,30 @@ def test_words_that_come_again_are_scored_once(monkeypatch):
         assert got.tolist() == (plain(found.data, found.begins[first], found.ends[first]) / np.log(10)).tolist()
 
 
+def test_words_that_come_again_are_split_once(monkeypatch):
+    model, split = lattice_lm._processor(tokenizer("piece_bpe_32k.model")), []
+
+    class Recording:
+        get_piece_size = model.get_piece_size
+
+        def encode(self, texts, num_threads):
+            split.extend(texts)
+            return model.encode(texts, num_threads=num_threads)
+
+    texts = ["the lattice The", None, "", "THE end lattice", "\u00e9t\u00e9 the"]
+    expected = np.zeros(model.get_piece_size(), int)
+    for word in " ".join(t or "" for t in texts).lower().split():
+        np.add.at(expected, model.encode(word), 1)
+    for limit, times in ((100, 1), (3, 2)):  # beyond the limit, counting begins again
+        monkeypatch.setattr(lattice_lm, "_COUNTED_WORDS", limit)
+        split.clear()
+        uses = lattice_lm._PieceUses(Recording())
+        for text in texts:
+            uses.add(hash_words(pa.array([text], pa.string())))
+        assert uses.total().tolist() == expected.tolist()
+        assert split.count("the") == times and split.count("lattice") == 1
+
+
 def test_a_long_word_has_a_score():
     lattice = lattice_lm.Lattice(["▁".encode(), b"a"], np.log([.5, .5]))
     words = hash_words(pa.array(["a " + "a" * 300 + " " + "a" * 70_000]))
