@@ -39,8 +39,6 @@ _SMALLEST_WITH_PAIRS = 3
 SCAN_COST = 4
 # Up to this many chosen documents (24 bytes each) are sent to every task; more are joined.
 _BROADCAST_ROWS = 500_000
-# Sets to compare go to every task up to this size, and are joined beyond it.
-_BROADCAST_BYTES = 48 << 20
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -124,13 +122,12 @@ def _components(docs: DataFrame) -> DataFrame:
     lists = materialise(spark, _candidate_lists(sets), "shingle-lists")
     # A shingle that no other set has is in no intersection, so comparisons do without it.
     shingles = sets.select("set_id", "n", F.col("rare")["shingle"].alias("shingles"))
-    if (sets.agg(F.sum(F.size("rare"))).first()[0] or 0) * 8 <= _BROADCAST_BYTES:
-        shingles = F.broadcast(shingles)
 
-    stars = materialise(spark, _compare(lists.where("set_id != hub").select(
-        F.col("hub").alias("a"), F.col("set_id").alias("b")).distinct(), shingles, extra=True), "hub-overlaps")
+    to_hubs = materialise(spark, lists.where("set_id != hub").select(
+        F.col("hub").alias("a"), F.col("set_id").alias("b")).distinct(), "hub-pairs")
+    stars = materialise(spark, _compare(to_hubs, shingles, extra=True), "hub-overlaps")
     links = stars.where("linked").select("a", "b")
-    open_pairs = _open_pairs(stars, connected_components(links))
+    open_pairs = materialise(spark, _open_pairs(stars, connected_components(links)), "open-pairs")
     rest = materialise(spark, _compare(open_pairs, shingles), "other-overlaps")
     parts = connected_components(links.union(rest.where("linked").select("a", "b")))
 
@@ -243,8 +240,12 @@ def _read_sets(texts: DataFrame, members: DataFrame) -> DataFrame:
 def _compare(pairs: DataFrame, shingles: DataFrame, extra: bool = False) -> DataFrame:
     """``a``, ``b``, their sizes, how many shingles are in ``both``, and ``linked`` by the exact rule on
     whole numbers.  With ``extra``, also the first shingles of ``b`` that ``a`` lacks: two sets that are
-    similar, but not by their shares of ``a`` alone, have one of these in common."""
-    left = shingles.select(F.col("set_id").alias("a"), F.col("n").alias("n_a"), F.col("shingles").alias("of_a"))
+    similar, but not by their shares of ``a`` alone, have one of these in common.
+
+    ``pairs`` is a stored table: its size is known when the joins are planned, so that pairs go to the sets
+    rather than sets to the pairs.  Of the sets, only those named as ``a`` are moved for the second join."""
+    named = shingles.join(pairs.select(F.col("a").alias("set_id")), "set_id", "left_semi")
+    left = named.select(F.col("set_id").alias("a"), F.col("n").alias("n_a"), F.col("shingles").alias("of_a"))
     right = shingles.select(F.col("set_id").alias("b"), F.col("n").alias("n_b"), F.col("shingles").alias("of_b"))
     spare = (F.size("of_b") - F.ceil(F.col("n_b") * 3 / 4)).cast("int")
     first = F.slice(F.sort_array(F.array_except("of_b", "of_a")), F.lit(1), spare + 1)

@@ -232,6 +232,17 @@ def test_near_duplicates_in_a_family_of_edited_copies(spark):
     check_near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), texts)
 
 
+def test_sets_stay_in_place_when_few_pairs_are_compared(spark, scratch):
+    """Pairs go to the sets, and of the sets only hubs are moved."""
+    spark.createDataFrame([(i, 4, [1, 2, 3, 10 + i // 2]) for i in range(6)], "set_id bigint, n int, shingles array<bigint>"
+                          ).write.parquet(f"{scratch}/sets")
+    spark.createDataFrame([(0, 1), (0, 5)], "a bigint, b bigint").write.parquet(f"{scratch}/pairs")
+    compared = jaccard._compare(*(spark.read.parquet(f"{scratch}/{name}") for name in ("pairs", "sets")))
+    plan = compared._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" in plan
+    assert sorted((r["a"], r["b"], r["both"], r["linked"]) for r in compared.collect()) == [(0, 1, 4, True), (0, 5, 3, False)]
+
+
 def test_quality_rules(spark, texts):
     rows = [(i, prose(100 + i, 80 + i), "en", None) for i in range(60)] + [
         (900, " ".join(w + "###" for w in prose(7, 90).split()), "en", None), (901, prose(8, 12) + " " + prose(8, 12), "en", None),
